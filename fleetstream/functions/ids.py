@@ -9,8 +9,9 @@ same id in every run and on every executor, so a replay publishes the same ids,
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Namespace of all record ids made by this library.
@@ -20,29 +21,43 @@ RECORD_NAMESPACE = uuid.uuid5(uuid.NAMESPACE_URL, "urn:fleetstream:record")
 RECORD_KINDS = ("vehicle", "gps", "camera", "weather", "emergency", "incident")
 
 
-def uuid5_text(name: Column, namespace: uuid.UUID = RECORD_NAMESPACE) -> Column:
-    """Version 5 UUID text (8-4-4-4-12 lower-case hex) of a string column; null gives null."""
-    digest = F.sha1(F.concat(F.unhex(F.lit(namespace.hex)), F.encode(name, "UTF-8")))
+def name_digest(name: Column, namespace: uuid.UUID = RECORD_NAMESPACE) -> Column:
+    """SHA-1 hex digest of the namespace bytes followed by the UTF-8 name."""
+    return F.sha1(F.concat(F.unhex(F.lit(namespace.hex)), F.encode(name, "UTF-8")))
 
+
+def uuid5_from_digest(digest: Column) -> Column:
+    """Version 5 UUID text (8-4-4-4-12 lower-case hex) from a name digest; null gives null.
+
+    The version nibble becomes 5; the variant nibble keeps its two low bits under the bits 10,
+    which maps each hex digit to one of 8, 9, a, b.
+    """
     def part(start: int, length: int) -> Column:
         return F.substring(digest, start, length)
 
-    # The variant nibble keeps its two low bits and gets the high bits 10.
-    variant = F.lower(F.hex(
-        F.conv(part(17, 1), 16, 10).cast("int").bitwiseAND(F.lit(3)).bitwiseOR(F.lit(8))))
-    return F.concat(
-        part(1, 8), F.lit("-"),
-        part(9, 4), F.lit("-"),
-        F.lit("5"), part(14, 3), F.lit("-"),
-        variant, part(18, 3), F.lit("-"),
-        part(21, 12),
-    )
-
-
-def record_id(kind: str, key: Column | str, namespace: uuid.UUID = RECORD_NAMESPACE) -> Column:
-    """Id of the ``kind`` record made from the row whose key is ``key``."""
-    col = F.col(key) if isinstance(key, str) else key
-    return uuid5_text(F.concat(F.lit(f"{kind}:"), col.cast("string")), namespace)
+    variant = F.translate(part(17, 1), "0123456789abcdef", "89ab89ab89ab89ab")
+    return F.concat(part(1, 8), F.lit("-"), part(9, 4), F.lit("-5"), part(14, 3), F.lit("-"),
+                    variant, part(18, 3), F.lit("-"), part(21, 12))
+
+
+def record_name(kind: str | Column, key: Column | str) -> Column:
+    kind_col = F.lit(kind) if isinstance(kind, str) else kind
+    key_col = F.col(key) if isinstance(key, str) else key
+    return F.concat(kind_col, F.lit(":"), key_col.cast("string"))
+
+
+def with_record_ids(df: DataFrame, ids: Mapping[str, str], key: str = "obsId",
+                    namespace: uuid.UUID = RECORD_NAMESPACE) -> DataFrame:
+    """``df`` plus one id column per entry of ``ids`` (output column name to record kind).
+
+    Digests are computed in their own projection, so each one is hashed once per row even though
+    the text is cut from it in several places.
+    """
+    digests = {out: f"__digest_{i}" for i, out in enumerate(ids)}
+    hashed = df.select("*", *[name_digest(record_name(kind, key), namespace).alias(digests[out])
+                              for out, kind in ids.items()])
+    return hashed.select(*[F.col(f"`{c}`") for c in df.columns],
+                         *[uuid5_from_digest(F.col(digests[out])).alias(out) for out in ids])
 
 
 def record_id_python(kind: str, key: object, namespace: uuid.UUID = RECORD_NAMESPACE) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetstream.operators.quality import landing_quality
 from fleetstream.plans.workspace import new_run_folder
 from fleetstream.sources.feeds import (FEEDS, GPS, VEHICLE, VEHICLE_WITH_POSITION_SCHEMA, Feed,
                                        FleetConfig)
@@ -142,3 +143,10 @@ def ingest_refuse_new_checkpoint(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.createDataFrame(
         [row], "feed string, data_batches bigint, checkpoint_batches bigint, "
                "new_checkpoint_batches bigint, refused boolean, reason string, rows bigint")
+
+
+def landing_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the five feeds, then count per feed the rows, all-null rows (bad messages), rows
+    without event time and rows repeating a record id; the landed tables stay as they are."""
+    config, _ = land_all(spark, tables_dir, "landing_quality_counts", FleetConfig.from_env())
+    return landing_quality(landed_tables(spark, config))
