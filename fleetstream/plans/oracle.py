@@ -1,0 +1,115 @@
+"""Reference SQL for the jobs whose result plain SQL can state, for DuckDB over the same tables
+registered as views under their names. Tests compare each job with its statement."""
+
+from __future__ import annotations
+
+from fleetstream.functions.ids import RECORD_KINDS, RECORD_NAMESPACE
+from fleetstream.sources.feeds import FEEDS
+
+
+def _uuid5_sql(kind_sql: str, key_sql: str) -> str:
+    digest = (f"sha1(unhex('{RECORD_NAMESPACE.hex}') || "
+              f"encode({kind_sql} || ':' || CAST({key_sql} AS VARCHAR)))")
+    return (f"(substr({digest}, 1, 8) || '-' || substr({digest}, 9, 4) || '-5' || "
+            f"substr({digest}, 14, 3) || '-' || "
+            f"translate(substr({digest}, 17, 1), '0123456789abcdef', '89ab89ab89ab89ab') || "
+            f"substr({digest}, 18, 3) || '-' || substr({digest}, 21, 12))")
+
+
+def _id(kind: str) -> str:
+    return _uuid5_sql(f"'{kind}'", "obsId")
+
+
+_POSITION = "round_even(latitude, 4) AS latitude, round_even(longitude, 4) AS longitude"
+
+ENRICHED_OBSERVATIONS_SQL = """
+SELECT o.obsId, o.deviceId, o.timestamp, o.latitude, o.longitude, o.speed, o.direction,
+       o.accuracyMeters, o.satelliteCount, o.cameraId, o.snapshot, o.temperature, o.humidity,
+       o.windSpeed, o.weatherCondition, o.incidentType,
+       d.controlPlate, d.deviceType, d.model, d.year
+FROM observations o LEFT JOIN devices d ON o.deviceId = d.deviceId
+"""
+
+VEHICLE_RECORDS_SQL = f"""
+SELECT {_id('vehicle')} AS id, CAST(o.deviceId AS INTEGER) AS deviceId, o.timestamp,
+       round_even(o.latitude, 4) AS latitude, round_even(o.longitude, 4) AS longitude,
+       d.controlPlate, d.deviceType, d.model, d.year
+FROM observations o LEFT JOIN devices d ON o.deviceId = d.deviceId
+"""
+
+GPS_RECORDS_SQL = f"""
+SELECT {_id('gps')} AS id, CAST(deviceId AS INTEGER) AS deviceId, timestamp, {_POSITION},
+       speed, direction, '+-' || CAST(accuracyMeters AS VARCHAR) || 'm' AS accuracy,
+       satelliteCount
+FROM observations
+"""
+
+CAMERA_RECORDS_SQL = f"""
+SELECT {_id('camera')} AS id, CAST(deviceId AS INTEGER) AS deviceId, cameraId, timestamp, snapshot
+FROM observations
+"""
+
+WEATHER_RECORDS_SQL = f"""
+SELECT {_id('weather')} AS id, CAST(deviceId AS INTEGER) AS deviceId, timestamp, {_POSITION},
+       round_even(temperature, 1) AS temperature, humidity,
+       round_even(windSpeed, 1) AS windSpeed, weatherCondition
+FROM observations
+"""
+
+EMERGENCY_RECORDS_SQL = f"""
+SELECT {_id('emergency')} AS id, CAST(deviceId AS INTEGER) AS deviceId, timestamp, {_POSITION},
+       {_id('incident')} AS incidentId, coalesce(incidentType, 'None') AS type
+FROM observations
+"""
+
+_KINDS_VALUES = ", ".join(f"('{k}')" for k in RECORD_KINDS)
+RECORD_IDS_SQL = f"""
+SELECT obsId, kind, {_uuid5_sql('kind', 'obsId')} AS id
+FROM (SELECT DISTINCT obsId FROM observations WHERE obsId IS NOT NULL) o,
+     (VALUES {_KINDS_VALUES}) k(kind)
+"""
+
+ROUTE_WAYPOINTS_SQL = """
+SELECT tripId, deviceId, CAST(step AS INTEGER) AS step,
+       startLatitude + step * ((endLatitude - startLatitude) / steps) AS latitude,
+       startLongitude + step * ((endLongitude - startLongitude) / steps) AS longitude
+FROM trips, unnest(generate_series(1, steps)) AS s(step)
+WHERE steps >= 1
+"""
+
+ACCUMULATED_TRACK_SQL = """
+WITH m AS (SELECT DISTINCT tripId, seq, deltaLatitude, deltaLongitude, deltaSeconds FROM moves)
+SELECT m.tripId, m.seq,
+       t.startLatitude + sum(coalesce(m.deltaLatitude, 0)) OVER w AS latitude,
+       t.startLongitude + sum(coalesce(m.deltaLongitude, 0)) OVER w AS longitude,
+       t.startTime + to_seconds(CAST(sum(coalesce(m.deltaSeconds, 0)) OVER w AS BIGINT))
+           AS timestamp
+FROM m JOIN trips t ON m.tripId = t.tripId
+WINDOW w AS (PARTITION BY m.tripId ORDER BY m.seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+_FEED_VALUES = ", ".join(f"('{f.name}', '{f.topic}')" for f in FEEDS.values())
+
+LANDED_ROWS_PER_FEED_SQL = f"""
+SELECT f.feed, f.topic, count(m.topic) AS rows
+FROM (VALUES {_FEED_VALUES}) f(feed, topic) LEFT JOIN feed_messages m ON m.topic = f.topic
+GROUP BY f.feed, f.topic
+"""
+
+LANDED_TOTALS_PER_FEED_SQL = f"""
+SELECT f.feed, count(m.topic) AS rows
+FROM (VALUES {_FEED_VALUES}) f(feed, topic) LEFT JOIN feed_messages m ON m.topic = f.topic
+GROUP BY f.feed
+"""
+
+MESSAGES_PER_TOPIC_SQL = f"""
+SELECT f.topic, (SELECT count(*) FROM observations) AS messages
+FROM (VALUES {_FEED_VALUES}) f(feed, topic)
+"""
+
+ROUND_TRIP_SQL = f"""
+SELECT f.feed, (SELECT count(*) FROM observations) AS published,
+       (SELECT count(*) FROM observations) AS landed, 0 AS mismatched
+FROM (VALUES {_FEED_VALUES}) f(feed, topic)
+"""
