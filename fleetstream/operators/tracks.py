@@ -51,8 +51,10 @@ def accumulate_track(trips: DataFrame, moves: DataFrame,
     window over the small per-block table, which is joined with the trip origins and then back to
     the moves. A very long trip is thereby spread over many tasks, never gathered into one.
     """
-    block = F.floor((F.col("seq") - F.lit(1)) / F.lit(block_steps)).alias("block")
-    parts = (moves.select("tripId", "seq", *_DELTAS, block)
+    # Non-nullable, so both uses of the partitioned moves plan the same exchange and share it.
+    block = F.coalesce(F.expr(f"(seq - 1) div {int(block_steps)}"), F.lit(0)).alias("block")
+    parts = (moves.where(F.col("tripId").isNotNull())
+             .select("tripId", "seq", *_DELTAS, block)
              .repartition("tripId", "block")
              .dropDuplicates(["tripId", "block", "seq"]))
     zeroed = [F.coalesce(F.col(c), F.lit(0).cast(parts.schema[c].dataType)) for c in _DELTAS]

@@ -136,8 +136,8 @@ class FleetConfig:
         )
 
     def topic(self, feed: str | Feed) -> str:
-        name = feed.name if isinstance(feed, Feed) else feed
-        return self.topics.get(name, FEEDS[name].topic)
+        feed = _feed(feed)
+        return self.topics.get(feed.name, feed.topic)
 
     def data_path(self, feed: str | Feed, root: str | None = None) -> str:
         return join_path(self._root(root), "data", _feed(feed).folder)
