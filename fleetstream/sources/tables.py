@@ -38,15 +38,16 @@ def read_table_stream(
     return reader.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` spread over at least as many partitions as the cluster has cores.
 
     A table stored as a few large row groups scans as a few tasks; CPU-heavy projections on it
-    (JSON, hashing) would then leave most cores idle. Such an input is redistributed round-robin
-    first. A large table already scans as many more tasks than cores and is left as it is, so
-    this adds no shuffle at scale.
+    (JSON, hashing) would then leave most cores idle. Such an input is hash-partitioned on
+    ``keys`` first (a unique key spreads evenly and needs no sort), or round-robin without keys.
+    A large table already scans as many more tasks than cores and is left as it is, so this adds
+    no shuffle at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
