@@ -38,3 +38,96 @@ def delivery_counts(messages: DataFrame, topics: Iterable[str]) -> DataFrame:
     listed = spark.createDataFrame([(t,) for t in topics], "topic string")
     return (listed.join(counted, "topic", "left")
             .select("topic", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages")))
+
+
+def duplicate_deliveries(messages: DataFrame, topics: Iterable[str]) -> DataFrame:
+    """Per topic: messages, distinct messages (same key and value count once, nulls included),
+    and the extra copies a redelivering producer or broker added.
+
+    Copies are grouped on the exact key and value bytes; the grouping combines map-side, so a
+    message delivered very many times never gathers its copies in one task.
+    """
+    topics = list(topics)
+    spark: SparkSession = messages.sparkSession
+    copies = (messages.where(F.col("topic").isin(topics))
+              .groupBy("topic", "key", "value").agg(F.count(F.lit(1)).alias("n")))
+    counted = copies.groupBy("topic").agg(F.sum("n").alias("messages"),
+                                          F.count(F.lit(1)).alias("distinct_messages"))
+    listed = spark.createDataFrame([(t,) for t in topics], "topic string")
+    joined = listed.join(counted, "topic", "left")
+    messages_col = F.coalesce("messages", F.lit(0)).cast("bigint")
+    distinct_col = F.coalesce("distinct_messages", F.lit(0)).cast("bigint")
+    return joined.select("topic", messages_col.alias("messages"),
+                         distinct_col.alias("distinct_messages"),
+                         (messages_col - distinct_col).alias("redelivered"))
+
+
+# Smallest gap between two ticks of one device, in seconds.
+TICK_SPACING_SECONDS = 30
+
+
+def tick_completeness(records: DataFrame, feeds: Iterable[str]) -> DataFrame:
+    """Per feed: ticks seen in any feed, ticks this feed reported, ticks it is missing from, and
+    its records that cannot be placed in a tick (no device or no event time).
+
+    ``records`` has ``feed, deviceId, timestamp``. Every feed of a tick carries the tick's event
+    time, though a time sent as epoch seconds loses its fraction; a device's ticks are at least
+    ``TICK_SPACING_SECONDS`` apart, so a tick is one (deviceId, event time to the second) pair.
+    Ticks are grouped once (a group holds at most one entry per feed), then each tick is checked
+    against every feed.
+    """
+    feeds = list(feeds)
+    spark: SparkSession = records.sparkSession
+    placed = F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()
+    ticks = (records.where(placed)
+             .groupBy("deviceId", F.date_trunc("second", "timestamp").alias("tick"))
+             .agg(F.collect_set("feed").alias("present")))
+    listed = F.array(*[F.lit(f) for f in feeds])
+    per_feed = (ticks.select(F.explode(listed).alias("feed"), "present")
+                .groupBy("feed").agg(
+                    F.count(F.lit(1)).alias("ticks"),
+                    F.count_if(F.array_contains("present", F.col("feed"))).alias("present"),
+                    F.count_if(~F.array_contains("present", F.col("feed"))).alias("missing")))
+    unplaced = (records.where(~placed | placed.isNull()).groupBy("feed")
+                .agg(F.count(F.lit(1)).alias("unplaced_records")))
+    names = spark.createDataFrame([(f,) for f in feeds], "feed string")
+    return (names.join(per_feed, "feed", "left").join(unplaced, "feed", "left")
+            .select("feed", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                              for c in ("ticks", "present", "missing", "unplaced_records")]))
+
+
+# Quantiles of message lateness reported per feed, and the rank accuracy of their sketches.
+LATENESS_QUANTILES = (0.5, 0.9, 0.99)
+QUANTILE_ACCURACY = 10_000
+
+
+def feed_lateness(records: DataFrame, feeds: Iterable[str], delay_seconds: float = 60.0
+                  ) -> DataFrame:
+    """Per feed: how long after its event time each message reached the broker.
+
+    ``records`` has ``feed, brokerTime, timestamp``. Lateness is ``brokerTime - timestamp`` in
+    seconds. Reported: messages, messages with an event time, lateness quantiles (mergeable
+    sketches, rank error about 1/``QUANTILE_ACCURACY``), the largest lateness, messages later
+    than ``delay_seconds`` (the watermark delay) and messages stamped after they arrived.
+    """
+    feeds = list(feeds)
+    spark: SparkSession = records.sparkSession
+    seconds = ((F.unix_micros("brokerTime") - F.unix_micros("timestamp")) / F.lit(1e6))
+    quantiles = F.percentile_approx(seconds, list(LATENESS_QUANTILES), QUANTILE_ACCURACY)
+    stats = (records.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("timestamp").alias("timed"),
+        quantiles.alias("q"),
+        F.max(seconds).alias("max_seconds"),
+        F.count_if(seconds > F.lit(delay_seconds)).alias("beyond_delay"),
+        F.count_if(seconds < F.lit(0.0)).alias("ahead_of_broker")))
+    names = spark.createDataFrame([(f,) for f in feeds], "feed string")
+    labels = [f"p{int(q * 100)}_seconds" for q in LATENESS_QUANTILES]
+    return names.join(stats, "feed", "left").select(
+        "feed",
+        F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
+        F.coalesce("timed", F.lit(0)).cast("bigint").alias("timed"),
+        *[F.col("q")[i].alias(label) for i, label in enumerate(labels)],
+        "max_seconds",
+        F.coalesce("beyond_delay", F.lit(0)).cast("bigint").alias("beyond_delay"),
+        F.coalesce("ahead_of_broker", F.lit(0)).cast("bigint").alias("ahead_of_broker"))

@@ -113,3 +113,14 @@ SELECT f.feed, (SELECT count(*) FROM observations) AS published,
        (SELECT count(*) FROM observations) AS landed, 0 AS mismatched
 FROM (VALUES {_FEED_VALUES}) f(feed, topic)
 """
+
+_TOPIC_VALUES = ", ".join(f"('{f.topic}')" for f in FEEDS.values())
+
+DUPLICATE_DELIVERIES_SQL = f"""
+SELECT t.topic, coalesce(sum(g.n), 0) AS messages, count(g.topic) AS distinct_messages,
+       coalesce(sum(g.n), 0) - count(g.topic) AS redelivered
+FROM (VALUES {_TOPIC_VALUES}) t(topic)
+LEFT JOIN (SELECT topic, key, value, count(*) AS n FROM feed_messages GROUP BY topic, key, value) g
+       ON g.topic = t.topic
+GROUP BY t.topic
+"""
