@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetstream.functions.ids import RECORD_KINDS, name_digest, record_name, uuid5_from_digest
 from fleetstream.functions.ids import with_record_ids
 from fleetstream.functions.messages import encode_json
-from fleetstream.operators.devices import BROADCAST_MAX_ROWS, with_device
+from fleetstream.operators.devices import BROADCAST_MAX_BYTES, with_device
 from fleetstream.sources.feeds import FEEDS
 
 # Decimal places the producers keep: positions to 4, temperature and wind speed to 1.
@@ -73,9 +73,9 @@ def emergency_columns(id_col: str = ID, incident_col: str = INCIDENT_ID) -> list
 
 
 def vehicle_records(observations: DataFrame, devices: DataFrame,
-                    max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                    max_broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Rounded position plus the device's plate, make, model and year; unknown devices get nulls."""
-    joined = with_device(observations, devices, max_broadcast_rows)
+    joined = with_device(observations, devices, max_broadcast_bytes)
     return with_record_ids(joined, {ID: "vehicle"}).select(*vehicle_columns())
 
 
@@ -102,7 +102,7 @@ def emergency_records(observations: DataFrame) -> DataFrame:
 
 def to_messages(observations: DataFrame, devices: DataFrame,
                 topics: Mapping[str, str] | None = None,
-                max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                max_broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Five keyed JSON messages per observation, one per feed topic: ``topic, key, value``.
 
     The vehicle message also carries the rounded position. The key is the record id as UTF-8
@@ -111,7 +111,7 @@ def to_messages(observations: DataFrame, devices: DataFrame,
     """
     topics = {name: (topics or {}).get(name, feed.topic) for name, feed in FEEDS.items()}
     id_cols = {f"__{name}_id": name for name in FEEDS}
-    joined = with_record_ids(with_device(observations, devices, max_broadcast_rows),
+    joined = with_record_ids(with_device(observations, devices, max_broadcast_bytes),
                              {**id_cols, INCIDENT_ID: "incident"})
     builders = {
         "vehicle": vehicle_columns("__vehicle_id"),

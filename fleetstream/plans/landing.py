@@ -27,9 +27,15 @@ from fleetstream.streaming.landing import (AVAILABLE_NOW, LandingRefused, checkp
 MESSAGE_LOG = "feed_messages"
 
 
+# Log files per micro-batch when a landing drains a recorded log: a backlog of many files is
+# landed in several committed batches, so a failure repeats one batch, not the whole backlog.
+LOG_FILES_PER_BATCH = 1000
+
+
 def message_log(tables_dir: str) -> FileTransport:
     """The recorded broker log kept as ``feed_messages.parquet`` in ``tables_dir``."""
-    return FileTransport(tables_dir, glob=f"{MESSAGE_LOG}.parquet")
+    return FileTransport(tables_dir, glob=f"{MESSAGE_LOG}.parquet",
+                         max_files_per_trigger=LOG_FILES_PER_BATCH)
 
 
 def land_feed(spark: SparkSession, tables_dir: str, feed: Feed, job: str,
