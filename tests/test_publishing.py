@@ -27,3 +27,22 @@ def test_stream_publishes_the_batch_messages(spark, small_tables):
     assert_same_rows(stream, batch)
     observations = duckdb_rows(small_tables, "SELECT count(*) FROM observations", ["observations"])
     assert len(batch) == 5 * observations[0][0]
+
+
+def test_stream_reports_messages_per_topic(spark, small_tables, scratch):
+    from fleetstream.operators.records import to_messages
+    from fleetstream.sources.feeds import FEEDS, join_path
+    from fleetstream.sources.tables import read_table, read_table_stream
+    from fleetstream.sources.transport import FileTransport
+    from fleetstream.streaming.ingest import await_feeds
+    from fleetstream.streaming.landing import AVAILABLE_NOW
+    from fleetstream.streaming.publish import delivered_per_topic, publish_stream
+
+    topics = [f.topic for f in FEEDS.values()]
+    messages = to_messages(read_table_stream(spark, small_tables, "observations"),
+                           read_table(spark, small_tables, "devices"))
+    query = publish_stream(messages, FileTransport(join_path(scratch, "out")),
+                           join_path(scratch, "cp"), topics, trigger=AVAILABLE_NOW)
+    await_feeds({"publish": query})
+    rows = read_table(spark, small_tables, "observations").count()
+    assert delivered_per_topic(query, topics) == {t: rows for t in topics}
