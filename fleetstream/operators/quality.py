@@ -88,7 +88,7 @@ def tick_completeness(records: DataFrame, feeds: Iterable[str]) -> DataFrame:
                     F.count(F.lit(1)).alias("ticks"),
                     F.count_if(F.array_contains("present", F.col("feed"))).alias("present"),
                     F.count_if(~F.array_contains("present", F.col("feed"))).alias("missing")))
-    unplaced = (records.where(~placed | placed.isNull()).groupBy("feed")
+    unplaced = (records.where(~placed).groupBy("feed")
                 .agg(F.count(F.lit(1)).alias("unplaced_records")))
     names = spark.createDataFrame([(f,) for f in feeds], "feed string")
     return (names.join(per_feed, "feed", "left").join(unplaced, "feed", "left")

@@ -116,7 +116,7 @@ def ingest_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed's event-time watermark once its landing has processed the whole log."""
-    _, queries = land_all(spark, tables_dir, "feed_watermarks")
+    _, queries = land_all(spark, tables_dir, "feed_watermarks", FleetConfig.from_env())
     rows = [(name, ms) for name, query in queries.items()
             if (ms := current_watermark_ms(query, FEEDS[name].delay)) is not None]
     report = spark.createDataFrame(rows, "feed string, watermark_ms bigint")

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -119,8 +120,8 @@ def await_feeds(queries: Mapping[str, StreamingQuery], timeout: float | None = N
             return False
         try:
             active[0].awaitTermination(poll_seconds)
-        except Exception:
-            continue
+        except StreamingQueryException:
+            continue  # reported with its feed name on the next pass
 
 
 def _iso_ms(text: str) -> int:
