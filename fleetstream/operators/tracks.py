@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetstream.functions.geo import haversine_meters
+
 
 def waypoints(trips: DataFrame) -> DataFrame:
     """Evenly spaced waypoints of each trip plan, one per reporting step.
@@ -83,3 +85,23 @@ def accumulate_track(trips: DataFrame, moves: DataFrame,
                     (F.col("startLongitude") + reached("deltaLongitude")).alias("longitude"),
                     F.timestamp_add("SECOND", reached("deltaSeconds"), F.col("startTime"))
                     .alias("timestamp")))
+
+
+def track_deviation(trips: DataFrame, moves: DataFrame,
+                    block_steps: int = TRACK_BLOCK_STEPS) -> DataFrame:
+    """Recorded position against the planned waypoint of the same step, per trip and step.
+
+    One row per step that has both a planned waypoint and a recorded position: ``tripId, seq``,
+    the planned and recorded coordinates, and their great-circle distance in metres (null when a
+    coordinate is null). Both sides are unique on ``(tripId, step)``, so the join has no hot key.
+    """
+    planned = waypoints(trips).select(
+        "tripId", F.col("step").cast("bigint").alias("seq"),
+        F.col("latitude").alias("plannedLatitude"), F.col("longitude").alias("plannedLongitude"))
+    recorded = accumulate_track(trips, moves, block_steps).select("tripId", "seq", "latitude",
+                                                                   "longitude")
+    joined = recorded.join(planned, ["tripId", "seq"])
+    return joined.select(
+        "tripId", "seq", "plannedLatitude", "plannedLongitude", "latitude", "longitude",
+        haversine_meters(F.col("plannedLatitude"), F.col("plannedLongitude"),
+                         F.col("latitude"), F.col("longitude")).alias("deviationMeters"))

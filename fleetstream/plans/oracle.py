@@ -124,3 +124,16 @@ LEFT JOIN (SELECT topic, key, value, count(*) AS n FROM feed_messages GROUP BY t
        ON g.topic = t.topic
 GROUP BY t.topic
 """
+
+TRACK_DEVIATION_SQL = f"""
+WITH track AS ({ACCUMULATED_TRACK_SQL}),
+     plan AS ({ROUTE_WAYPOINTS_SQL})
+SELECT track.tripId, track.seq, plan.latitude AS plannedLatitude,
+       plan.longitude AS plannedLongitude, track.latitude, track.longitude,
+       2 * 6371008.8 * asin(sqrt(CASE WHEN a > 1 THEN 1.0 ELSE a END)) AS deviationMeters
+FROM track JOIN plan ON track.tripId = plan.tripId AND track.seq = plan.step,
+     LATERAL (SELECT pow(sin((radians(track.latitude) - radians(plan.latitude)) / 2), 2)
+                     + cos(radians(plan.latitude)) * cos(radians(track.latitude))
+                       * pow(sin((radians(track.longitude) - radians(plan.longitude)) / 2), 2)
+                     AS a) h
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetstream.operators.tracks import accumulate_track as accumulate
+from fleetstream.operators.tracks import track_deviation as deviation
 from fleetstream.operators.tracks import waypoints
 from fleetstream.plans.workspace import new_run_folder
 from fleetstream.sources.feeds import join_path
@@ -30,3 +31,8 @@ def route_waypoints_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def accumulate_track(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trip's position and clock after every recorded step, from its origin and moves."""
     return accumulate(read_table(spark, tables_dir, "trips"), read_table(spark, tables_dir, "moves"))
+
+
+def track_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each recorded step of a trip lies from the planned waypoint of that step."""
+    return deviation(read_table(spark, tables_dir, "trips"), read_table(spark, tables_dir, "moves"))

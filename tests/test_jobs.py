@@ -63,6 +63,9 @@ JOBS = {
     routes.route_waypoints_stream: WAYPOINTS,
     routes.accumulate_track: ("tripId bigint, seq bigint, latitude double, longitude double, "
                               "timestamp timestamp"),
+    routes.track_deviation: ("tripId bigint, seq bigint, plannedLatitude double, "
+                             "plannedLongitude double, latitude double, longitude double, "
+                             "deviationMeters double"),
     messages.duplicate_deliveries: ("topic string, messages bigint, distinct_messages bigint, "
                                     "redelivered bigint"),
     messages.tick_completeness: ("feed string, ticks bigint, present bigint, missing bigint, "

@@ -108,3 +108,43 @@ def test_track_plan_shuffles_moves_once(spark, small_tables):
     assert "isFinalPlan=true" in final
     assert final.count("REPARTITION_BY_COL") == 2, final
     assert "ReusedExchange" in final, final
+
+
+def _haversine(lat1, lon1, lat2, lon2):
+    import math
+    p1, p2 = math.radians(lat1), math.radians(lat2)
+    a = (math.sin((p2 - p1) / 2) ** 2
+         + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2)
+    return 2 * 6371008.8 * math.asin(math.sqrt(min(1.0, a)))
+
+
+def test_track_deviation_matches_brute_force(spark):
+    from fleetstream.operators.tracks import track_deviation
+    trips, trip_rows = _trips(spark)
+    moves, move_rows = _moves(spark)
+    planned = {(t, s): (lat, lon) for t, _, s, lat, lon in _expected_waypoints(trip_rows)}
+    expected = []
+    for trip, seq, lat, lon, _ in _expected_track(trip_rows, move_rows):
+        if (trip, seq) not in planned:
+            continue
+        plat, plon = planned[(trip, seq)]
+        dist = None if None in (plat, plon) else _haversine(plat, plon, lat, lon)
+        expected.append((trip, seq, plat, plon, lat, lon, dist))
+    got = rows_of(track_deviation(trips, moves, block_steps=2))
+    assert_same_rows(got, expected, digits=6)
+
+
+def test_haversine_of_a_known_distance(spark):
+    from pyspark.sql import functions as F
+    from fleetstream.functions.geo import haversine_meters
+    row = spark.range(1).select(haversine_meters(F.lit(0.0), F.lit(0.0), F.lit(0.0), F.lit(1.0))
+                                .alias("d"), haversine_meters(F.lit(None).cast("double"),
+                                F.lit(0.0), F.lit(0.0), F.lit(0.0)).alias("n")).first()
+    assert abs(row.d - 111195.08) < 0.01 and row.n is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_track_deviation_matches_sql(spark, data_dir, folder):
+    tables_dir = os.path.join(data_dir, folder)
+    expected = duckdb_rows(tables_dir, oracle.TRACK_DEVIATION_SQL, ["trips", "moves"])
+    assert_same_rows(rows_of(routes.track_deviation(spark, tables_dir)), expected, digits=6)
