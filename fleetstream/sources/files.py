@@ -22,3 +22,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(path)
                   if status.isFile() and not status.getPath().getName().startswith("."))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one file (rather than a folder or nothing)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())

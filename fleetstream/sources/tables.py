@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetstream.sources.feeds import join_path
+from fleetstream.sources.files import is_file
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -28,12 +29,10 @@ def read_table_stream(
     so a single file is read by watching its parent folder with a glob filter on its name.
     """
     path = table_path(tables_dir, name)
-    static = spark.read.parquet(path)
-    reader = spark.readStream.schema(static.schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = static.inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
     return reader.parquet(path)
 
