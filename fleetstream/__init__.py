@@ -1,0 +1 @@
+"""Vehicle-telemetry landing, publishing and track jobs on Apache Spark."""

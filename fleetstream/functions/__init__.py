@@ -1,0 +1 @@
+"""Column functions: message text and JSON, record ids, distances."""

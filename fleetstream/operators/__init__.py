@@ -1,0 +1 @@
+"""DataFrame operators: records, device join, tracks, decoding and reports."""

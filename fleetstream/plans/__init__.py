@@ -1,0 +1 @@
+"""Jobs: functions of (spark, tables_dir) that return a DataFrame."""

@@ -1,0 +1 @@
+"""Feeds, message transports and the input tables."""

@@ -1,0 +1 @@
+"""Structured Streaming: landing feeds, watching them, publishing messages."""

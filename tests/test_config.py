@@ -3,6 +3,7 @@ from fleetstream.sources.transport import KafkaTransport
 
 
 def test_config_reads_broker_topics_and_root_from_environment():
+    # Made-up broker address, topic and root.
     env = {"KAFKA_BOOTSTRAP_SERVERS": "broker:29092", "GPS_TOPIC": "gps_v2",
            "FLEETSTREAM_ROOT": "hdfs:///fleet"}
     config = FleetConfig.from_env(env)

@@ -22,6 +22,7 @@ def _utc(*args):
 
 
 def test_payload_text_replaces_each_invalid_sequence(spark):
+    # Made-up payloads, some with deliberately invalid UTF-8.
     values = [b'{"s":"a\xff","i":1}', b"ab\xe2\x82", b"x\xc3(y", b"\xff\xfe", "né".encode(),
               b"", None]
     df = spark.createDataFrame([(v,) for v in values], "value binary")
@@ -29,7 +30,8 @@ def test_payload_text_replaces_each_invalid_sequence(spark):
     assert got == [None if v is None else v.decode("utf-8", "replace") for v in values]
 
 
-# (payload, expected s, i, d, t): each parsing rule on its own.
+# Made-up payloads, several deliberately broken, one per parsing rule: (payload, expected s, i,
+# d, t).
 PARSE_CASES = [
     (b'{"s":2,"i":1}', ("2", 1, None, None)),
     (b'{"s":"a","x":5}', ("a", None, None, None)),
