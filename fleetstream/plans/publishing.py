@@ -25,8 +25,8 @@ from fleetstream.streaming.publish import publish, publish_stream
 
 def _messages(spark: SparkSession, tables_dir: str, config: FleetConfig,
               stream: bool = False) -> DataFrame:
-    observations = (read_table_stream(spark, tables_dir, "observations") if stream
-                    else spread(read_table(spark, tables_dir, "observations"), "obsId"))
+    observations = (read_table_stream(spark, tables_dir, "observations", spread_keys=("obsId",))
+                    if stream else spread(read_table(spark, tables_dir, "observations"), "obsId"))
     devices = read_table(spark, tables_dir, "devices")
     return records.to_messages(observations, devices, config.topics)
 
