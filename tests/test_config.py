@@ -33,3 +33,15 @@ def test_kafka_source_options():
         "startingOffsets": "earliest", "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "100000"}
     assert transport.sink_options() == {"kafka.bootstrap.servers": "broker:29092"}
+
+
+def test_envelope_matches_the_broker_row_shape_and_the_recorded_log(spark, small_tables):
+    from fleetstream.sources.tables import read_table
+    from fleetstream.sources.transport import ENVELOPE_SCHEMA
+    # Row shape of Spark's Kafka source.
+    assert [(f.name, f.dataType.simpleString()) for f in ENVELOPE_SCHEMA] == [
+        ("key", "binary"), ("value", "binary"), ("topic", "string"), ("partition", "int"),
+        ("offset", "bigint"), ("timestamp", "timestamp"), ("timestampType", "int")]
+    log = read_table(spark, small_tables, "feed_messages")
+    assert [(f.name, f.dataType) for f in log.schema] == [
+        (f.name, f.dataType) for f in ENVELOPE_SCHEMA]
