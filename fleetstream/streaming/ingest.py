@@ -11,9 +11,11 @@ import time
 import uuid
 from collections.abc import Iterable, Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,6 +57,36 @@ def _query_name(feed: Feed) -> str:
     return f"land_{feed.name}_{uuid.uuid4().hex[:8]}"
 
 
+# Name of the per-batch metrics every landing reports in its progress (the Parquet sink itself
+# reports no output row count).
+LANDING_METRICS = "landed"
+
+
+def with_landing_metrics(records: DataFrame) -> DataFrame:
+    """Count, per micro-batch, the rows landed, the all-null rows and the rows without event time.
+
+    The counts appear in each batch's progress under ``observedMetrics["landed"]``; they are
+    computed by the tasks that write, so a failed batch reports nothing.
+    """
+    all_null = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in records.columns])
+    return records.observe(
+        LANDING_METRICS,
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(all_null).alias("all_null_rows"),
+        F.count_if(F.col("timestamp").isNull()).alias("null_timestamp_rows"))
+
+
+def landed_metrics(query: StreamingQuery) -> dict[str, int]:
+    """Totals of the landing metrics over the batches a query still holds in its progress."""
+    totals = {"rows": 0, "all_null_rows": 0, "null_timestamp_rows": 0}
+    for progress in query.recentProgress:
+        metrics = (progress.observedMetrics or {}).get(LANDING_METRICS)
+        if metrics is not None:
+            for key in totals:
+                totals[key] += int(metrics[key] or 0)
+    return totals
+
+
 def ingest(
     spark: SparkSession,
     transport: Transport,
@@ -67,7 +99,8 @@ def ingest(
 ) -> StreamingQuery:
     """Start landing one feed from its configured topic into its folder under the root."""
     feed = feed if isinstance(feed, Feed) else FEEDS[feed]
-    records = read_feed(spark, transport, feed, config.topic(feed), schema, time_zone)
+    records = with_landing_metrics(
+        read_feed(spark, transport, feed, config.topic(feed), schema, time_zone))
     return land(records, config.data_path(feed, root), config.checkpoint_path(feed, root),
                 trigger=trigger, query_name=_query_name(feed))
 

@@ -114,11 +114,26 @@ def test_await_returns_false_on_timeout_and_leaves_queries_running(spark, scratc
 def test_landing_plan_is_narrow(spark, scratch, capsys):
     log = join_path(scratch, "log")
     _stage(spark, log, "a", ['{"id":"A"}'])
-    query = land(read_feed(spark, FileTransport(log), PROBE), join_path(scratch, "d"),
-                 join_path(scratch, "cp"), trigger=AVAILABLE_NOW)
+    config = FleetConfig(topics={"probe": "probe_data"}, root=join_path(scratch, "root"))
+    query = ingest(spark, FileTransport(log), PROBE, config, trigger=AVAILABLE_NOW)
     await_feeds({"probe": query})
     capsys.readouterr()
     query.explain()
     plan = capsys.readouterr().out
     assert plan.count("from_json") == 1, plan
     assert "Exchange" not in plan and "EvalPython" not in plan, plan
+    assert "CollectMetrics" in plan, plan
+
+
+def test_landings_report_what_they_wrote(spark, data_dir):
+    from fleetstream.plans import landing
+    from fleetstream.streaming.ingest import landed_metrics
+    odd = os.path.join(data_dir, "odd")
+    config, queries = landing.land_all(spark, odd, "metrics")
+    tables = landing.landed_tables(spark, config)
+    for feed, query in queries.items():
+        table = tables[feed]
+        all_null = table.where(" AND ".join(f"`{c}` IS NULL" for c in table.columns)).count()
+        assert landed_metrics(query) == {
+            "rows": table.count(), "all_null_rows": all_null,
+            "null_timestamp_rows": table.where("timestamp IS NULL").count()}
