@@ -1,7 +1,7 @@
 """Run one job by name and write its result as Parquet.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///fleet/work \\
-        -m fleetstream.run ingest_all_feeds hdfs:///fleet/tables hdfs:///fleet/reports/landed
+        fleetstream/run.py ingest_all_feeds hdfs:///fleet/tables hdfs:///fleet/reports/landed
 
 or ``python -m fleetstream.run <job> <tables_dir> <output>`` with PySpark installed. The session
 comes from the environment (``spark-submit`` settings or ``spark-defaults.conf``); event times are
