@@ -73,25 +73,33 @@ def tick_completeness(records: DataFrame, feeds: Iterable[str]) -> DataFrame:
     ``records`` has ``feed, deviceId, timestamp``. Every feed of a tick carries the tick's event
     time, though a time sent as epoch seconds loses its fraction; a device's ticks are at least
     ``TICK_SPACING_SECONDS`` apart, so a tick is one (deviceId, event time to the second) pair.
-    Ticks are grouped once (a group holds at most one entry per feed), then each tick is checked
-    against every feed.
+
+    One pass: records are grouped once, placed ones by tick (a group holds at most one entry per
+    feed) and unplaced ones by feed (a count, combined map-side); each group is then checked
+    against every feed in one small aggregation.
     """
     feeds = list(feeds)
     spark: SparkSession = records.sparkSession
     placed = F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()
-    ticks = (records.where(placed)
-             .groupBy("deviceId", F.date_trunc("second", "timestamp").alias("tick"))
-             .agg(F.collect_set("feed").alias("present")))
-    listed = F.array(*[F.lit(f) for f in feeds])
-    per_feed = (ticks.select(F.explode(listed).alias("feed"), "present")
+    groups = (records.select(
+        "feed",
+        F.when(placed, F.col("deviceId")).alias("deviceId"),
+        F.when(placed, F.date_trunc("second", "timestamp")).alias("tick"),
+        F.when(~placed, F.col("feed")).alias("unplacedFeed"))
+        .groupBy("deviceId", "tick", "unplacedFeed")
+        .agg(F.collect_set("feed").alias("present"), F.count(F.lit(1)).alias("records")))
+    is_tick = F.col("unplacedFeed").isNull()
+    has_feed = F.array_contains("present", F.col("feed"))
+    per_feed = (groups.select(F.explode(F.array(*[F.lit(f) for f in feeds])).alias("feed"),
+                              "present", "unplacedFeed", "records")
                 .groupBy("feed").agg(
-                    F.count(F.lit(1)).alias("ticks"),
-                    F.count_if(F.array_contains("present", F.col("feed"))).alias("present"),
-                    F.count_if(~F.array_contains("present", F.col("feed"))).alias("missing")))
-    unplaced = (records.where(~placed).groupBy("feed")
-                .agg(F.count(F.lit(1)).alias("unplaced_records")))
+                    F.count_if(is_tick).alias("ticks"),
+                    F.count_if(is_tick & has_feed).alias("present"),
+                    F.count_if(is_tick & ~has_feed).alias("missing"),
+                    F.sum(F.when(F.col("unplacedFeed") == F.col("feed"), F.col("records"))
+                          .otherwise(F.lit(0))).alias("unplaced_records")))
     names = spark.createDataFrame([(f,) for f in feeds], "feed string")
-    return (names.join(per_feed, "feed", "left").join(unplaced, "feed", "left")
+    return (names.join(per_feed, "feed", "left")
             .select("feed", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                               for c in ("ticks", "present", "missing", "unplaced_records")]))
 
