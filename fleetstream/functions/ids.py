@@ -60,6 +60,14 @@ def with_record_ids(df: DataFrame, ids: Mapping[str, str], key: str = "obsId",
                          *[uuid5_from_digest(F.col(digests[out])).alias(out) for out in ids])
 
 
+def with_random_id(df: DataFrame, column: str = "id") -> DataFrame:
+    """``df`` plus a random version-4 UUID per row, for rows that have no key to derive one from.
+
+    Unlike :func:`with_record_ids`, a replay gives new ids.
+    """
+    return df.withColumn(column, F.uuid())
+
+
 def record_id_python(kind: str, key: object, namespace: uuid.UUID = RECORD_NAMESPACE) -> str:
     """The same id computed in plain Python, for checks and for callers outside Spark."""
     return str(uuid.uuid5(namespace, f"{kind}:{key}"))

@@ -119,3 +119,9 @@ def test_record_ids_differ_across_kinds_and_keys(spark):
     assert flat.distinct().count() == 2000 * len(RECORD_KINDS)
     assert flat.where(~F.col("id").rlike("^[0-9a-f]{8}-[0-9a-f]{4}-5[0-9a-f]{3}-[89ab][0-9a-f]{3}-"
                                          "[0-9a-f]{12}$")).count() == 0
+
+
+def test_random_ids_are_version_4_and_distinct(spark):
+    from fleetstream.functions.ids import with_random_id
+    ids = [r.id for r in with_random_id(spark.range(500)).collect()]
+    assert len(set(ids)) == 500 and all(uuid.UUID(i).version == 4 for i in ids)

@@ -137,3 +137,10 @@ def test_landings_report_what_they_wrote(spark, data_dir):
         assert landed_metrics(query) == {
             "rows": table.count(), "all_null_rows": all_null,
             "null_timestamp_rows": table.where("timestamp IS NULL").count()}
+
+
+def test_feed_streams_are_named_after_their_feed(spark, scratch):
+    log = join_path(scratch, "log")
+    _stage(spark, log, "a", ['{"id":"A","timestamp":"2026-03-01T08:10:00"}'])
+    stream = read_feed(spark, FileTransport(log), PROBE)
+    assert stream.select("probe.id", "probe.timestamp").columns == ["id", "timestamp"]
