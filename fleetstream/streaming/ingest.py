@@ -62,7 +62,7 @@ def _query_name(feed: Feed) -> str:
 LANDING_METRICS = "landed"
 
 
-def with_landing_metrics(records: DataFrame) -> DataFrame:
+def with_landing_metrics(records: DataFrame, event_time: str = "timestamp") -> DataFrame:
     """Count, per micro-batch, the rows landed, the all-null rows and the rows without event time.
 
     The counts appear in each batch's progress under ``observedMetrics["landed"]``; they are
@@ -73,7 +73,7 @@ def with_landing_metrics(records: DataFrame) -> DataFrame:
         LANDING_METRICS,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(all_null).alias("all_null_rows"),
-        F.count_if(F.col("timestamp").isNull()).alias("null_timestamp_rows"))
+        F.count_if(F.col(event_time).isNull()).alias("null_timestamp_rows"))
 
 
 def landed_metrics(query: StreamingQuery) -> dict[str, int]:
@@ -100,7 +100,7 @@ def ingest(
     """Start landing one feed from its configured topic into its folder under the root."""
     feed = feed if isinstance(feed, Feed) else FEEDS[feed]
     records = with_landing_metrics(
-        read_feed(spark, transport, feed, config.topic(feed), schema, time_zone))
+        read_feed(spark, transport, feed, config.topic(feed), schema, time_zone), feed.event_time)
     return land(records, config.data_path(feed, root), config.checkpoint_path(feed, root),
                 trigger=trigger, query_name=_query_name(feed))
 
