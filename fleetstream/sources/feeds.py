@@ -12,7 +12,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
-# Landed schemas of the five feeds: field names, order and types are the output contract.
+# Landed schemas of the five feeds: every reader of a landed table relies on these field names,
+# their order and their types.
 VEHICLE_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("deviceId", T.IntegerType()),

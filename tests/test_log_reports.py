@@ -10,7 +10,7 @@ from compare import assert_same_rows, duckdb_rows, rows_of
 from fleetstream.operators.quality import duplicate_deliveries, tick_completeness
 from fleetstream.plans import messages, oracle
 from fleetstream.sources.feeds import FEEDS
-from reference_decoder import decode, zone_of
+from plain_decoder import decode, zone_of
 
 KIND = {T.StringType(): "string", T.IntegerType(): "int", T.DoubleType(): "double",
         T.TimestampType(): "timestamp"}

@@ -17,8 +17,8 @@ START = datetime(2026, 3, 1, tzinfo=timezone.utc)
 def _trips(spark):
     # Made-up trip plans: normal, zero, negative and null steps, equal ends, null end point.
     rows = [
-        (1, 7, START, 10.8231, 106.6297, 11.9404, 108.4583, 10),
-        (2, None, START, 11.9404, 108.4583, 10.8231, 106.6297, 3),
+        (1, 7, START, 35.1234, 136.5678, 36.4321, 139.8765, 10),
+        (2, None, START, 36.4321, 139.8765, 35.1234, 136.5678, 3),
         (3, 7, START, 1.0, 2.0, 1.0, 2.0, 4),
         (4, 8, START, 1.0, 2.0, None, None, 2),
         (5, 8, START, 1.0, 2.0, 3.0, 4.0, 0),
@@ -46,7 +46,7 @@ def test_waypoints_match_brute_force(spark):
     got = rows_of(waypoints(trips))
     assert_same_rows(got, _expected_waypoints(rows), digits=None)
     last = {r[0]: r for r in got if r[0] == 1 and r[2] == 10}[1]
-    assert (round(last[3], 10), round(last[4], 10)) == (11.9404, 108.4583)
+    assert (round(last[3], 10), round(last[4], 10)) == (36.4321, 139.8765)
 
 
 def _moves(spark):
