@@ -85,3 +85,19 @@ def test_streams_resume_after_a_stop_without_loss_or_repeats(spark, small_tables
     batch = records.to_messages(obs, devices)
     assert_same_rows(rows_of(published.read(spark, topics).select("topic", "key", "value")),
                      rows_of(batch))
+
+
+def test_publishing_scans_observations_once(spark, small_tables):
+    obs, devices = read_table(spark, small_tables, "observations"), read_table(spark, small_tables, "devices")
+    plan = records.to_messages(obs, devices)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("observations.parquet") == 1 and plan.count("devices.parquet") == 1
+    assert "Union" not in plan
+
+
+def test_kafka_without_its_connector_fails_clearly(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from fleetstream.sources.transport import KafkaTransport
+    with pytest.raises(AnalysisException, match="(?i)kafka"):
+        KafkaTransport("localhost:9092").read_stream(spark, ["gps_data"])
