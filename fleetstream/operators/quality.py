@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -139,3 +139,56 @@ def feed_lateness(records: DataFrame, feeds: Iterable[str], delay_seconds: float
         "max_seconds",
         F.coalesce("beyond_delay", F.lit(0)).cast("bigint").alias("beyond_delay"),
         F.coalesce("ahead_of_broker", F.lit(0)).cast("bigint").alias("ahead_of_broker"))
+
+
+# Width of the arrival blocks used by ``late_for_watermark``, in seconds of broker time.
+ARRIVAL_BLOCK_SECONDS = 1
+
+
+def late_for_watermark(records: DataFrame, feeds: Iterable[str], delay_seconds: float = 60.0,
+                       block_seconds: int = ARRIVAL_BLOCK_SECONDS) -> DataFrame:
+    """Per feed: messages a windowed consumer with a watermark of ``delay_seconds`` would drop.
+
+    ``records`` has ``feed, brokerTime, partition, offset, timestamp``. Within a feed, messages
+    arrive in the order (brokerTime, partition, offset). A message is late when its event time is
+    more than the delay behind the largest event time that arrived before it. Reported: messages,
+    messages with an event time, late messages, and the largest lag behind that maximum in
+    seconds.
+
+    Plan: arrivals are cut into blocks of ``block_seconds`` of broker time and partitioned once on
+    (feed, block). The running maximum inside a block and the block maxima come from that
+    partitioning; the maximum over earlier blocks comes from a window over the small per-block
+    table. A burst of arrivals is thereby spread over many tasks, never gathered into one.
+    """
+    feeds = list(feeds)
+    spark: SparkSession = records.sparkSession
+    block = F.coalesce(F.floor(F.unix_micros("brokerTime") / F.lit(block_seconds * 1_000_000)),
+                       F.lit(0)).alias("block")
+    arrivals = (records.select("feed", "brokerTime", "partition", "offset", "timestamp", block)
+                .repartition("feed", "block"))
+    order = (Window.partitionBy("feed", "block")
+             .orderBy("brokerTime", "partition", "offset")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    within = arrivals.select("feed", "block", "timestamp",
+                             F.max("timestamp").over(order).alias("before_in_block"))
+    earlier = (Window.partitionBy("feed").orderBy("block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    # Block maxima come from the windowed rows (the running value is itself a maximum over the
+    # block, so including it changes nothing), which keeps the window in both uses and lets them
+    # share one shuffle of the arrivals.
+    block_max = F.max(F.greatest("timestamp", "before_in_block")).alias("block_max")
+    blocks = (within.groupBy("feed", "block").agg(block_max)
+              .select("feed", "block", F.max("block_max").over(earlier).alias("before_block")))
+    seen = within.join(blocks, ["feed", "block"])
+    before = F.greatest("before_in_block", "before_block")
+    lag = (F.unix_micros(before) - F.unix_micros("timestamp")) / F.lit(1e6)
+    stats = seen.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("timestamp").alias("timed"),
+        F.count_if(lag > F.lit(delay_seconds)).alias("late"),
+        F.max(lag).alias("max_lag_seconds"))
+    names = spark.createDataFrame([(f,) for f in feeds], "feed string")
+    return names.join(stats, "feed", "left").select(
+        "feed",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("messages", "timed", "late")],
+        "max_lag_seconds")

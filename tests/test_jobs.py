@@ -66,6 +66,8 @@ JOBS = {
     routes.track_deviation: ("tripId bigint, seq bigint, plannedLatitude double, "
                              "plannedLongitude double, latitude double, longitude double, "
                              "deviationMeters double"),
+    messages.late_for_watermark: ("feed string, messages bigint, timed bigint, late bigint, "
+                                  "max_lag_seconds double"),
     messages.duplicate_deliveries: ("topic string, messages bigint, distinct_messages bigint, "
                                     "redelivered bigint"),
     messages.tick_completeness: ("feed string, ticks bigint, present bigint, missing bigint, "

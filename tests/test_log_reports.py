@@ -95,3 +95,53 @@ def test_feed_lateness_matches_brute_force(spark, data_dir):
         for q, value in ((0.5, row.p50_seconds), (0.9, row.p90_seconds), (0.99, row.p99_seconds)):
             rank = np.searchsorted(ordered, value, side="right") / len(ordered)
             assert abs(rank - q) <= 2 / len(ordered) + 1e-3
+
+
+def _arrivals(data_dir):
+    """Brute force: per feed, (broker time, partition, offset, event time) in arrival order."""
+    by_topic = {f.topic: f for f in FEEDS.values()}
+    zone = zone_of(messages.PRODUCER_ZONE)
+    out = defaultdict(list)
+    for m in _log(data_dir):
+        feed = by_topic.get(m["topic"])
+        if feed is None:
+            continue
+        fields = [(f.name, KIND[f.dataType]) for f in feed.schema]
+        values = dict(zip([n for n, _ in fields], decode(m["value"], fields, zone)))
+        out[feed.name].append((m["timestamp"], m["partition"], m["offset"], values["timestamp"]))
+    return {feed: sorted(rows, key=lambda r: r[:3]) for feed, rows in out.items()}
+
+
+def test_late_for_watermark_matches_brute_force(spark, data_dir):
+    expected = {}
+    for feed, rows in _arrivals(data_dir).items():
+        best, late, max_lag = None, 0, None
+        for _, _, _, event in rows:
+            if event is not None and best is not None:
+                lag = (best - event).total_seconds()
+                max_lag = lag if max_lag is None else max(max_lag, lag)
+                late += lag > 60
+            if event is not None:
+                best = event if best is None else max(best, event)
+        expected[feed] = (len(rows), sum(1 for r in rows if r[3] is not None), late, max_lag)
+    got = {r.feed: r for r in messages.late_for_watermark(spark, os.path.join(data_dir, "odd")).collect()}
+    for feed, (n, timed, late, max_lag) in expected.items():
+        row = got[feed]
+        assert (row.messages, row.timed, row.late) == (n, timed, late)
+        assert abs(row.max_lag_seconds - max_lag) < 1e-6
+
+
+def test_late_for_watermark_blocks_do_not_change_the_answer(spark):
+    from datetime import datetime, timedelta
+
+    from fleetstream.operators.quality import late_for_watermark
+    t0 = datetime(2026, 3, 1)
+    # Made-up arrivals (second of arrival, minutes of event time): times jump ahead, one message
+    # arrives 5 minutes behind, two arrive exactly 1 minute behind, one has no event time.
+    arrivals = [(0, 0), (1, 10), (2, 9), (3, 5), (4, 11), (5, None), (7, 10)]
+    rows = [("gps", t0 + timedelta(seconds=s), 0, s,
+             None if m is None else t0 + timedelta(minutes=m)) for s, m in arrivals]
+    df = spark.createDataFrame(
+        rows, "feed string, brokerTime timestamp, partition int, offset bigint, timestamp timestamp")
+    answers = {tuple(late_for_watermark(df, ["gps"], block_seconds=b).first()) for b in (1, 2, 3600)}
+    assert answers == {("gps", 7, 6, 1, 300.0)}
