@@ -23,6 +23,7 @@ JOBS: dict[str, Job] = {
     job.__name__: job for job in (
         messages.payload_text, messages.decode_all_topics, messages.duplicate_deliveries,
         messages.tick_completeness, messages.feed_lateness, messages.late_for_watermark,
+        messages.reassembled_ticks,
         landing.ingest_vehicle, landing.ingest_gps, landing.ingest_camera, landing.ingest_weather,
         landing.ingest_emergency, landing.ingest_vehicle_with_position,
         landing.ingest_gps_producer_zone, landing.ingest_all_feeds, landing.feed_watermarks,

@@ -68,6 +68,12 @@ JOBS = {
                              "deviationMeters double"),
     messages.late_for_watermark: ("feed string, messages bigint, timed bigint, late bigint, "
                                   "max_lag_seconds double"),
+    messages.reassembled_ticks: (
+        "deviceId int, tick timestamp, latitude double, longitude double, speed double, "
+        "direction int, accuracy string, satelliteCount int, cameraId string, snapshot string, "
+        "temperature double, humidity int, windSpeed double, weatherCondition string, "
+        "incidentId string, type string, controlPlate string, deviceType string, model string, "
+        "year int, feeds array<string>, records bigint"),
     messages.duplicate_deliveries: ("topic string, messages bigint, distinct_messages bigint, "
                                     "redelivered bigint"),
     messages.tick_completeness: ("feed string, ticks bigint, present bigint, missing bigint, "
