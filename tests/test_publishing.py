@@ -46,3 +46,9 @@ def test_stream_reports_messages_per_topic(spark, small_tables, scratch):
     await_feeds({"publish": query})
     rows = read_table(spark, small_tables, "observations").count()
     assert delivered_per_topic(query, topics) == {t: rows for t in topics}
+
+
+def test_a_replay_publishes_the_same_messages(spark, small_tables):
+    first = rows_of(publishing.publish_observations(spark, small_tables))
+    second = rows_of(publishing.publish_observations(spark, small_tables))
+    assert_same_rows(_parsed(second), _parsed(first))
