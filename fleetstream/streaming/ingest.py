@@ -87,6 +87,16 @@ def landed_metrics(query: StreamingQuery) -> dict[str, int]:
     return totals
 
 
+# Partition column added when a landing is partitioned by event date.
+EVENT_DATE = "eventDate"
+
+
+def event_date(column: str = "timestamp") -> F.Column:
+    """The UTC calendar date of an event time, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(F.col(column)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days)
+
+
 def ingest(
     spark: SparkSession,
     transport: Transport,
@@ -96,13 +106,24 @@ def ingest(
     trigger: Mapping[str, object] | None = None,
     schema: T.StructType | None = None,
     time_zone: str = "UTC",
+    partition_by_date: bool = False,
 ) -> StreamingQuery:
-    """Start landing one feed from its configured topic into its folder under the root."""
+    """Start landing one feed from its configured topic into its folder under the root.
+
+    With ``partition_by_date`` the feed lands in ``eventDate=<UTC date>`` folders, with that
+    column added, so that readers filtering on event date skip the other days' files; rows
+    without an event time land in the default partition. Off by default: the landed table then
+    has exactly the feed's columns.
+    """
     feed = feed if isinstance(feed, Feed) else FEEDS[feed]
     records = with_landing_metrics(
         read_feed(spark, transport, feed, config.topic(feed), schema, time_zone), feed.event_time)
+    partitions: tuple[str, ...] = ()
+    if partition_by_date:
+        records = records.withColumn(EVENT_DATE, event_date(feed.event_time))
+        partitions = (EVENT_DATE,)
     return land(records, config.data_path(feed, root), config.checkpoint_path(feed, root),
-                trigger=trigger, query_name=_query_name(feed))
+                trigger=trigger, query_name=_query_name(feed), partition_by=partitions)
 
 
 def ingest_all(
@@ -113,6 +134,7 @@ def ingest_all(
     feeds: Iterable[str] = tuple(FEEDS),
     trigger: Mapping[str, object] | None = None,
     time_zone: str = "UTC",
+    partition_by_date: bool = False,
 ) -> dict[str, StreamingQuery]:
     """Start one landing query per feed in the same session; returns them by feed name.
 
@@ -122,7 +144,7 @@ def ingest_all(
     try:
         for name in feeds:
             started[name] = ingest(spark, transport, name, config, root, trigger,
-                                   time_zone=time_zone)
+                                   time_zone=time_zone, partition_by_date=partition_by_date)
     except Exception:
         for query in started.values():
             query.stop()

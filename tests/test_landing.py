@@ -144,3 +144,27 @@ def test_feed_streams_are_named_after_their_feed(spark, scratch):
     _stage(spark, log, "a", ['{"id":"A","timestamp":"2026-03-01T08:10:00"}'])
     stream = read_feed(spark, FileTransport(log), PROBE)
     assert stream.select("probe.id", "probe.timestamp").columns == ["id", "timestamp"]
+
+
+def test_landing_by_event_date_prunes_other_days(spark, data_dir, scratch):
+    from fleetstream.plans.landing import message_log
+    from fleetstream.sources.feeds import FEEDS
+    from fleetstream.streaming.ingest import EVENT_DATE
+    odd = os.path.join(data_dir, "odd")
+    config = FleetConfig(root=join_path(scratch, "root"))
+    gps = FEEDS["gps"]
+    await_feeds({"gps": ingest(spark, message_log(odd), gps, config, trigger=AVAILABLE_NOW,
+                               partition_by_date=True)})
+    plain = join_path(scratch, "plain")
+    await_feeds({"gps": ingest(spark, message_log(odd), gps, FleetConfig(root=plain),
+                               trigger=AVAILABLE_NOW)})
+    by_date = spark.read.parquet(config.data_path(gps))
+    flat = read_landed(spark, FleetConfig(root=plain).data_path(gps), gps.schema)
+    assert by_date.columns == [*gps.schema.names, EVENT_DATE]
+    assert by_date.count() == flat.count()
+    day = by_date.where(F.col(EVENT_DATE) == F.lit("2026-03-10").cast("date"))
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(eventDate" in plan
+    expected = flat.where(F.to_date(F.date_format(F.col("timestamp"), "yyyy-MM-dd"))
+                          == F.lit("2026-03-10").cast("date"))
+    assert day.count() == expected.count() > 0
