@@ -102,12 +102,15 @@ def emergency_records(observations: DataFrame) -> DataFrame:
 
 def to_messages(observations: DataFrame, devices: DataFrame,
                 topics: Mapping[str, str] | None = None,
-                max_broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+                max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
+                key_column: str | None = None) -> DataFrame:
     """Five keyed JSON messages per observation, one per feed topic: ``topic, key, value``.
 
     The vehicle message also carries the rounded position. The key is the record id as UTF-8
-    text. All five come from one pass over the joined rows: the records are built side by side
-    and turned into rows by ``inline``, without a union that would scan the input five times.
+    text, or with ``key_column`` (``"deviceId"``, say) that observation column's text, so that a
+    broker keeps each device's messages in one partition and in order. All five come from one
+    pass over the joined rows: the records are built side by side and turned into rows by
+    ``inline``, without a union that would scan the input five times.
     """
     topics = {name: (topics or {}).get(name, feed.topic) for name, feed in FEEDS.items()}
     id_cols = {f"__{name}_id": name for name in FEEDS}
@@ -120,9 +123,13 @@ def to_messages(observations: DataFrame, devices: DataFrame,
         "weather": weather_columns("__weather_id"),
         "emergency": emergency_columns("__emergency_id", INCIDENT_ID),
     }
+    def key(name: str) -> Column:
+        text = F.col(f"__{name}_id") if key_column is None else F.col(key_column).cast("string")
+        return F.encode(text, "UTF-8")
+
     messages = [F.struct(
         F.lit(topics[name]).alias("topic"),
-        F.encode(F.col(f"__{name}_id"), "UTF-8").alias("key"),
+        key(name).alias("key"),
         encode_json(F.struct(*columns)).alias("value"),
     ) for name, columns in builders.items()]
     return joined.select(F.inline(F.array(*messages)))
