@@ -105,3 +105,59 @@ def track_deviation(trips: DataFrame, moves: DataFrame,
         "tripId", "seq", "plannedLatitude", "plannedLongitude", "latitude", "longitude",
         haversine_meters(F.col("plannedLatitude"), F.col("plannedLongitude"),
                          F.col("latitude"), F.col("longitude")).alias("deviationMeters"))
+
+
+# Hours per block of readings in ``daily_distance``; a whole number of blocks fills a UTC day.
+DISTANCE_BLOCK_HOURS = 1
+
+
+def daily_distance(observations: DataFrame, block_hours: int = DISTANCE_BLOCK_HOURS) -> DataFrame:
+    """Distance each device travels per UTC day, with its readings and mean valid speed.
+
+    A device's positioned readings (latitude and longitude present; repeated rows count once)
+    are taken in order of (timestamp, obsId); each leg between consecutive readings is a
+    great-circle distance, counted on the day of the later reading. ``mean_speed_kmh`` averages
+    the non-negative speeds (negative values are sensor sentinels).
+
+    Plan: readings are partitioned once on (deviceId, block of ``block_hours``). Legs inside a
+    block come from a window there, and the block's totals, first and last reading from an
+    aggregation on the same partitioning. Legs between blocks come from a window over the small
+    per-block table. A device reporting a large share of all readings is thereby spread over
+    many tasks, never gathered into one.
+    """
+    if 24 % block_hours:
+        raise ValueError("block_hours must divide a day")
+    micros = F.unix_micros("timestamp")
+    block = F.coalesce(F.floor(micros / F.lit(block_hours * 3_600_000_000)), F.lit(0))
+    readings = (observations
+                .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+                       & F.col("timestamp").isNotNull())
+                .select("obsId", "deviceId", "timestamp", "latitude", "longitude", "speed",
+                        block.alias("block"))
+                .repartition("deviceId", "block")
+                .dropDuplicates(["deviceId", "block", "obsId"]))
+    order = Window.partitionBy("deviceId", "block").orderBy("timestamp", "obsId")
+    leg = haversine_meters(F.lag("latitude").over(order), F.lag("longitude").over(order),
+                           F.col("latitude"), F.col("longitude"))
+    position = F.struct("latitude", "longitude")
+    rank = F.struct("timestamp", "obsId")
+    blocks = (readings.select("deviceId", "block", "timestamp", "obsId", "latitude", "longitude",
+                              "speed", leg.alias("leg"))
+              .groupBy("deviceId", "block").agg(
+                  F.count(F.lit(1)).alias("fixes"),
+                  F.coalesce(F.sum("leg"), F.lit(0.0)).alias("within"),
+                  F.sum(F.when(F.col("speed") >= 0, F.col("speed"))).alias("speed_sum"),
+                  F.count(F.when(F.col("speed") >= 0, F.col("speed"))).alias("speed_n"),
+                  F.min_by(position, rank).alias("first"),
+                  F.max_by(position, rank).alias("last")))
+    before = Window.partitionBy("deviceId").orderBy("block")
+    previous = F.lag("last").over(before)
+    across = haversine_meters(previous["latitude"], previous["longitude"],
+                              F.col("first.latitude"), F.col("first.longitude"))
+    day = F.date_from_unix_date((F.col("block") * F.lit(block_hours) / F.lit(24)).cast("int"))
+    per_block = blocks.select("deviceId", day.alias("day"), "fixes", "speed_sum", "speed_n",
+                              (F.col("within") + F.coalesce(across, F.lit(0.0))).alias("meters"))
+    return (per_block.groupBy("deviceId", "day").agg(
+        F.sum("fixes").alias("fixes"),
+        F.sum("meters").alias("distance_meters"),
+        (F.sum("speed_sum") / F.sum("speed_n")).alias("mean_speed_kmh")))

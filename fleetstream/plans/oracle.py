@@ -137,3 +137,27 @@ FROM track JOIN plan ON track.tripId = plan.tripId AND track.seq = plan.step,
                        * pow(sin((radians(track.longitude) - radians(plan.longitude)) / 2), 2)
                      AS a) h
 """
+
+DEVICE_DAILY_DISTANCE_SQL = """
+WITH o AS (
+    SELECT DISTINCT ON (obsId) obsId, deviceId, timestamp, latitude, longitude, speed
+    FROM observations
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND timestamp IS NOT NULL
+), l AS (
+    SELECT deviceId, CAST(timezone('UTC', timestamp) AS DATE) AS day, speed, latitude, longitude,
+           lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon
+    FROM o
+    WINDOW w AS (PARTITION BY deviceId ORDER BY timestamp, obsId)
+), d AS (
+    SELECT *, pow(sin((radians(latitude) - radians(plat)) / 2), 2)
+              + cos(radians(plat)) * cos(radians(latitude))
+                * pow(sin((radians(longitude) - radians(plon)) / 2), 2) AS a
+    FROM l
+)
+SELECT deviceId, day, count(*) AS fixes,
+       coalesce(sum(2 * 6371008.8 * asin(sqrt(CASE WHEN a > 1 THEN 1.0 ELSE a END))), 0)
+           AS distance_meters,
+       avg(speed) FILTER (WHERE speed >= 0) AS mean_speed_kmh
+FROM d
+GROUP BY deviceId, day
+"""

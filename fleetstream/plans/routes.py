@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetstream.operators.tracks import accumulate_track as accumulate
+from fleetstream.operators.tracks import daily_distance
 from fleetstream.operators.tracks import track_deviation as deviation
 from fleetstream.operators.tracks import waypoints
 from fleetstream.plans.workspace import new_run_folder
@@ -36,3 +37,8 @@ def accumulate_track(spark: SparkSession, tables_dir: str) -> DataFrame:
 def track_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each recorded step of a trip lies from the planned waypoint of that step."""
     return deviation(read_table(spark, tables_dir, "trips"), read_table(spark, tables_dir, "moves"))
+
+
+def device_daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance each device travels per UTC day, from its positioned readings in order."""
+    return daily_distance(read_table(spark, tables_dir, "observations"))

@@ -35,7 +35,7 @@ JOBS: dict[str, Job] = {
         records.enrich_with_device, records.enrich_with_device_stream,
         records.assign_record_ids,
         routes.route_waypoints, routes.route_waypoints_stream, routes.accumulate_track,
-        routes.track_deviation,
+        routes.track_deviation, routes.device_daily_distance,
     )
 }
 

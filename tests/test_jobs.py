@@ -74,6 +74,8 @@ JOBS = {
         "temperature double, humidity int, windSpeed double, weatherCondition string, "
         "incidentId string, type string, controlPlate string, deviceType string, model string, "
         "year int, feeds array<string>, records bigint"),
+    routes.device_daily_distance: ("deviceId bigint, day date, fixes bigint, "
+                                   "distance_meters double, mean_speed_kmh double"),
     messages.duplicate_deliveries: ("topic string, messages bigint, distinct_messages bigint, "
                                     "redelivered bigint"),
     messages.tick_completeness: ("feed string, ticks bigint, present bigint, missing bigint, "

@@ -148,3 +148,27 @@ def test_track_deviation_matches_sql(spark, data_dir, folder):
     tables_dir = os.path.join(data_dir, folder)
     expected = duckdb_rows(tables_dir, oracle.TRACK_DEVIATION_SQL, ["trips", "moves"])
     assert_same_rows(rows_of(routes.track_deviation(spark, tables_dir)), expected, digits=6)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_distance_matches_sql(spark, data_dir, folder):
+    tables_dir = os.path.join(data_dir, folder)
+    expected = duckdb_rows(tables_dir, oracle.DEVICE_DAILY_DISTANCE_SQL, ["observations"])
+    assert_same_rows(rows_of(routes.device_daily_distance(spark, tables_dir)), expected)
+
+
+def test_daily_distance_is_the_same_for_any_block_size(spark):
+    from pyspark.sql import functions as F
+
+    from fleetstream.operators.tracks import daily_distance
+    # Made-up readings of one busy device over two days, with a repeat and a missing position.
+    rows = [(i, 1, datetime(2026, 3, 1, tzinfo=timezone.utc) + timedelta(minutes=37 * i),
+             35 + i / 1000, 136 + i / 500, float(i % 50) - 1.0) for i in range(120)]
+    rows += [rows[5], (999, 1, rows[7][2], None, 136.0, 10.0)]
+    obs = spark.createDataFrame(rows, "obsId bigint, deviceId bigint, timestamp timestamp, "
+                                      "latitude double, longitude double, speed double")
+    results = [sorted(rows_of(daily_distance(obs, block_hours=b).orderBy("day")))
+               for b in (1, 2, 24)]
+    for other in results[1:]:
+        assert_same_rows(other, results[0])
+    assert sum(r[2] for r in results[0]) == 120
