@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetstream.operators.quality import landing_quality
+from fleetstream.plans.sqltext import FEED_VALUES_SQL
 from fleetstream.plans.workspace import new_run_folder
 from fleetstream.sources.feeds import (FEEDS, GPS, VEHICLE, VEHICLE_WITH_POSITION_SCHEMA, Feed,
                                        FleetConfig)
@@ -156,3 +157,13 @@ def landing_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     without event time and rows repeating a record id; the landed tables stay as they are."""
     config, _ = land_all(spark, tables_dir, "landing_quality_counts", FleetConfig.from_env())
     return landing_quality(landed_tables(spark, config))
+
+
+# Reference SQL (DuckDB, over the input tables as views named after them): what the jobs
+# above return, for tests.
+
+LANDED_ROWS_PER_FEED_SQL = f"""
+SELECT f.feed, f.topic, count(m.topic) AS rows
+FROM (VALUES {FEED_VALUES_SQL}) f(feed, topic) LEFT JOIN feed_messages m ON m.topic = f.topic
+GROUP BY f.feed, f.topic
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetstream.operators import records
 from fleetstream.plans.landing import landed_tables
+from fleetstream.plans.sqltext import FEED_VALUES_SQL
 from fleetstream.plans.workspace import new_run_folder
 from fleetstream.sources.feeds import FEEDS, FleetConfig, join_path
 from fleetstream.sources.tables import read_table, read_table_stream, spread
@@ -111,3 +112,18 @@ def publish_then_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     published = {name: counts[config.topic(name)] for name in FEEDS}
     return round_trip_report(published, landed_tables(spark, config), built)
+
+
+# Reference SQL (DuckDB, over the input tables as views named after them): what the jobs
+# above return, for tests.
+
+MESSAGES_PER_TOPIC_SQL = f"""
+SELECT f.topic, (SELECT count(*) FROM observations) AS messages
+FROM (VALUES {FEED_VALUES_SQL}) f(feed, topic)
+"""
+
+ROUND_TRIP_SQL = f"""
+SELECT f.feed, (SELECT count(*) FROM observations) AS published,
+       (SELECT count(*) FROM observations) AS landed, 0 AS mismatched
+FROM (VALUES {FEED_VALUES_SQL}) f(feed, topic)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetstream.operators import records
 from fleetstream.operators.devices import with_device
+from fleetstream.plans.sqltext import KIND_VALUES_SQL, POSITION_SQL, record_id_sql, uuid5_sql
 from fleetstream.plans.workspace import new_run_folder
 from fleetstream.sources.feeds import join_path
 from fleetstream.sources.tables import read_table, read_table_stream
@@ -64,3 +65,57 @@ def enrich_with_device_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 def assign_record_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six stable ids (five feed records and the incident) of every distinct observation."""
     return records.record_ids(_observations(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, over the input tables as views named after them): what the jobs
+# above return, for tests.
+
+ENRICHED_OBSERVATIONS_SQL = """
+SELECT o.obsId, o.deviceId, o.timestamp, o.latitude, o.longitude, o.speed, o.direction,
+       o.accuracyMeters, o.satelliteCount, o.cameraId, o.snapshot, o.temperature, o.humidity,
+       o.windSpeed, o.weatherCondition, o.incidentType,
+       d.controlPlate, d.deviceType, d.model, d.year
+FROM observations o LEFT JOIN devices d ON o.deviceId = d.deviceId
+"""
+
+VEHICLE_RECORDS_SQL = f"""
+SELECT {record_id_sql('vehicle')} AS id, CAST(o.deviceId AS INTEGER) AS deviceId, o.timestamp,
+       round_even(o.latitude, 4) AS latitude, round_even(o.longitude, 4) AS longitude,
+       d.controlPlate, d.deviceType, d.model, d.year
+FROM observations o LEFT JOIN devices d ON o.deviceId = d.deviceId
+"""
+
+GPS_RECORDS_SQL = f"""
+SELECT {record_id_sql('gps')} AS id, CAST(deviceId AS INTEGER) AS deviceId, timestamp,
+       {POSITION_SQL},
+       speed, direction, '+-' || CAST(accuracyMeters AS VARCHAR) || 'm' AS accuracy,
+       satelliteCount
+FROM observations
+"""
+
+CAMERA_RECORDS_SQL = f"""
+SELECT {record_id_sql('camera')} AS id, CAST(deviceId AS INTEGER) AS deviceId, cameraId,
+       timestamp, snapshot
+FROM observations
+"""
+
+WEATHER_RECORDS_SQL = f"""
+SELECT {record_id_sql('weather')} AS id, CAST(deviceId AS INTEGER) AS deviceId, timestamp,
+       {POSITION_SQL},
+       round_even(temperature, 1) AS temperature, humidity,
+       round_even(windSpeed, 1) AS windSpeed, weatherCondition
+FROM observations
+"""
+
+EMERGENCY_RECORDS_SQL = f"""
+SELECT {record_id_sql('emergency')} AS id, CAST(deviceId AS INTEGER) AS deviceId, timestamp,
+       {POSITION_SQL},
+       {record_id_sql('incident')} AS incidentId, coalesce(incidentType, 'None') AS type
+FROM observations
+"""
+
+RECORD_IDS_SQL = f"""
+SELECT obsId, kind, {uuid5_sql('kind', 'obsId')} AS id
+FROM (SELECT DISTINCT obsId FROM observations WHERE obsId IS NOT NULL) o,
+     (VALUES {KIND_VALUES_SQL}) k(kind)
+"""

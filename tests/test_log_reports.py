@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from compare import assert_same_rows, duckdb_rows, rows_of
 from fleetstream.operators.quality import duplicate_deliveries, tick_completeness
-from fleetstream.plans import messages, oracle
+from fleetstream.plans import messages
 from fleetstream.sources.feeds import FEEDS
 from plain_decoder import decode, zone_of
 
@@ -38,7 +38,7 @@ def _decoded(data_dir):
 
 def test_duplicate_deliveries_match_sql(spark, data_dir):
     odd = os.path.join(data_dir, "odd")
-    expected = duckdb_rows(odd, oracle.DUPLICATE_DELIVERIES_SQL, ["feed_messages"])
+    expected = duckdb_rows(odd, messages.DUPLICATE_DELIVERIES_SQL, ["feed_messages"])
     assert_same_rows(rows_of(messages.duplicate_deliveries(spark, odd)), expected)
 
 

@@ -2,7 +2,7 @@ import json
 import os
 
 from compare import assert_same_rows, duckdb_rows, rows_of
-from fleetstream.plans import oracle, publishing
+from fleetstream.plans import publishing
 
 
 def _parsed(rows):
@@ -13,12 +13,12 @@ def _parsed(rows):
 def test_publish_then_ingest_round_trip_is_exact(spark, data_dir):
     odd = os.path.join(data_dir, "odd")
     got = rows_of(publishing.publish_then_ingest(spark, odd))
-    assert_same_rows(got, duckdb_rows(odd, oracle.ROUND_TRIP_SQL, ["observations"]))
+    assert_same_rows(got, duckdb_rows(odd, publishing.ROUND_TRIP_SQL, ["observations"]))
 
 
 def test_delivery_counts_match_observations(spark, small_tables):
     got = rows_of(publishing.publish_delivery_counts(spark, small_tables))
-    assert_same_rows(got, duckdb_rows(small_tables, oracle.MESSAGES_PER_TOPIC_SQL, ["observations"]))
+    assert_same_rows(got, duckdb_rows(small_tables, publishing.MESSAGES_PER_TOPIC_SQL, ["observations"]))
 
 
 def test_stream_publishes_the_batch_messages(spark, small_tables):

@@ -4,7 +4,7 @@ from pyspark.sql import types as T
 
 from compare import assert_same_rows, duckdb_rows, rows_of
 from fleetstream.operators.quality import delivery_counts, landing_quality
-from fleetstream.plans import landing, oracle
+from fleetstream.plans import landing
 
 SCHEMA = T.StructType([T.StructField("id", T.StringType()),
                        T.StructField("timestamp", T.TimestampType()),
@@ -33,7 +33,7 @@ def test_delivery_counts_lists_every_topic(spark):
 def test_landing_quality_job_counts_every_message(spark, data_dir):
     odd = os.path.join(data_dir, "odd")
     report = {r.feed: r for r in landing.landing_quality_counts(spark, odd).collect()}
-    expected = {r[0]: r[2] for r in duckdb_rows(odd, oracle.LANDED_ROWS_PER_FEED_SQL, ["feed_messages"])}
+    expected = {r[0]: r[2] for r in duckdb_rows(odd, landing.LANDED_ROWS_PER_FEED_SQL, ["feed_messages"])}
     assert {f: r.rows for f, r in report.items()} == expected
     for r in report.values():
         assert 0 <= r.all_null_rows <= r.null_timestamp_rows <= r.rows
@@ -42,5 +42,5 @@ def test_landing_quality_job_counts_every_message(spark, data_dir):
 
 def test_landing_jobs_land_every_message(spark, data_dir):
     odd = os.path.join(data_dir, "odd")
-    expected = duckdb_rows(odd, oracle.LANDED_ROWS_PER_FEED_SQL, ["feed_messages"])
+    expected = duckdb_rows(odd, landing.LANDED_ROWS_PER_FEED_SQL, ["feed_messages"])
     assert_same_rows(rows_of(landing.ingest_all_feeds(spark, odd)), expected)
