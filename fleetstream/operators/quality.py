@@ -158,7 +158,8 @@ def late_for_watermark(records: DataFrame, feeds: Iterable[str], delay_seconds:
     Plan: arrivals are cut into blocks of ``block_seconds`` of broker time and partitioned once on
     (feed, block). The running maximum inside a block and the block maxima come from that
     partitioning; the maximum over earlier blocks comes from a window over the small per-block
-    table. A burst of arrivals is thereby spread over many tasks, never gathered into one.
+    table. A task holds at most one feed's arrivals within ``block_seconds``, which the topic's
+    append rate bounds, and never a feed's whole history.
     """
     feeds = list(feeds)
     spark: SparkSession = records.sparkSession
