@@ -123,6 +123,7 @@ def to_messages(observations: DataFrame, devices: DataFrame,
         "weather": weather_columns("__weather_id"),
         "emergency": emergency_columns("__emergency_id", INCIDENT_ID),
     }
+
     def key(name: str) -> Column:
         text = F.col(f"__{name}_id") if key_column is None else F.col(key_column).cast("string")
         return F.encode(text, "UTF-8")
