@@ -43,8 +43,9 @@ def flatten(df: DataFrame, column: str = "data") -> DataFrame:
 
 
 def decode_payloads(envelope: DataFrame, schema: T.StructType, time_zone: str = "UTC") -> DataFrame:
-    """Envelope rows to records of ``schema``: one row per message, bad messages as all-null rows."""
-    return flatten(envelope.select(decode_json(payload_text("value"), schema, time_zone).alias("data")))
+    """Envelope rows to records of ``schema``: one row per message, bad ones as all-null rows."""
+    data = decode_json(payload_text("value"), schema, time_zone)
+    return flatten(envelope.select(data.alias("data")))
 
 
 def encode_json(record: Column, time_zone: str = "UTC") -> Column:

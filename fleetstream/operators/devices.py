@@ -51,5 +51,6 @@ def with_device(df: DataFrame, devices: DataFrame, max_broadcast_bytes: int = BR
     Works on a batch table and on a stream (a stream-static join against the registry).
     """
     details = sized_for_broadcast(devices, max_broadcast_bytes).alias("device")
-    joined = df.alias("row").join(details, F.col("row.deviceId") == F.col("device.deviceId"), "left")
+    same_device = F.col("row.deviceId") == F.col("device.deviceId")
+    joined = df.alias("row").join(details, same_device, "left")
     return joined.select("row.*", *[F.col(f"device.{c}") for c in DEVICE_COLUMNS])

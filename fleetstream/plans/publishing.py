@@ -91,7 +91,8 @@ def round_trip_report(published: dict[str, int], landed: dict[str, DataFrame],
             F.coalesce(F.sum("l"), F.lit(0)).cast("bigint").alias("landed"),
             F.coalesce(F.sum(F.greatest(F.col("l") - F.col("b"), F.lit(0))), F.lit(0))
             .cast("bigint").alias("mismatched"),
-        ).select(F.lit(feed).alias("feed"), F.lit(published[feed]).cast("bigint").alias("published"),
+        ).select(F.lit(feed).alias("feed"),
+                 F.lit(published[feed]).cast("bigint").alias("published"),
                  "landed", "mismatched"))
     return reduce(DataFrame.unionByName, parts)
 

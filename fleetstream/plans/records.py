@@ -23,7 +23,8 @@ def _devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_vehicle_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Vehicle record per observation: rounded position and the device's plate, make, model, year."""
+    """Vehicle record per observation: rounded position and the device's plate, make, model and
+    year."""
     return records.vehicle_records(_observations(spark, tables_dir), _devices(spark, tables_dir))
 
 

@@ -31,7 +31,8 @@ def route_waypoints_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accumulate_track(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trip's position and clock after every recorded step, from its origin and moves."""
-    return accumulate(read_table(spark, tables_dir, "trips"), read_table(spark, tables_dir, "moves"))
+    trips, moves = read_table(spark, tables_dir, "trips"), read_table(spark, tables_dir, "moves")
+    return accumulate(trips, moves)
 
 
 def track_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -123,11 +123,13 @@ class FleetConfig:
     """Broker, topic names and storage root, shared by the producer side and the landing side."""
 
     bootstrap_servers: str = "localhost:9092"
-    topics: Mapping[str, str] = field(default_factory=lambda: {n: f.topic for n, f in FEEDS.items()})
+    topics: Mapping[str, str] = field(
+        default_factory=lambda: {name: feed.topic for name, feed in FEEDS.items()})
     root: str | None = None
 
     @classmethod
-    def from_env(cls, environ: Mapping[str, str] | None = None, root: str | None = None) -> FleetConfig:
+    def from_env(cls, environ: Mapping[str, str] | None = None,
+                 root: str | None = None) -> FleetConfig:
         env = os.environ if environ is None else environ
         topics = {name: env.get(TOPIC_VARIABLES[name], feed.topic) for name, feed in FEEDS.items()}
         return cls(
