@@ -71,5 +71,6 @@ def duckdb_rows(tables_dir: str, sql: str, tables: list[str]) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in tables:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
+        path = f"{tables_dir}/{name}.parquet"
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return [tuple(r) for r in con.execute(sql).fetchall()]

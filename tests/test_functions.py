@@ -71,10 +71,10 @@ def test_decode_json_parses_each_field_on_its_own(spark):
 
 
 def test_decode_json_reads_offsetless_times_in_the_given_zone(spark):
-    df = spark.createDataFrame([('{"t":"2026-03-01T09:00:00"}',), ('{"t":"2026-03-01T09:00:00Z"}',)],
-                               "value string")
-    got = [r.t.replace(tzinfo=timezone.utc) for r in
-           df.select(decode_json("value", PROBE_SCHEMA, "+09:00").alias("d")).select("d.t").collect()]
+    df = spark.createDataFrame(
+        [('{"t":"2026-03-01T09:00:00"}',), ('{"t":"2026-03-01T09:00:00Z"}',)], "value string")
+    decoded = df.select(decode_json("value", PROBE_SCHEMA, "+09:00").alias("d")).select("d.t")
+    got = [r.t.replace(tzinfo=timezone.utc) for r in decoded.collect()]
     assert got == [_utc(2026, 3, 1, 0), _utc(2026, 3, 1, 9)]
 
 

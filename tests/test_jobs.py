@@ -50,7 +50,8 @@ JOBS = {
     publishing.publish_observations: MESSAGES,
     publishing.publish_observations_stream: MESSAGES,
     publishing.publish_delivery_counts: "topic string, messages bigint",
-    publishing.publish_then_ingest: "feed string, published bigint, landed bigint, mismatched bigint",
+    publishing.publish_then_ingest: ("feed string, published bigint, landed bigint, "
+                                     "mismatched bigint"),
     records.build_vehicle_records: VEHICLE_POS,
     records.build_gps_records: GPS,
     records.build_camera_records: CAMERA.replace("cameraId string", "cameraId int"),

@@ -81,7 +81,8 @@ def test_tick_completeness_places_each_feed_once(spark):
 
 def test_feed_lateness_matches_brute_force(spark, data_dir):
     decoded = _decoded(data_dir)
-    got = {r.feed: r for r in messages.feed_lateness(spark, os.path.join(data_dir, "odd")).collect()}
+    report = messages.feed_lateness(spark, os.path.join(data_dir, "odd"))
+    got = {r.feed: r for r in report.collect()}
     for feed in FEEDS:
         lateness = np.array([(b - e).total_seconds() for f, b, _, e in decoded
                              if f == feed and e is not None])
@@ -124,7 +125,8 @@ def test_late_for_watermark_matches_brute_force(spark, data_dir):
             if event is not None:
                 best = event if best is None else max(best, event)
         expected[feed] = (len(rows), sum(1 for r in rows if r[3] is not None), late, max_lag)
-    got = {r.feed: r for r in messages.late_for_watermark(spark, os.path.join(data_dir, "odd")).collect()}
+    report = messages.late_for_watermark(spark, os.path.join(data_dir, "odd"))
+    got = {r.feed: r for r in report.collect()}
     for feed, (n, timed, late, max_lag) in expected.items():
         row = got[feed]
         assert (row.messages, row.timed, row.late) == (n, timed, late)
@@ -142,6 +144,8 @@ def test_late_for_watermark_blocks_do_not_change_the_answer(spark):
     rows = [("gps", t0 + timedelta(seconds=s), 0, s,
              None if m is None else t0 + timedelta(minutes=m)) for s, m in arrivals]
     df = spark.createDataFrame(
-        rows, "feed string, brokerTime timestamp, partition int, offset bigint, timestamp timestamp")
-    answers = {tuple(late_for_watermark(df, ["gps"], block_seconds=b).first()) for b in (1, 2, 3600)}
+        rows, "feed string, brokerTime timestamp, partition int, offset bigint, "
+              "timestamp timestamp")
+    answers = {tuple(late_for_watermark(df, ["gps"], block_seconds=b).first())
+               for b in (1, 2, 3600)}
     assert answers == {("gps", 7, 6, 1, 300.0)}

@@ -17,6 +17,10 @@ SCHEMA = T.StructType([
     T.StructField("t", T.TimestampType()),
 ])
 
+# Few examples each, as every example runs Spark jobs.
+SETTINGS = settings(max_examples=15, deadline=None,
+                    suppress_health_check=[HealthCheck.function_scoped_fixture])
+
 texts = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)),
                                      max_size=40))
 ints = st.one_of(st.none(), st.integers(min_value=-2**31, max_value=2**31 - 1))
@@ -27,7 +31,7 @@ times = st.one_of(st.none(), st.datetimes(min_value=datetime(1971, 1, 1),
 records = st.lists(st.tuples(texts, ints, doubles, times), min_size=1, max_size=20)
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@SETTINGS
 @given(rows=records)
 def test_decode_undoes_encode(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA)
@@ -45,7 +49,7 @@ trips = st.lists(st.tuples(
     min_size=1, max_size=15, unique_by=lambda t: t[0])
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@SETTINGS
 @given(plans=trips)
 def test_one_waypoint_per_step_ending_at_the_end(spark, plans):
     rows = [(trip, 1, steps, a, b, c, d) for trip, steps, a, b, c, d in plans]
@@ -72,7 +76,7 @@ moves_strategy = st.lists(st.tuples(
     min_size=1, max_size=60)
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@SETTINGS
 @given(raw=moves_strategy, block_steps=st.integers(min_value=1, max_value=9))
 def test_track_equals_running_sums_for_any_blocks(spark, raw, block_steps):
     from fleetstream.operators.tracks import accumulate_track
@@ -107,7 +111,7 @@ arrivals_strategy = st.lists(st.tuples(
     min_size=1, max_size=40)
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@SETTINGS
 @given(raw=arrivals_strategy, block_seconds=st.integers(min_value=1, max_value=7))
 def test_late_messages_equal_a_sequential_scan_for_any_blocks(spark, raw, block_seconds):
     from fleetstream.operators.quality import late_for_watermark

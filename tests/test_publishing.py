@@ -6,7 +6,8 @@ from fleetstream.plans import publishing
 
 
 def _parsed(rows):
-    return [(topic, bytes(key).decode("utf-8"), json.dumps(json.loads(bytes(value)), sort_keys=True))
+    return [(topic, bytes(key).decode("utf-8"),
+             json.dumps(json.loads(bytes(value)), sort_keys=True))
             for topic, key, value in rows]
 
 
@@ -18,7 +19,8 @@ def test_publish_then_ingest_round_trip_is_exact(spark, data_dir):
 
 def test_delivery_counts_match_observations(spark, small_tables):
     got = rows_of(publishing.publish_delivery_counts(spark, small_tables))
-    assert_same_rows(got, duckdb_rows(small_tables, publishing.MESSAGES_PER_TOPIC_SQL, ["observations"]))
+    expected = duckdb_rows(small_tables, publishing.MESSAGES_PER_TOPIC_SQL, ["observations"])
+    assert_same_rows(got, expected)
 
 
 def test_stream_publishes_the_batch_messages(spark, small_tables):

@@ -33,7 +33,8 @@ def test_delivery_counts_lists_every_topic(spark):
 def test_landing_quality_job_counts_every_message(spark, data_dir):
     odd = os.path.join(data_dir, "odd")
     report = {r.feed: r for r in landing.landing_quality_counts(spark, odd).collect()}
-    expected = {r[0]: r[2] for r in duckdb_rows(odd, landing.LANDED_ROWS_PER_FEED_SQL, ["feed_messages"])}
+    per_feed = duckdb_rows(odd, landing.LANDED_ROWS_PER_FEED_SQL, ["feed_messages"])
+    expected = {r[0]: r[2] for r in per_feed}
     assert {f: r.rows for f, r in report.items()} == expected
     for r in report.values():
         assert 0 <= r.all_null_rows <= r.null_timestamp_rows <= r.rows
