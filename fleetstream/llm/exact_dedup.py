@@ -27,6 +27,19 @@ SEGMENT_BYTES = 1 << 16
 #: Tasks that each fill a filter of their own, so that merging them stays bounded.
 BUILDERS = 256
 
+#: The result for the table ``documents``, as DuckDB states it (for tables without repeated ids).
+EXACT_DUPLICATES_SQL = r"""
+WITH hashed AS (
+    SELECT doc_id, length(coalesce(text, '')) AS length,
+           sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+    FROM documents)
+SELECT doc_id, first_value(doc_id) OVER best AS keep_id,
+       count(*) OVER (PARTITION BY text_sha256) AS group_size,
+       row_number() OVER best = 1 AS kept, text_sha256
+FROM hashed
+WINDOW best AS (PARTITION BY text_sha256 ORDER BY length DESC, doc_id NULLS LAST)
+"""
+
 
 def digests(docs: DataFrame) -> DataFrame:
     """``row, doc_id, length, digest`` of every row: the SHA-256 of its text without ASCII white
