@@ -37,10 +37,13 @@ CLOSES = {
         frozenset(["thead", "tbody", "tfoot", "tr", "td", "th", "caption"]), frozenset(["table"]))),
     "body": (frozenset(["head"]), frozenset()),
 }
+#: Elements deeper than this become siblings, as in browsers.
+DEEPEST = 512
 #: Content that cannot stand in the head ends it.
 HEAD = frozenset("head title meta link style script base noscript template".split())
 TAG = re.compile(r"<(?:!--(?:>|->|.*?(?:--!?>|\Z))|[!?][^>]*(?:>|\Z)"
-                 r"|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|/[^a-zA-Z][^>]*>)", re.S)
+                 r"|(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)"
+                 r"|/[^a-zA-Z][^>]*(?:>|\Z))", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b")
 SPACE = re.compile(r"[ \t\n\f\r]+")
@@ -108,6 +111,8 @@ def build(html: str) -> Node:
             if name == "ol" and own.get("start", "").lstrip("-").isdecimal():
                 start = int(own["start"])
         node = Node(name, hidden or (name == "dialog" and not re.search(r"\bopen\b", tag[3])), start)
+        if len(open_) == DEEPEST:
+            open_.pop()
         open_[-1].children.append(node)
         if name in VOID:
             continue
