@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 # and null fields written as null instead of being left out.
 WIRE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# What counts as a timestamp: fraction and offset may be absent.
+PARSED_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"
+
 
 def payload_text(value: Column | str = "value") -> Column:
     """Message bytes as UTF-8 text; each invalid byte sequence becomes U+FFFD.
@@ -31,10 +34,13 @@ def decode_json(text: Column | str, schema: T.StructType, time_zone: str = "UTC"
     Unknown fields are ignored; a field that is missing or cannot be held by its type is null on
     its own; a JSON number read into a text field keeps its text; text that is not one JSON
     object gives a struct of nulls. Timestamps without an offset are wall time in ``time_zone``,
-    with an offset name their own instant, and JSON numbers are epoch seconds.
+    with an offset name their own instant, and whole JSON numbers are epoch seconds; a time of day
+    without a date is null.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.from_json(col, schema, {"mode": "PERMISSIVE", "timeZone": time_zone})
+    return F.from_json(col, schema, {
+        "mode": "PERMISSIVE", "timeZone": time_zone, "timestampFormat": PARSED_TIMESTAMP_FORMAT,
+        "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
 
 
 def flatten(df: DataFrame, column: str = "data") -> DataFrame:

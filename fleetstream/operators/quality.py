@@ -44,13 +44,14 @@ def duplicate_deliveries(messages: DataFrame, topics: Iterable[str]) -> DataFram
     """Per topic: messages, distinct messages (same key and value count once, nulls included),
     and the extra copies a redelivering producer or broker added.
 
-    Copies are grouped on the exact key and value bytes; the grouping combines map-side, so a
-    message delivered very many times never gathers its copies in one task.
+    Copies are grouped on SHA-256 digests of key and value, so no message body is shuffled; the
+    grouping combines map-side, so a message delivered very many times never gathers its copies in
+    one task.
     """
     topics = list(topics)
     spark: SparkSession = messages.sparkSession
     copies = (messages.where(F.col("topic").isin(topics))
-              .groupBy("topic", "key", "value").agg(F.count(F.lit(1)).alias("n")))
+              .groupBy("topic", F.sha2("key", 256), F.sha2("value", 256)).agg(F.count(F.lit(1)).alias("n")))
     counted = copies.groupBy("topic").agg(F.sum("n").alias("messages"),
                                           F.count(F.lit(1)).alias("distinct_messages"))
     listed = spark.createDataFrame([(t,) for t in topics], "topic string")
@@ -157,8 +158,8 @@ def late_for_watermark(records: DataFrame, feeds: Iterable[str], delay_seconds:
 
     Plan: arrivals are cut into blocks of ``block_seconds`` of broker time and partitioned once on
     (feed, block). The running maximum inside a block and the block maxima come from that
-    partitioning; the maximum over earlier blocks comes from a window over the small per-block
-    table. A task holds at most one feed's arrivals within ``block_seconds``, which the topic's
+    partitioning; the maximum over earlier blocks comes from two levels of small tables, blocks
+    within a day and days. A task holds at most one feed's arrivals within ``block_seconds``, which the topic's
     append rate bounds, and never a feed's whole history.
     """
     feeds = list(feeds)
@@ -172,14 +173,22 @@ def late_for_watermark(records: DataFrame, feeds: Iterable[str], delay_seconds:
              .rowsBetween(Window.unboundedPreceding, -1))
     within = arrivals.select("feed", "block", "timestamp",
                              F.max("timestamp").over(order).alias("before_in_block"))
-    earlier = (Window.partitionBy("feed").orderBy("block")
+    day = F.floor(F.col("block") * F.lit(block_seconds) / F.lit(86_400)).alias("day")
+    earlier = (Window.partitionBy("feed", "day").orderBy("block")
                .rowsBetween(Window.unboundedPreceding, -1))
+    earlier_days = (Window.partitionBy("feed").orderBy("day")
+                    .rowsBetween(Window.unboundedPreceding, -1))
     # Block maxima come from the windowed rows (the running value is itself a maximum over the
     # block, so including it changes nothing), which keeps the window in both uses and lets them
     # share one shuffle of the arrivals.
     block_max = F.max(F.greatest("timestamp", "before_in_block")).alias("block_max")
     blocks = (within.groupBy("feed", "block").agg(block_max)
-              .select("feed", "block", F.max("block_max").over(earlier).alias("before_block")))
+              .select("feed", "block", "block_max", day))
+    days = (blocks.groupBy("feed", "day").agg(F.max("block_max").alias("day_max"))
+            .select("feed", "day", F.max("day_max").over(earlier_days).alias("before_day")))
+    blocks = (blocks.withColumn("before_in_day", F.max("block_max").over(earlier))
+              .join(days, ["feed", "day"])
+              .select("feed", "block", F.greatest("before_in_day", "before_day").alias("before_block")))
     seen = within.join(blocks, ["feed", "block"])
     before = F.greatest("before_in_block", "before_block")
     lag = (F.unix_micros(before) - F.unix_micros("timestamp")) / F.lit(1e6)

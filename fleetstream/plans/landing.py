@@ -19,6 +19,8 @@ from fleetstream.plans.sqltext import FEED_VALUES_SQL
 from fleetstream.plans.workspace import new_run_folder
 from fleetstream.sources.feeds import (FEEDS, GPS, VEHICLE, VEHICLE_WITH_POSITION_SCHEMA, Feed,
                                        FleetConfig)
+from fleetstream.sources.files import exists, is_file
+from fleetstream.sources.tables import table_path
 from fleetstream.sources.transport import FileTransport
 from fleetstream.streaming.ingest import (await_feeds, current_watermark_ms, ingest, ingest_all,
                                           read_feed)
@@ -33,17 +35,25 @@ MESSAGE_LOG = "feed_messages"
 LOG_FILES_PER_BATCH = 1000
 
 
-def message_log(tables_dir: str) -> FileTransport:
-    """The recorded broker log kept as ``feed_messages.parquet`` in ``tables_dir``."""
-    return FileTransport(tables_dir, glob=f"{MESSAGE_LOG}.parquet",
-                         max_files_per_trigger=LOG_FILES_PER_BATCH)
+def message_log(spark: SparkSession, tables_dir: str) -> FileTransport:
+    """The recorded broker log kept as ``feed_messages.parquet`` in ``tables_dir``.
+
+    The log is one Parquet file or a folder of them; without either this raises.
+    """
+    path = table_path(tables_dir, MESSAGE_LOG)
+    if is_file(spark, path):
+        return FileTransport(tables_dir, glob=f"{MESSAGE_LOG}.parquet",
+                             max_files_per_trigger=LOG_FILES_PER_BATCH)
+    if not exists(spark, path):
+        raise FileNotFoundError(f"no message log at {path}")
+    return FileTransport(path, max_files_per_trigger=LOG_FILES_PER_BATCH)
 
 
 def land_feed(spark: SparkSession, tables_dir: str, feed: Feed, job: str,
               schema: T.StructType | None = None, time_zone: str = "UTC") -> DataFrame:
     """Land one feed from the log until it is drained; returns the landed table."""
     config = FleetConfig(root=new_run_folder(spark, job))
-    query = ingest(spark, message_log(tables_dir), feed, config, trigger=AVAILABLE_NOW,
+    query = ingest(spark, message_log(spark, tables_dir), feed, config, trigger=AVAILABLE_NOW,
                    schema=schema, time_zone=time_zone)
     await_feeds({feed.name: query})
     return read_landed(spark, config.data_path(feed), schema or feed.schema)
@@ -91,7 +101,7 @@ def land_all(spark: SparkSession, tables_dir: str, job: str,
     """Land the five feeds at once from the log, watch them until drained."""
     config = config or FleetConfig()
     config = FleetConfig(config.bootstrap_servers, config.topics, new_run_folder(spark, job))
-    queries = ingest_all(spark, message_log(tables_dir), config, trigger=AVAILABLE_NOW)
+    queries = ingest_all(spark, message_log(spark, tables_dir), config, trigger=AVAILABLE_NOW)
     await_feeds(queries)
     return config, queries
 
@@ -115,6 +125,16 @@ def ingest_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_row_counts(spark, config)
 
 
+def land_live_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the live landing (``fleetstream/land.py``) holds once it has read the whole log: per
+    feed its topic, the rows landed and the latest event time."""
+    config, _ = land_all(spark, tables_dir, "land_live_topics", FleetConfig.from_env())
+    parts = [table.agg(F.count(F.lit(1)).alias("rows"), F.max("timestamp").alias("latest"))
+             .select(F.lit(name).alias("feed"), F.lit(config.topic(name)).alias("topic"), "rows", "latest")
+             for name, table in landed_tables(spark, config).items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def feed_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed's event-time watermark once its landing has processed the whole log."""
     _, queries = land_all(spark, tables_dir, "feed_watermarks", FleetConfig.from_env())
@@ -134,12 +154,12 @@ def ingest_refuse_new_checkpoint(spark: SparkSession, tables_dir: str) -> DataFr
     feed = GPS
     config = FleetConfig(root=new_run_folder(spark, "ingest_refuse_new_checkpoint"))
     data, first = config.data_path(feed), config.checkpoint_path(feed)
-    await_feeds({feed.name: ingest(spark, message_log(tables_dir), feed, config,
+    await_feeds({feed.name: ingest(spark, message_log(spark, tables_dir), feed, config,
                                    trigger=AVAILABLE_NOW)})
     fresh = f"{first}_new"
     refused, reason = False, None
     try:
-        query = land(read_feed(spark, message_log(tables_dir), feed), data, fresh,
+        query = land(read_feed(spark, message_log(spark, tables_dir), feed), data, fresh,
                      trigger=AVAILABLE_NOW)
         await_feeds({feed.name: query})
     except LandingRefused as err:

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetstream.functions.messages import encode_json
 from fleetstream.operators import records
 from fleetstream.plans.landing import landed_tables
 from fleetstream.plans.sqltext import FEED_VALUES_SQL
@@ -26,7 +27,7 @@ from fleetstream.streaming.publish import publish, publish_stream
 
 def _messages(spark: SparkSession, tables_dir: str, config: FleetConfig,
               stream: bool = False) -> DataFrame:
-    observations = (read_table_stream(spark, tables_dir, "observations", spread_keys=("obsId",))
+    observations = (read_table_stream(spark, tables_dir, "observations")
                     if stream else spread(read_table(spark, tables_dir, "observations"), "obsId"))
     devices = read_table(spark, tables_dir, "devices")
     return records.to_messages(observations, devices, config.topics)
@@ -76,25 +77,27 @@ def round_trip_report(published: dict[str, int], landed: dict[str, DataFrame],
                       built: dict[str, DataFrame]) -> DataFrame:
     """Per feed: messages published, rows landed, and landed rows without a built twin.
 
-    Landed and built rows are matched one to one in a single aggregation: both sides are tagged,
-    grouped on every column (nulls compare equal), and the landed rows in excess of the built
-    ones in a group are the mismatches.
+    Landed and built rows of all feeds are matched one to one in a single aggregation: each row is
+    reduced to its feed and the digest of its fields (nulls compare equal), so no record is
+    shuffled, and the landed rows in excess of the built ones with a digest are the mismatches.
     """
-    parts = []
-    for feed, table in landed.items():
-        both = (table.withColumn("_landed", F.lit(1)).withColumn("_built", F.lit(0))
-                .unionByName(_landed_form(feed, built[feed])
-                             .withColumn("_landed", F.lit(0)).withColumn("_built", F.lit(1))))
-        groups = both.groupBy(*table.columns).agg(F.sum("_landed").alias("l"),
-                                                  F.sum("_built").alias("b"))
-        parts.append(groups.agg(
-            F.coalesce(F.sum("l"), F.lit(0)).cast("bigint").alias("landed"),
-            F.coalesce(F.sum(F.greatest(F.col("l") - F.col("b"), F.lit(0))), F.lit(0))
-            .cast("bigint").alias("mismatched"),
-        ).select(F.lit(feed).alias("feed"),
-                 F.lit(published[feed]).cast("bigint").alias("published"),
-                 "landed", "mismatched"))
-    return reduce(DataFrame.unionByName, parts)
+    def digests(feed: str, table: DataFrame, is_landed: int) -> DataFrame:
+        return table.select(
+            F.lit(feed).alias("feed"), F.sha2(encode_json(F.struct(*table.columns)), 256).alias("digest"),
+            F.lit(is_landed).alias("l"), F.lit(1 - is_landed).alias("b"))
+
+    rows = reduce(DataFrame.unionByName, [
+        part for feed, table in landed.items()
+        for part in (digests(feed, table, 1), digests(feed, _landed_form(feed, built[feed]), 0))])
+    matched = (rows.groupBy("feed", "digest").agg(F.sum("l").alias("l"), F.sum("b").alias("b"))
+               .groupBy("feed").agg(
+                   F.sum("l").alias("landed"),
+                   F.sum(F.greatest(F.col("l") - F.col("b"), F.lit(0))).alias("mismatched")))
+    counts = rows.sparkSession.createDataFrame(
+        [(feed, published[feed]) for feed in landed], "feed string, published bigint")
+    return counts.join(matched, "feed", "left").select(
+        "feed", "published", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                               for c in ("landed", "mismatched")))
 
 
 def publish_then_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ JOBS: dict[str, Job] = {
         landing.ingest_vehicle, landing.ingest_gps, landing.ingest_camera, landing.ingest_weather,
         landing.ingest_emergency, landing.ingest_vehicle_with_position,
         landing.ingest_gps_producer_zone, landing.ingest_all_feeds, landing.feed_watermarks,
+        landing.land_live_topics,
         landing.landing_quality_counts, landing.ingest_refuse_new_checkpoint,
         publishing.publish_observations, publishing.publish_observations_stream,
         publishing.publish_delivery_counts, publishing.publish_then_ingest,

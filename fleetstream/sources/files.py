@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Spark's file streams skip files a week older than the newest one read; logs may be far older.
+ANY_AGE = "36500d"
+
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the visible files directly in ``folder``; empty when it does not exist.
@@ -24,6 +27,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
                   if status.isFile() and not status.getPath().getName().startswith("."))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a file or a folder."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names one file (rather than a folder or nothing)."""
     jvm = spark.sparkContext._jvm

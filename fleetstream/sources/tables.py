@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetstream.sources.feeds import join_path
-from fleetstream.sources.files import is_file
+from fleetstream.sources.files import ANY_AGE, is_file
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -22,28 +22,21 @@ def read_table_stream(
     tables_dir: str,
     name: str,
     max_files_per_trigger: int | None = None,
-    spread_keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """Stream of ``<name>.parquet`` rows in file order.
 
     A table may be one Parquet file or a folder of them. The file stream source watches folders,
     so a single file is read by watching its parent folder with a glob filter on its name.
-    With ``spread_keys``, a table that scans as fewer tasks than the cluster has cores is
-    hash-partitioned on those keys in every micro-batch, for CPU-heavy work downstream.
+    Files of any age are read, however much older they are than those read before.
     """
     path = table_path(tables_dir, name)
     static = spark.read.parquet(path)
-    reader = spark.readStream.schema(static.schema)
+    reader = spark.readStream.schema(static.schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, path):
-        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
-    else:
-        stream = reader.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread_keys and static.rdd.getNumPartitions() < cores:
-        return stream.repartition(cores, *spread_keys)
-    return stream
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

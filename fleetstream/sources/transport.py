@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetstream.sources.files import ANY_AGE
+
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -63,7 +65,7 @@ class FileTransport:
 
     def read_stream(self, spark: SparkSession, topics: Iterable[str]) -> DataFrame:
         """Stream of every message on ``topics``, from the start of the log on first run."""
-        reader = self._reader(spark.readStream)
+        reader = self._reader(spark.readStream).option("maxFileAge", ANY_AGE)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         return reader.parquet(self.folder).where(_topic_filter(topics))
@@ -115,7 +117,9 @@ class KafkaTransport:
         }
 
     def sink_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.bootstrap_servers}
+        """The broker and every ``kafka.`` setting in ``options``, security included."""
+        return {"kafka.bootstrap.servers": self.bootstrap_servers,
+                **{k: str(v) for k, v in self.options.items() if k.startswith("kafka.")}}
 
     def read(self, spark: SparkSession, topics: Iterable[str]) -> DataFrame:
         return spark.read.format("kafka").options(**self.source_options(topics)).load()

@@ -73,11 +73,14 @@ def with_landing_metrics(records: DataFrame, event_time: str = "timestamp") -> D
         LANDING_METRICS,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(all_null).alias("all_null_rows"),
-        F.count_if(F.col(event_time).isNull()).alias("null_timestamp_rows"))
+        F.count_if(F.col(event_time).isNull()).alias("null_timestamp_rows"),
+        F.max(F.unix_millis(F.col(event_time))).alias("latest_ms"))
 
 
 def landed_metrics(query: StreamingQuery) -> dict[str, int]:
-    """Totals of the landing metrics over the batches a query still holds in its progress."""
+    """Totals of the landing metrics over the latest batches: those the query still holds in its
+    progress (``spark.sql.streaming.numRecentProgressUpdates``, 100 by default). For totals since
+    the first start, count the landed table."""
     totals = {"rows": 0, "all_null_rows": 0, "null_timestamp_rows": 0}
     for progress in query.recentProgress:
         metrics = (progress.observedMetrics or {}).get(LANDING_METRICS)
@@ -201,8 +204,8 @@ def delay_ms(delay: str) -> int:
 def current_watermark_ms(query: StreamingQuery, delay: str) -> int | None:
     """The event-time watermark a landing query holds after its last finished batch, in ms.
 
-    Each progress report gives the watermark in force during its batch and the largest event
-    time the batch saw. The watermark after a batch is the larger of the one in force and that
+    Each progress report gives the watermark in force during its batch and, among the landing
+    metrics, the largest event time the batch saw. The watermark after a batch is the larger of the one in force and that
     largest time minus the delay; the one in force already carries every earlier batch, across
     restarts too. None while the query has never seen a non-null event time.
     """
@@ -213,7 +216,12 @@ def current_watermark_ms(query: StreamingQuery, delay: str) -> int | None:
         candidates = []
         if event_time.get("watermark") and _iso_ms(event_time["watermark"]) > 0:
             candidates.append(_iso_ms(event_time["watermark"]))
-        if event_time.get("max"):
+        metrics = (progress.observedMetrics or {}).get(LANDING_METRICS)
+        # Spark's own maximum counts a missing event time as 1970, so the observed one goes first.
+        if metrics is not None:
+            if metrics["latest_ms"] is not None:
+                candidates.append(metrics["latest_ms"] - lag)
+        elif event_time.get("max"):
             candidates.append(_iso_ms(event_time["max"]) - lag)
         for value in candidates:
             best = value if best is None else max(best, value)

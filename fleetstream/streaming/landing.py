@@ -4,8 +4,8 @@ The Parquet sink logs every committed batch under ``<data>/_spark_metadata``, an
 open the folder through Spark see only committed files. The checkpoint keeps source offsets and
 the event-time watermark, so a restart resumes where the last run stopped.
 
-One trap is guarded against: a new or emptied checkpoint on a folder that already holds
-committed batches restarts batch numbering at 0, and the sink then skips every batch id it has
+One trap is guarded against: a checkpoint that is new, emptied or older than the data folder starts
+at a batch number that the folder has already committed, and the sink then skips every batch it has
 logged before, dropping that data without an error. :func:`land` refuses to start instead.
 """
 
@@ -24,7 +24,7 @@ AVAILABLE_NOW: Mapping[str, object] = {"availableNow": True}
 
 
 class LandingRefused(RuntimeError):
-    """The data folder holds committed batches, but the checkpoint knows none of them."""
+    """The data folder holds committed batches that the checkpoint has never started."""
 
 
 def with_event_time(df: DataFrame, column: str = "timestamp", delay: str = "1 minute") -> DataFrame:
@@ -51,13 +51,25 @@ def checkpoint_batches(spark: SparkSession, checkpoint_path: str) -> int:
     return _log_entries(spark, join_path(checkpoint_path, "commits"))
 
 
+def newest_batch(spark: SparkSession, folder: str) -> int:
+    """The highest batch number in a streaming log folder, -1 when it has none."""
+    numbers = (name.split(".")[0] for name in list_names(spark, folder))
+    return max((int(number) for number in numbers if number.isdecimal()), default=-1)
+
+
 def check_landing(spark: SparkSession, data_path: str, checkpoint_path: str) -> None:
-    """Raise :class:`LandingRefused` when ``data_path`` has batches that the checkpoint lacks."""
-    landed = sink_batches(spark, data_path)
-    if landed and not checkpoint_batches(spark, checkpoint_path):
+    """Raise :class:`LandingRefused` when ``data_path`` has batches that the checkpoint lacks.
+
+    A checkpoint records a batch's offsets before the sink writes it, so after a crash at any point
+    it is level with the data folder or ahead.
+    """
+    landed = newest_batch(spark, join_path(data_path, "_spark_metadata"))
+    started = newest_batch(spark, join_path(checkpoint_path, "offsets"))
+    if landed > started:
+        state = "is new or empty" if started < 0 else f"ends at batch {started}"
         raise LandingRefused(
-            f"{data_path} already holds {landed} committed batch log entries, but checkpoint "
-            f"{checkpoint_path} is new or empty; starting would silently skip data. Restore the "
+            f"{data_path} already holds committed batch {landed}, but checkpoint "
+            f"{checkpoint_path} {state}; starting would silently skip data. Restore the "
             f"checkpoint that wrote this folder, or land into a new folder.")
 
 

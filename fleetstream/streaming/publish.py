@@ -46,7 +46,8 @@ def publish_stream(messages: DataFrame, transport: Transport, checkpoint: str,
 
 
 def delivered_per_topic(query: StreamingQuery, topics: Iterable[str]) -> dict[str, int]:
-    """Messages a publishing stream reported per topic, over its recent batches."""
+    """Messages a publishing stream reported per topic, over its latest batches: those it still
+    holds in its progress. For totals since the first start, count the topics' messages."""
     totals = {t: 0 for t in topics}
     for progress in query.recentProgress:
         metrics = (progress.observedMetrics or {}).get("delivery")

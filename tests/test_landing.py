@@ -154,10 +154,10 @@ def test_landing_by_event_date_prunes_other_days(spark, data_dir, scratch):
     odd = os.path.join(data_dir, "odd")
     config = FleetConfig(root=join_path(scratch, "root"))
     gps = FEEDS["gps"]
-    await_feeds({"gps": ingest(spark, message_log(odd), gps, config, trigger=AVAILABLE_NOW,
+    await_feeds({"gps": ingest(spark, message_log(spark, odd), gps, config, trigger=AVAILABLE_NOW,
                                partition_by_date=True)})
     plain = join_path(scratch, "plain")
-    await_feeds({"gps": ingest(spark, message_log(odd), gps, FleetConfig(root=plain),
+    await_feeds({"gps": ingest(spark, message_log(spark, odd), gps, FleetConfig(root=plain),
                                trigger=AVAILABLE_NOW)})
     by_date = spark.read.parquet(config.data_path(gps))
     flat = read_landed(spark, FleetConfig(root=plain).data_path(gps), gps.schema)

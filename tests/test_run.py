@@ -22,7 +22,8 @@ def test_runner_knows_every_job():
     from fleetstream.plans import landing, messages, publishing, records, routes
     def is_job(fn):
         params = list(inspect.signature(fn).parameters.values())
-        return ([p.name for p in params[:2]] == ["spark", "tables_dir"]
+        return (inspect.signature(fn).return_annotation == "DataFrame"
+                and [p.name for p in params[:2]] == ["spark", "tables_dir"]
                 and all(p.default is not inspect.Parameter.empty for p in params[2:]))
 
     jobs = {name for module in (landing, messages, publishing, records, routes)
