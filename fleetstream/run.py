@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetstream.plans import landing, messages, publishing, records, routes
+from fleetstream.plans import fleet, landing, messages, publishing, records, routes
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -37,6 +37,9 @@ JOBS: dict[str, Job] = {
         records.assign_record_ids,
         routes.route_waypoints, routes.route_waypoints_stream, routes.accumulate_track,
         routes.track_deviation, routes.device_daily_distance,
+        messages.curate_feeds, messages.incident_alerts,
+        fleet.live_fleet_status, fleet.recover_trips, fleet.incident_footage,
+        fleet.hourly_area_conditions, fleet.registry_issues,
     )
 }
 

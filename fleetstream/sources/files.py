@@ -27,6 +27,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
                   if status.isFile() and not status.getPath().getName().startswith("."))
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly in ``folder``; empty when it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(path)
+                  if status.isDirectory())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a file or a folder."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
