@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -214,17 +215,22 @@ def license_notices(docs: DataFrame) -> DataFrame:
                 spaced = b" %s " % b" ".join(words)
                 base, found = scanner.scan(spaced)
                 starts = [one.start for one in base]
+                spaces = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" ")) if found else []
+
+                def word_at(place: int) -> int:
+                    return int(np.searchsorted(spaces, place))
+
                 base_labels = {one.label for one in base}
                 rows.append({
                     "n_words": len(words), "n_base": len(base),
-                    "first_word": spaced.count(b" ", 0, min(starts)) if starts else None,
-                    "last_word": spaced.count(b" ", 0, max(starts)) if starts else None,
+                    "first_word": word_at(min(starts)) if starts else None,
+                    "last_word": word_at(max(starts)) if starts else None,
                     "base_labels": ",".join(sorted(base_labels)),
                     "labels": ",".join(sorted(base_labels | {one.label for one in found})),
                     "score": max((one.priority for one in found), default=0) / 100,
                     "notices": [{"label": one.label, "form": one.form,
-                                 "word": spaced.count(b" ", 0, one.start),
-                                 "words": spaced.count(b" ", one.start, one.end)} for one in found]})
+                                 "word": word_at(one.start),
+                                 "words": word_at(one.end) - word_at(one.start)} for one in found]})
             columns = pa.RecordBatch.from_pylist(rows, schema=pa.schema([
                 ("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.int64()),
                 ("last_word", pa.int64()), ("base_labels", pa.string()), ("labels", pa.string()),

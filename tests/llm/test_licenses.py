@@ -60,3 +60,9 @@ def test_keywords_gate_no_match():
     for name, keyword in names.items():
         if "gpl" not in keyword and "(" not in name and "?" not in name and "[" not in name:
             assert keyword in name
+
+
+def test_a_very_long_text_full_of_notices(spark):
+    row = license_notices(documents(spark, [(1, "MIT License. " * 100_000, None, None)])).first()
+    assert (row.n_words, row.n_base, row.first_word, row.last_word) == (200_000, 100_000, 0, 199_998)
+    assert [n.word for n in row.notices] == list(range(0, 200_000, 2))
