@@ -13,6 +13,12 @@ from __future__ import annotations
 import json
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import types as T
+
+# Kinds of fields, as `decode` takes them.
+KIND = {T.StringType(): "string", T.IntegerType(): "int", T.DoubleType(): "double",
+        T.TimestampType(): "timestamp"}
+
 
 class _Number(str):
     """A JSON number kept as its source text."""

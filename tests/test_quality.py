@@ -1,10 +1,13 @@
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import types as T
 
 from compare import assert_same_rows, duckdb_rows, rows_of
 from fleetstream.operators.quality import delivery_counts, landing_quality
 from fleetstream.plans import landing
+from fleetstream.sources.feeds import FEEDS
+from plain_decoder import KIND, decode
 
 SCHEMA = T.StructType([T.StructField("id", T.StringType()),
                        T.StructField("timestamp", T.TimestampType()),
@@ -30,15 +33,18 @@ def test_delivery_counts_lists_every_topic(spark):
     assert got == [("a", 2), ("b", 0)]
 
 
-def test_landing_quality_job_counts_every_message(spark, data_dir):
+def test_landing_quality_job_counts_what_a_plain_decoder_finds(spark, data_dir):
     odd = os.path.join(data_dir, "odd")
-    report = {r.feed: r for r in landing.landing_quality_counts(spark, odd).collect()}
-    per_feed = duckdb_rows(odd, landing.LANDED_ROWS_PER_FEED_SQL, ["feed_messages"])
-    expected = {r[0]: r[2] for r in per_feed}
-    assert {f: r.rows for f, r in report.items()} == expected
-    for r in report.values():
-        assert 0 <= r.all_null_rows <= r.null_timestamp_rows <= r.rows
-        assert r.repeated_id_rows >= 0
+    log = pq.read_table(f"{odd}/feed_messages.parquet", columns=["topic", "value"]).to_pylist()
+    expected = []
+    for feed in FEEDS.values():
+        fields = [(f.name, KIND[f.dataType]) for f in feed.schema]
+        rows = [dict(zip(feed.schema.names, decode(m["value"], fields)))
+                for m in log if m["topic"] == feed.topic]
+        ids = [r["id"] for r in rows if r["id"] is not None]
+        expected.append((feed.name, len(rows), sum(set(r.values()) == {None} for r in rows),
+                         sum(r["timestamp"] is None for r in rows), len(ids) - len(set(ids))))
+    assert_same_rows(rows_of(landing.landing_quality_counts(spark, odd)), expected)
 
 
 def test_landing_jobs_land_every_message(spark, data_dir):
