@@ -19,14 +19,14 @@ def test_runner_names_unknown_jobs(spark, small_tables, scratch):
 def test_runner_knows_every_job():
     import inspect
 
-    from fleetstream.plans import landing, messages, publishing, records, routes
+    from fleetstream.plans import fleet, landing, messages, publishing, records, routes
     def is_job(fn):
         params = list(inspect.signature(fn).parameters.values())
         return (inspect.signature(fn).return_annotation == "DataFrame"
                 and [p.name for p in params[:2]] == ["spark", "tables_dir"]
                 and all(p.default is not inspect.Parameter.empty for p in params[2:]))
 
-    jobs = {name for module in (landing, messages, publishing, records, routes)
+    jobs = {name for module in (fleet, landing, messages, publishing, records, routes)
             for name, fn in inspect.getmembers(module, inspect.isfunction)
             if fn.__module__ == module.__name__ and not name.startswith("_") and is_job(fn)}
     assert set(JOBS) == jobs
