@@ -47,6 +47,9 @@ TAG = re.compile(r"<(?:!--(?:>|->|.*?(?:--!?>|\Z))|[!?][^>]*(?:>|\Z)"
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b")
 SPACE = re.compile(r"[ \t\n\f\r]+")
+#: Numbered characters; no code point has more than seven digits.
+NUMBERED = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+LIST_START = re.compile(r"\s*([-+]?[0-9]{1,9})")
 
 
 class Node:
@@ -57,10 +60,15 @@ class Node:
         self.children: list[Node | str] = []
 
 
+def characters(text: str) -> str:
+    """``text`` with its character references replaced, however many digits they have."""
+    return unescape(NUMBERED.sub(r"&#\1", text)) if "&" in text else text
+
+
 def attributes(text: str) -> dict[str, str]:
     found: dict[str, str] = {}
     for name, *values in ATTRIBUTE.findall(text):
-        found.setdefault(name.lower(), unescape("".join(values)))
+        found.setdefault(name.lower(), characters("".join(values)))
     return found
 
 
@@ -75,7 +83,7 @@ def build(html: str) -> Node:
         if text:
             if open_[-1].name == "head" and not text.isspace():
                 open_.pop()
-            open_[-1].children.append(unescape(text) if "&" in text else text)
+            open_[-1].children.append(characters(text))
         if not tag:
             break
         at = tag.end()
@@ -108,19 +116,19 @@ def build(html: str) -> Node:
             own = attributes(tag[3])
             hidden |= "hidden" in own or (
                 "style" in own and bool(HIDING.search(own["style"].lower())))
-            if name == "ol" and own.get("start", "").lstrip("-").isdecimal():
-                start = int(own["start"])
+            if name == "ol" and (first := LIST_START.match(own.get("start", ""))):
+                start = int(first[1])
         node = Node(name, hidden or (name == "dialog" and not re.search(r"\bopen\b", tag[3])), start)
-        if len(open_) == DEEPEST:
+        if len(open_) == DEEPEST and name not in VOID:
             open_.pop()
         open_[-1].children.append(node)
         if name in VOID:
             continue
         if name in RAW:
-            close = re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I).search(html, at)
+            close = re.compile(rf"</{name}(?=[\s/>])[^>]*(?:>|\Z)", re.I).search(html, at)
             content = html[at:close.start() if close else end]
             if name == "textarea":
-                node.children.append(unescape(content))
+                node.children.append(characters(content))
             at = close.end() if close else end
             continue
         open_.append(node)
@@ -189,6 +197,10 @@ def table_rows(table: Node) -> list[list[Node]]:
     return rows
 
 
+#: Longer cells don't widen their column.
+WIDEST = 100
+#: Places for lines in a row of a table, for each line of text in it.
+MOST_PLACES = 16
 #: Tables nested deeper than this are written as running text, which keeps recursion bounded.
 DEEPEST_TABLE = 8
 
@@ -262,15 +274,24 @@ def render(root: Node, depth: int = 0) -> str:
 
 
 def aligned(rows: list[list[str]]) -> Iterator[str]:
-    """The lines of a table: two spaces between columns, cells of several lines side by side."""
+    """The lines of a table: two spaces between columns, cells of several lines side by side.
+
+    Tables that only lay out a page don't grow by blanks much beyond their text: a cell over
+    ``WIDEST`` runs past its column, and in a row that would be nearly empty, as one of many cells
+    has very many lines, the cells stand below each other.
+    """
     cells = [[cell.split("\n") for cell in row] for row in rows]
     widths: list[int] = []
     for row in cells:
         widths += [0] * (len(row) - len(widths))
         for column, lines in enumerate(row):
-            widths[column] = max(widths[column], *map(len, lines))
+            widths[column] = max([widths[column], *(len(s) for s in lines if len(s) <= WIDEST)])
     for row in cells:
-        for i in range(max(map(len, row), default=0)):
+        height = max(map(len, row), default=0)
+        if height * len(row) > MOST_PLACES * sum(map(len, row)):
+            yield from (line for lines in row if any(lines) for line in lines)
+            continue
+        for i in range(height):
             yield "  ".join((lines[i] if i < len(lines) else "").ljust(width)
                             for lines, width in zip(row, widths)).rstrip()
 
@@ -280,10 +301,12 @@ def visible_text(html: str) -> str:
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text`` for every row of ``pages``; a null page has a null text."""
+    """``page_id, url, text`` for every row of ``pages``; a null page has a null text.
+    Bytes that are no UTF-8 are replaced."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if html is None else visible_text(html) for html in batch["html"].to_pylist()]
+            texts = [None if html is None else visible_text(html.decode(errors="replace"))
+                     for html in batch["html"].cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
 

@@ -38,9 +38,30 @@ def test_deep_and_long_pages_are_rendered_whole():
     assert visible_text("<b" + "<" * 100_000 + " a='") is not None
 
 
+def test_odd_numbers():
+    assert visible_text("<ol start='--5'><li>a</ol>") == "1. a"
+    assert visible_text(f"<ol start='{'9' * 5000}'><li>a</ol>").endswith(". a")
+    assert visible_text(f"&#{'0' * 5000}65; &#{'9' * 5000}; &#x41;") == "A \ufffd A"
+
+
+def test_unclosed_scripts_take_linear_time():
+    assert visible_text("x<script>" + "</script " * 300_000) == "x"
+
+
+def test_tables_for_layout_stay_in_proportion():
+    wide = "<tr><td>" + "w" * 100_000 + "<td>b</tr>" + "<tr><td>a<td>b</tr>" * 1000
+    text = visible_text(f"<table>{wide}</table>")
+    assert text.split("\n")[1:] == ["a  b"] * 1000 and len(text) < 110_000
+    tall = "<td>c" * 500 + "<td>" + "line<br>" * 10_000
+    text = visible_text(f"<table><tr>{tall}</table>")
+    assert text.count("line") == 10_000 and text.count("c") == 500 and len(text) < 100_000
+
+
 def test_odd_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a"), (1, "u", "<p>a"), (None, None, None), (2, None, "")],
                                   "page_id long, url string, html string")
     rows = sorted(page_texts(pages.selectExpr("*", "url AS text")).collect(), key=str)
     assert [tuple(r) for r in rows] == [(1, "u", "a"), (1, "u", "a"), (2, None, ""), (None, None, None)]
     assert page_texts(pages.where("false")).count() == 0
+    damaged = pages.limit(1).selectExpr("page_id", "url", "CAST(X'3C703E61FF' AS STRING) AS html")
+    assert page_texts(damaged).first().text == "a\ufffd"
