@@ -35,6 +35,8 @@ REMEMBERED_WORDS = 200_000
 ROUNDS = 3
 #: How many observations the pooled pieces of all languages count for in each language.
 POOLED_WEIGHT = 200.0
+#: No piece is less likely, so that a stretch of pieces never seen still has a probability above 0.
+LEAST_CHANCE = 1e-9
 
 #: A-Z in lower case, a-z and non-ASCII as they are, anything else a space.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0x80 else 32
@@ -158,7 +160,9 @@ def learn(counts: dict[bytes, np.ndarray], languages: list, pieces: np.ndarray,
         pooled = (used.sum(axis=1, keepdims=True) + 0.01)
         chances = used + POOLED_WEIGHT * pooled / pooled.sum()
         chances[-1] = 0
-        model = model._replace(chances=chances / chances.sum(axis=0))
+        chances = np.maximum(chances / chances.sum(axis=0), LEAST_CHANCE)
+        chances[-1] = 0
+        model = model._replace(chances=chances)
     return model
 
 
@@ -185,7 +189,7 @@ class Namer:
         languages, chances = [], []
         for text, some in zip(texts, words):
             if not self.model.languages or not some or not (
-                    ASCII_LETTER.search(text) or any(map(str.isalpha, text.decode()))):
+                    ASCII_LETTER.search(text) or any(map(str.isalpha, text.decode(errors="replace")))):
                 languages.append(None)
                 chances.append(0.0)
                 continue
