@@ -27,6 +27,8 @@ MOST_SEQUENCES = 1_500_000
 COMMON_WORDS = 100_000
 #: Bytes that no UTF-8 text contains stand before a text and after it.
 BEFORE, AFTER = b"\xfe", b"\xff"
+#: A-Z in lower case. In damaged text the two bytes above become another that is no UTF-8.
+FOLDED = LOWER[:0xFE] + b"\xfd\xfd"
 SYMBOLS = 255
 ADDED = 0.1
 
@@ -145,7 +147,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text in as_bytes(batch["text"]):
-                words.update(text.translate(LOWER).split())
+                words.update(text.translate(FOLDED).split())
                 if len(words) > 500_000:
                     yield counted()
                     words.clear()
@@ -169,7 +171,7 @@ def count_sequences(docs: DataFrame, order: int = ORDER) -> DataFrame:
                                               names=["packed", "n"])
 
         for batch in batches:
-            texts = [text.translate(LOWER) for text in as_bytes(batch["text"])]
+            texts = [text.translate(FOLDED) for text in as_bytes(batch["text"])]
             for start, end in slices(texts, 1 << 22):
                 parts.append(np.unique(sequences(texts[start:end], order), return_counts=True))
                 if sum(len(p) for p, _ in parts) > 3_000_000:
@@ -220,7 +222,7 @@ def text_scores(docs: DataFrame, order: int = ORDER, most_sequences: int = MOST_
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, predictor = models.value
         for batch in batches:
-            texts = [text.translate(LOWER) for text in as_bytes(batch["text"])]
+            texts = [text.translate(FOLDED) for text in as_bytes(batch["text"])]
             for start, end in slices(texts):
                 sizes, found, sums, rare = [], [], [], []
                 for text in texts[start:end]:
