@@ -100,6 +100,23 @@ def emergency_records(observations: DataFrame) -> DataFrame:
     return ids.select(*emergency_columns())
 
 
+def records_by_feed(observations: DataFrame, devices: DataFrame,
+                    max_broadcast_bytes: int = BROADCAST_MAX_BYTES
+                    ) -> tuple[DataFrame, dict[str, list[Column]]]:
+    """The observations with device details and record ids, and each feed's record as columns over
+    them, so that one scan can build all five. Feed ``x`` has its record id in ``__x_id``."""
+    id_cols = {f"__{name}_id": name for name in FEEDS}
+    joined = with_record_ids(with_device(observations, devices, max_broadcast_bytes),
+                             {**id_cols, INCIDENT_ID: "incident"})
+    return joined, {
+        "vehicle": vehicle_columns("__vehicle_id"),
+        "gps": gps_columns("__gps_id"),
+        "camera": camera_columns("__camera_id"),
+        "weather": weather_columns("__weather_id"),
+        "emergency": emergency_columns("__emergency_id", INCIDENT_ID),
+    }
+
+
 def to_messages(observations: DataFrame, devices: DataFrame,
                 topics: Mapping[str, str] | None = None,
                 max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
@@ -113,16 +130,7 @@ def to_messages(observations: DataFrame, devices: DataFrame,
     ``inline``, without a union that would scan the input five times.
     """
     topics = {name: (topics or {}).get(name, feed.topic) for name, feed in FEEDS.items()}
-    id_cols = {f"__{name}_id": name for name in FEEDS}
-    joined = with_record_ids(with_device(observations, devices, max_broadcast_bytes),
-                             {**id_cols, INCIDENT_ID: "incident"})
-    builders = {
-        "vehicle": vehicle_columns("__vehicle_id"),
-        "gps": gps_columns("__gps_id"),
-        "camera": camera_columns("__camera_id"),
-        "weather": weather_columns("__weather_id"),
-        "emergency": emergency_columns("__emergency_id", INCIDENT_ID),
-    }
+    joined, records = records_by_feed(observations, devices, max_broadcast_bytes)
 
     def key(name: str) -> Column:
         text = F.col(f"__{name}_id") if key_column is None else F.col(key_column).cast("string")
@@ -132,7 +140,7 @@ def to_messages(observations: DataFrame, devices: DataFrame,
         F.lit(topics[name]).alias("topic"),
         key(name).alias("key"),
         encode_json(F.struct(*columns)).alias("value"),
-    ) for name, columns in builders.items()]
+    ) for name, columns in records.items()]
     return joined.select(F.inline(F.array(*messages)))
 
 

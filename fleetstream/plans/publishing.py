@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.functions.messages import encode_json
@@ -67,34 +67,41 @@ def publish_observations_stream(spark: SparkSession, tables_dir: str) -> DataFra
     return transport.read(spark, config.topics.values()).select(*PUBLISHED_COLUMNS)
 
 
-def _landed_form(feed: str, built: DataFrame) -> DataFrame:
-    """A built record as its feed lands it: landed columns, landed types."""
-    schema = FEEDS[feed].schema
-    return built.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+def _digested(feed: str, record: Column) -> Column:
+    """The feed, and a digest of the record in the form in which the feed lands it."""
+    fields = [record.getField(f.name).cast(f.dataType).alias(f.name) for f in FEEDS[feed].schema]
+    return F.struct(F.lit(feed).alias("feed"), F.sha2(encode_json(F.struct(*fields)), 256).alias("digest"))
 
 
-def round_trip_report(published: dict[str, int], landed: dict[str, DataFrame],
-                      built: dict[str, DataFrame]) -> DataFrame:
+def built_digests(observations: DataFrame, devices: DataFrame) -> DataFrame:
+    """``feed, digest`` of the five records of every observation, from one scan."""
+    rows, by_feed = records.records_by_feed(observations, devices)
+    return rows.select(F.inline(F.array(*(
+        _digested(feed, F.struct(*columns)) for feed, columns in by_feed.items()))))
+
+
+def landed_digests(landed: dict[str, DataFrame]) -> DataFrame:
+    """``feed, digest`` of every landed row."""
+    return reduce(DataFrame.unionByName, [
+        table.select(_digested(feed, F.struct(*table.columns)).alias("r")).select("r.*")
+        for feed, table in landed.items()])
+
+
+def round_trip_report(published: dict[str, int], landed: DataFrame, built: DataFrame) -> DataFrame:
     """Per feed: messages published, rows landed, and landed rows without a built twin.
 
-    Landed and built rows of all feeds are matched one to one in a single aggregation: each row is
-    reduced to its feed and the digest of its fields (nulls compare equal), so no record is
-    shuffled, and the landed rows in excess of the built ones with a digest are the mismatches.
+    ``landed`` and ``built`` hold the records as ``feed, digest``. They are matched one to one in a
+    single aggregation, so no record is shuffled: the landed rows in excess of the built ones with a
+    digest are the mismatches.
     """
-    def digests(feed: str, table: DataFrame, is_landed: int) -> DataFrame:
-        return table.select(
-            F.lit(feed).alias("feed"), F.sha2(encode_json(F.struct(*table.columns)), 256).alias("digest"),
-            F.lit(is_landed).alias("l"), F.lit(1 - is_landed).alias("b"))
-
-    rows = reduce(DataFrame.unionByName, [
-        part for feed, table in landed.items()
-        for part in (digests(feed, table, 1), digests(feed, _landed_form(feed, built[feed]), 0))])
+    rows = (landed.select("*", F.lit(1).alias("l"), F.lit(0).alias("b"))
+            .unionByName(built.select("*", F.lit(0).alias("l"), F.lit(1).alias("b"))))
     matched = (rows.groupBy("feed", "digest").agg(F.sum("l").alias("l"), F.sum("b").alias("b"))
                .groupBy("feed").agg(
                    F.sum("l").alias("landed"),
                    F.sum(F.greatest(F.col("l") - F.col("b"), F.lit(0))).alias("mismatched")))
     counts = rows.sparkSession.createDataFrame(
-        [(feed, published[feed]) for feed in landed], "feed string, published bigint")
+        list(published.items()), "feed string, published bigint")
     return counts.join(matched, "feed", "left").select(
         "feed", "published", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                for c in ("landed", "mismatched")))
@@ -105,17 +112,10 @@ def publish_then_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     built ones; ``mismatched`` is 0 when the JSON round trip keeps every value."""
     config, transport, counts = publish_observations_to(spark, tables_dir, "publish_then_ingest")
     await_feeds(ingest_all(spark, transport, config, trigger=AVAILABLE_NOW))
-    observations = read_table(spark, tables_dir, "observations")
-    devices = read_table(spark, tables_dir, "devices")
-    built = {
-        "vehicle": records.vehicle_records(observations, devices),
-        "gps": records.gps_records(observations),
-        "camera": records.camera_records(observations),
-        "weather": records.weather_records(observations),
-        "emergency": records.emergency_records(observations),
-    }
+    built = built_digests(spread(read_table(spark, tables_dir, "observations"), "obsId"),
+                          read_table(spark, tables_dir, "devices"))
     published = {name: counts[config.topic(name)] for name in FEEDS}
-    return round_trip_report(published, landed_tables(spark, config), built)
+    return round_trip_report(published, landed_digests(landed_tables(spark, config)), built)
 
 
 # Reference SQL (DuckDB, over the input tables as views named after them): what the jobs

@@ -58,15 +58,15 @@ def test_a_replay_publishes_the_same_messages(spark, small_tables):
 
 def test_an_altered_row_is_reported_as_a_mismatch(spark):
     """Records made up for the test."""
-    from fleetstream.plans.publishing import round_trip_report
+    from fleetstream.plans.publishing import landed_digests, round_trip_report
     from fleetstream.sources.feeds import FEEDS
 
     def camera(*snapshots):
         return spark.createDataFrame([("id", 1, "2", None, text) for text in snapshots],
                                      FEEDS["camera"].schema)
 
-    built = {"camera": camera("a", "b", "b", None)}
+    built = landed_digests({"camera": camera("a", "b", "b", None)})
     for landed, expected in ((camera("b", None, "a", "b"), 0), (camera("a", "b", "c", None), 1),
                              (camera("a", "a", "b", None), 1)):
-        rows = round_trip_report({"camera": 4}, {"camera": landed}, built).collect()
+        rows = round_trip_report({"camera": 4}, landed_digests({"camera": landed}), built).collect()
         assert [tuple(r) for r in rows] == [("camera", 4, 4, expected)]

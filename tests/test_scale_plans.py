@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, rows_of
 from fleetstream.operators import records
 from fleetstream.operators.devices import with_device
-from fleetstream.plans import messages
+from fleetstream.plans import messages, publishing
 from fleetstream.sources.feeds import join_path
 from fleetstream.sources.tables import read_table, read_table_stream
 from fleetstream.sources.transport import FileTransport
@@ -90,9 +90,10 @@ def test_streams_resume_after_a_stop_without_loss_or_repeats(spark, small_tables
 def test_publishing_scans_observations_once(spark, small_tables):
     obs = read_table(spark, small_tables, "observations")
     devices = read_table(spark, small_tables, "devices")
-    plan = records.to_messages(obs, devices)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("observations.parquet") == 1 and plan.count("devices.parquet") == 1
-    assert "Union" not in plan
+    for rows in (records.to_messages(obs, devices), publishing.built_digests(obs, devices)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("observations.parquet") == 1 and plan.count("devices.parquet") == 1
+        assert "Union" not in plan
 
 
 def test_kafka_without_its_connector_fails_clearly(spark):
