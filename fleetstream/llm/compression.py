@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetstream.llm.tables import stored
@@ -21,8 +21,10 @@ from fleetstream.sources.tables import read_table
 
 #: Bytes of context.
 ORDER = 4
-#: Size of the predictor: sequences it holds at most. With more, the rarest are left to escapes.
-MOST_SEQUENCES = 1_500_000
+#: Size of the list of sequences that every task holds; the chances of others are joined.
+COMMON_SEQUENCES = 1_500_000
+#: Sequences of about so many are looked at together when others' chances are worked out.
+SEQUENCES_AT_ONCE = 1_000_000
 #: Size of the word list that every task holds; the other words' counts are joined.
 COMMON_WORDS = 100_000
 #: Bytes that no UTF-8 text contains stand before a text and after it.
@@ -190,16 +192,77 @@ def count_sequences(docs: DataFrame, order: int = ORDER) -> DataFrame:
         F.sum("n").alias("n"))
 
 
-def train_predictor(docs: DataFrame, order: int = ORDER, most: int = MOST_SEQUENCES) -> Predictor:
-    """The predictor of all texts in ``docs``. Of a sequence and its last bytes the latter are as
-    frequent at least, so keeping the most frequent ones keeps what the predictor needs."""
-    table = most_frequent(stored(count_sequences(docs, order), "byte-sequences"), most).toArrow()
-    packed = table["packed"].to_numpy().view(np.uint64)
-    order_ = np.argsort(packed)
-    return Predictor(packed[order_], table["n"].to_numpy()[order_].astype(float), order)
+def seen_chances(counts: DataFrame, order: int = ORDER) -> DataFrame:
+    """``packed, n, chance`` of the full-length sequences in ``counts``: how likely the last byte of
+    each is after the others."""
+    context = Window.partitionBy(F.shiftright("packed", 8))
+    seen = F.sum("n").over(context) + F.count(F.lit(1)).over(context)
+    return counts.where(F.col("packed") >= 1 << 8 * (order + 1)).select(
+        "packed", "n", (F.log10("n") - F.log10(seen)).alias("chance"))
 
 
-def text_scores(docs: DataFrame, order: int = ORDER, most_sequences: int = MOST_SEQUENCES,
+def chances(wanted: DataFrame, counts: DataFrame, order: int = ORDER) -> DataFrame:
+    """``packed, chance`` of the full-length sequences in ``wanted``, seen or not, by all ``counts``.
+
+    A chance depends on sequences whose contexts end in the same two bytes, and on those of one or
+    two bytes, which are few. So the former are dealt out by these two bytes: however large the
+    corpus, three bytes remain to tell the sequences of a group apart.
+    """
+    few = counts.where(F.col("packed") < 1 << 24).select("packed", "n").toArrow()
+    short = counts.sparkSession.sparkContext.broadcast(
+        (few["packed"].to_numpy().view(np.uint64), few["n"].to_numpy()))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(batch["packed"].to_numpy(), batch["n"].to_numpy()) for batch in batches]
+        if not parts:
+            return
+        packed, n = (np.concatenate(column) for column in zip(*parts))
+        packed = packed.view(np.uint64)
+        group = (packed >> np.uint64(8) & np.uint64(0xFFFF)).astype(np.int32)
+        needed = np.flatnonzero(np.isin(group, group[n == 0]))
+        needed = needed[np.argsort(group[needed], kind="stable")]
+        ends = np.append(np.flatnonzero(np.diff(group[needed])) + 1, len(needed))
+        start = 0
+        while start < len(needed):
+            end = ends[min(np.searchsorted(ends, start + SEQUENCES_AT_ONCE), len(ends) - 1)]
+            own, own_n = packed[needed[start:end]], n[needed[start:end]]
+            predictor = Predictor(*(np.concatenate(both) for both in zip(
+                short.value, (own[own_n > 0], own_n[own_n > 0]))), order)
+            asked = own[own_n == 0]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(asked.view(np.int64)), pa.array(predictor.log_chances(asked))],
+                names=["packed", "chance"])
+            start = end
+
+    return (counts.where(F.col("packed") >= 1 << 24).select("packed", "n")
+            .union(wanted.select("packed").distinct().withColumn("n", F.lit(0).cast("long")))
+            .repartition(F.shiftright("packed", 8).bitwiseAND(F.lit(0xFFFF)))
+            .mapInArrow(look_up, "packed long, chance double"))
+
+
+def scored_by_list(texts: list[bytes], listed: KeyTable, logs: np.ndarray,
+                   order: int) -> tuple[np.ndarray, pa.ListArray]:
+    """For each text, the sum over its listed sequences, and the others with their times.
+
+    ``logs`` has a last 0 for sequences that are not listed.
+    """
+    packed = sequences(texts, order)
+    sizes = np.array([len(text) + 1 for text in texts])
+    starts = np.cumsum(sizes) - sizes
+    rows = listed.find(packed)
+    other = np.flatnonzero(rows < 0)
+    of, others = np.searchsorted(starts, other, "right") - 1, packed[other]
+    by_text = np.lexsort((others, of))
+    of, others = of[by_text], others[by_text]
+    first = np.flatnonzero(np.append(True, (np.diff(of) != 0) | (others[1:] != others[:-1]))[:len(of)])
+    pairs = pa.StructArray.from_arrays(
+        [pa.array(others[first].view(np.int64)), pa.array(np.diff(np.append(first, len(of))))],
+        ["packed", "times"])
+    offsets = np.searchsorted(of[first], np.arange(len(texts) + 1))
+    return np.add.reduceat(logs[rows], starts), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs)
+
+
+def text_scores(docs: DataFrame, order: int = ORDER, common_sequences: int = COMMON_SEQUENCES,
                 common_words: int = COMMON_WORDS) -> DataFrame:
     """Scores of every row by its whole text in lower case; null counts as empty.
 
@@ -207,8 +270,9 @@ def text_scores(docs: DataFrame, order: int = ORDER, most_sequences: int = MOST_
     one end per text. ``base_score`` sums their log10 probabilities by smoothed counts, ``score`` is
     the predictor's log10 probability of the text. Both learn from all documents not held out.
 
-    Counts of common words are at hand in every task. A document's other words are joined with
-    their counts, each once per document, so that no word's documents are gathered anywhere.
+    Counts of common words and chances of common byte sequences are at hand in every task. A
+    document's other words and sequences are joined with theirs, each once per document, so that
+    no word's documents are gathered anywhere. How many are common changes no score.
     """
     training = docs.where(remainder() != 0)
     words = stored(count_words(training), "word-counts")
@@ -217,10 +281,13 @@ def text_scores(docs: DataFrame, order: int = ORDER, most_sequences: int = MOST_
     common = most_frequent(words, common_words)
     table = common.toArrow()
     known = dict(zip(table["word"].to_pylist(), np.log10(table["n"].to_numpy() + ADDED).tolist()))
-    models = docs.sparkSession.sparkContext.broadcast((known, train_predictor(training, order, most_sequences)))
+    counts = stored(count_sequences(training, order), "byte-sequences")
+    table = most_frequent(seen_chances(counts, order), common_sequences).toArrow()
+    models = docs.sparkSession.sparkContext.broadcast(
+        (known, KeyTable(table["packed"].to_numpy().view(np.uint64)), np.append(table["chance"].to_numpy(), 0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, predictor = models.value
+        known, listed, chance_logs = models.value
         for batch in batches:
             texts = [text.translate(FOLDED) for text in as_bytes(batch["text"])]
             for start, end in slices(texts):
@@ -238,32 +305,41 @@ def text_scores(docs: DataFrame, order: int = ORDER, most_sequences: int = MOST_
                 pairs = pa.StructArray.from_arrays(
                     [pa.array([word for some in rare for word in some], pa.binary()),
                      pa.array([n for some in rare for n in some.values()], pa.int64())], ["word", "n"])
+                by_list, unlisted = scored_by_list(texts[start:end], listed, chance_logs, order)
                 part = batch.slice(start, end - start)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], part["held_out"], pa.array(sizes, pa.int64()),
                      pa.array(found, pa.int64()), pa.array(sums, pa.float64()),
-                     pa.array(predictor.score(texts[start:end])),
-                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs)],
-                    names=["doc_id", "held_out", "n_tokens", "n_common", "common", "score", "rare"])
+                     pa.array(by_list), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs),
+                     unlisted],
+                    names=["doc_id", "held_out", "n_tokens", "n_common", "common", "listed", "rare",
+                           "unlisted"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(
         docs.select("doc_id", (remainder() == 0).alias("held_out"), "text").mapInArrow(
             score, f"doc_id {kind}, held_out boolean, n_tokens long, n_common long, common double, "
-                   "score double, rare array<struct<word: binary, n: long>>")
+                   "listed double, rare array<struct<word: binary, n: long>>, "
+                   "unlisted array<struct<packed: long, times: long>>")
         .withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = scored.select("row", F.inline("rare").alias("word", "times"))
     count = F.coalesce(F.col("n"), F.lit(0))
-    sums = (rare.join(words, "word", "left").groupBy(F.col("row").alias("of"))
-            .agg(F.sum(F.col("times") * F.log10(count + ADDED)).alias("other"),
-                 F.sum(F.when(count > 0, F.col("times"))).alias("n_other")))
+    by_word = rare.join(words, "word", "left").select(
+        "row", (F.col("times") * F.log10(count + ADDED)).alias("other"),
+        F.when(count > 0, F.col("times")).alias("n_other"), F.lit(0.0).alias("unlisted"))
+    unlisted = scored.select("row", F.inline("unlisted"))
+    by_sequence = unlisted.join(chances(unlisted, counts, order), "packed").select(
+        "row", F.lit(0.0), F.lit(0).cast("long"), F.col("times") * F.col("chance"))
+    sums = by_word.union(by_sequence).groupBy(F.col("row").alias("of")).agg(
+        F.sum("other").alias("other"), F.sum("n_other").alias("n_other"), F.sum("unlisted").alias("by_chance"))
     norm = float(np.log10(tokens + ADDED * (kinds + 1)))
     other = F.coalesce(F.col("other"), F.lit(0.0))
     return (scored.join(sums, F.col("row") == F.col("of"), "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_common") + F.coalesce(F.col("n_other"), F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("common") + other - F.col("n_tokens") * F.lit(norm)).alias("base_score"), "score"))
+        (F.col("common") + other - F.col("n_tokens") * F.lit(norm)).alias("base_score"),
+        (F.col("listed") + F.coalesce(F.col("by_chance"), F.lit(0.0))).alias("score")))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
