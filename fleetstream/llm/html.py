@@ -30,13 +30,23 @@ CLOSES = {
     "li": (frozenset(["li", "p"]), frozenset(["ul", "ol", "menu", "td", "th"])),
     "dt": (frozenset(["dt", "dd", "p"]), frozenset(["dl", "td", "th"])),
     "dd": (frozenset(["dt", "dd", "p"]), frozenset(["dl", "td", "th"])),
-    "td": (frozenset(["td", "th", "caption"]), frozenset(["table"])),
-    "th": (frozenset(["td", "th", "caption"]), frozenset(["table"])),
-    "tr": (frozenset(["tr", "td", "th", "caption"]), frozenset(["table"])),
+    "td": (frozenset(["td", "th", "caption"]), frozenset(["table", "template"])),
+    "th": (frozenset(["td", "th", "caption"]), frozenset(["table", "template"])),
+    "tr": (frozenset(["tr", "td", "th", "caption"]), frozenset(["table", "template"])),
     **dict.fromkeys(["thead", "tbody", "tfoot"], (
-        frozenset(["thead", "tbody", "tfoot", "tr", "td", "th", "caption"]), frozenset(["table"]))),
+        frozenset(["thead", "tbody", "tfoot", "tr", "td", "th", "caption"]), frozenset(["table", "template"]))),
     "body": (frozenset(["head"]), frozenset()),
 }
+SECTIONS = frozenset(["thead", "tbody", "tfoot"])
+#: The parts of a table, and what each can stand in; other elements open in the table end before it.
+PARTS = {
+    **dict.fromkeys(["caption", "colgroup", "col", *SECTIONS], frozenset(["table"])),
+    "tr": SECTIONS | {"table"},
+    **dict.fromkeys(["td", "th"], SECTIONS | {"table", "tr"}),
+}
+#: Elements that hold only parts of a table, and those in which any content can stand again.
+FRAMES = SECTIONS | {"table", "tr"}
+CELLS = frozenset(["td", "th", "caption", "template"])
 #: Elements deeper than this become siblings, as in browsers.
 DEEPEST = 512
 #: Content that cannot stand in the head ends it.
@@ -72,6 +82,26 @@ def attributes(text: str) -> dict[str, str]:
     return found
 
 
+def open_table(open_: list[Node], ends: frozenset[str] = CELLS) -> int:
+    """The place of the innermost open table, 0 if there is none or one of ``ends`` is open in it."""
+    for depth in range(len(open_) - 1, 0, -1):
+        if open_[depth].name == "table":
+            return depth
+        if open_[depth].name in ends:
+            break
+    return 0
+
+
+def place(open_: list[Node], child: Node | str) -> None:
+    """Adds ``child`` to the innermost element, or in front of the table if it cannot stand in it."""
+    if open_[-1].name in FRAMES and (SPACE.sub("", child) if isinstance(child, str) else
+                                     child.name not in PARTS and child.name != "template"):
+        if table := open_table(open_):
+            open_[table - 1].children.insert(-1, child)
+            return
+    open_[-1].children.append(child)
+
+
 def build(html: str) -> Node:
     """The tree of a page: missing end tags are implied, stray end tags are ignored."""
     root = Node("#root")
@@ -83,7 +113,7 @@ def build(html: str) -> Node:
         if text:
             if open_[-1].name == "head" and not text.isspace():
                 open_.pop()
-            open_[-1].children.append(characters(text))
+            place(open_, characters(text))
         if not tag:
             break
         at = tag.end()
@@ -92,7 +122,7 @@ def build(html: str) -> Node:
             continue
         if tag[1]:
             if name == "br":
-                open_[-1].children.append(Node("br"))
+                place(open_, Node("br"))
                 continue
             limit = "table" if name not in ("table", "body", "html") else ""
             for depth in range(len(open_) - 1, 0, -1):
@@ -104,6 +134,19 @@ def build(html: str) -> Node:
             continue
         if open_[-1].name == "head" and name not in HEAD:
             open_.pop()
+        if name in PARTS and open_table(open_, frozenset(["template"])):
+            while open_[-1].name not in PARTS[name]:
+                open_.pop()
+            if name in ("td", "th") and open_[-1].name != "tr" and len(open_) < DEEPEST - 1:
+                row = Node("tr")
+                open_[-1].children.append(row)
+                open_.append(row)
+            elif name in ("col", "colgroup"):
+                continue
+        elif name == "table" and (table := open_table(open_)):
+            del open_[table:]
+        elif name == "form" and open_table(open_):
+            continue
         if name in CLOSES:
             closed, limits = CLOSES[name]
             for depth in range(len(open_) - 1, 0, -1):
@@ -121,7 +164,7 @@ def build(html: str) -> Node:
         node = Node(name, hidden or (name == "dialog" and not re.search(r"\bopen\b", tag[3])), start)
         if len(open_) == DEEPEST and name not in VOID:
             open_.pop()
-        open_[-1].children.append(node)
+        place(open_, node)
         if name in VOID:
             continue
         if name in RAW:
@@ -182,18 +225,29 @@ class Page:
 
 
 def table_rows(table: Node) -> list[list[Node]]:
-    """The cells of a table's own visible rows; those of nested tables belong to their cell."""
+    """The cells of a table's own visible rows; those of nested tables belong to their cell.
+
+    None if anything visible stands between the cells, so that it isn't lost.
+    """
     rows, waiting = [], [iter(table.children)]
     while waiting:
         child = next(waiting[-1], None)
         if child is None:
             waiting.pop()
-        elif isinstance(child, Node) and not child.hidden:
-            if child.name == "tr":
-                rows.append([c for c in child.children if isinstance(c, Node)
-                             and c.name in ("td", "th") and not c.hidden])
-            elif child.name in ("thead", "tbody", "tfoot"):
-                waiting.append(iter(child.children))
+        elif isinstance(child, str):
+            if SPACE.sub("", child):
+                return []
+        elif child.hidden:
+            continue
+        elif child.name == "tr":
+            cells = [c for c in child.children if (SPACE.sub("", c) if isinstance(c, str) else not c.hidden)]
+            if not all(isinstance(c, Node) and c.name in ("td", "th") for c in cells):
+                return []
+            rows.append(cells)
+        elif child.name in SECTIONS:
+            waiting.append(iter(child.children))
+        elif child.name != "caption":
+            return []
     return rows
 
 

@@ -17,6 +17,12 @@ CASES = {
               "Name       Qty\npie        12\nlong name  3\n\nend"),
     "cell with lines": ("<table><tr><td>a<br>b<td>c</table>", "a  c\nb"),
     "hidden row": ("<table><tr hidden><td>a<tr><td>b<td hidden>c</table>", "b"),
+    "unclosed table": ("<table><tr><td>A</td></tr><p>rest of <b>the</b> page<p>end", "rest of the page\n\nend\n\nA"),
+    "form in a table": ("<table><form><tr><td>a<td>b</tr></form><tr><td>c</table>d", "a  b\nc\n\nd"),
+    "text between cells": ("x<table>one<tr>two<td>a</td>three<td>b</table>", "xonetwothree\n\na  b"),
+    "cells without a row": ("<table><tr><td>a</tr><td>b<td>c</table>", "a\nb  c"),
+    "table in a table": ("<table><tr><td>a</tr><table><tr><td>b</table>c", "a\n\nb\n\nc"),
+    "template in a table": ("<table><template><tr><td>t</template><tr><td>a</table>", "a"),
     "preformatted": ("x<pre>a\n  b\n\nc</pre>y", "x\n\na\n  b\n\nc\n\ny"),
     "stray end tags": ("</p>a</div></b>b", "ab"),
     "unclosed": ("<div><b>a</div>b<p title='x", "a\nb"),
@@ -38,6 +44,12 @@ def test_deep_and_long_pages_are_rendered_whole():
     assert visible_text("<b" + "<" * 100_000 + " a='") is not None
 
 
+def test_tables_in_deep_pages_lose_no_word():
+    for depth in range(500, 516):
+        text = visible_text("<div>" * depth + "<table><tr><td>one</td></tr><td>two<p>three</table> four")
+        assert sorted(text.split()) == ["four", "one", "three", "two"]
+
+
 def test_odd_numbers():
     assert visible_text("<ol start='--5'><li>a</ol>") == "1. a"
     assert visible_text(f"<ol start='{'9' * 5000}'><li>a</ol>").endswith(". a")
