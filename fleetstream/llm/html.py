@@ -16,7 +16,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title noframes iframe noembed xmp".split())
 INVISIBLE = frozenset(
     "head script style title template noframes iframe noembed datalist object audio video canvas "
-    "svg math select".split())
+    "select".split())
+#: Drawings and formulas, their parts that browsers don't show, those that hold content of the page
+#: again, and elements of the page that end a drawing or formula left open.
+DRAWN = frozenset(["svg", "math"])
+UNDRAWN = frozenset("defs desc metadata symbol clippath mask pattern marker filter lineargradient "
+                    "radialgradient annotation annotation-xml mphantom".split())
+HOLDERS = frozenset("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
+ENDS_DRAWN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li "
+    "listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
+#: Labels and cells that are drawn apart from the text before them.
+APART = frozenset(["text", "mtd"])
 #: Blocks that stand apart by an empty line, and blocks that only start on a line of their own.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr fieldset".split())
 BLOCKS = SPACED | frozenset(
@@ -82,16 +93,27 @@ def attributes(text: str) -> dict[str, str]:
     return found
 
 
-def open_table(open_: list[Node], ends: frozenset[str] = CELLS) -> int:
-    """The place of the innermost open table, 0 if there is none or one of ``ends`` is open in it."""
+def innermost(open_: list[Node], names: frozenset[str], ends: frozenset[str]) -> int:
+    """The place of the innermost open element of ``names``, 0 if there is none or one of ``ends``
+    is open in it."""
     for depth in range(len(open_) - 1, 0, -1):
-        if open_[depth].name == "table":
+        if open_[depth].name in names:
             return depth
         if open_[depth].name in ends:
             break
     return 0
 
 
+def open_table(open_: list[Node], ends: frozenset[str] = CELLS) -> int:
+    return innermost(open_, frozenset(["table"]), ends)
+
+
+def closes_itself(attributes_: str) -> bool:
+    """Whether a tag ends in a slash that isn't part of an unquoted value."""
+    last = max(map(attributes_.rfind, " \t\n\f\r\"'"))
+    return attributes_.endswith("/") and "=" not in attributes_[last + 1:]
+
+
 def place(open_: list[Node], child: Node | str) -> None:
     """Adds ``child`` to the innermost element, or in front of the table if it cannot stand in it."""
     if open_[-1].name in FRAMES and (SPACE.sub("", child) if isinstance(child, str) else
@@ -107,6 +129,7 @@ def build(html: str) -> Node:
     root = Node("#root")
     open_ = [root]
     at, end = 0, len(html)
+    any_drawn = False
     while at < end:
         tag = TAG.search(html, at)
         text = html[at:tag.start() if tag else end]
@@ -119,6 +142,12 @@ def build(html: str) -> Node:
         at = tag.end()
         name = (tag[2] or "").lower()
         if not name:
+            if any_drawn and html.startswith("<![CDATA[", tag.start()) and innermost(
+                    open_, DRAWN, frozenset(["foreignobject"])):
+                at = html.find("]]>", tag.start())
+                at = end if at < 0 else at
+                place(open_, html[tag.start() + 9:at])
+                at += 3
             continue
         if tag[1]:
             if name == "br":
@@ -132,6 +161,11 @@ def build(html: str) -> Node:
                 if open_[depth].name == limit:
                     break
             continue
+        drawn = innermost(open_, DRAWN, HOLDERS) if any_drawn else 0
+        while drawn and name in ENDS_DRAWN:
+            del open_[drawn:]
+            drawn = innermost(open_, DRAWN, HOLDERS)
+        any_drawn |= name in DRAWN
         if open_[-1].name == "head" and name not in HEAD:
             open_.pop()
         if name in PARTS and open_table(open_, frozenset(["template"])):
@@ -154,18 +188,19 @@ def build(html: str) -> Node:
                     break
                 if open_[depth].name in closed:
                     del open_[depth:]
-        hidden, start = name in INVISIBLE, 1
+        hidden, start = name in INVISIBLE or bool(drawn and name in UNDRAWN), 1
         if tag[3] and not tag[3].isspace():
             own = attributes(tag[3])
             hidden |= "hidden" in own or (
-                "style" in own and bool(HIDING.search(own["style"].lower())))
+                "style" in own and bool(HIDING.search(own["style"].lower()))) or bool(
+                drawn and (own.get("display") == "none" or own.get("visibility") in ("hidden", "collapse")))
             if name == "ol" and (first := LIST_START.match(own.get("start", ""))):
                 start = int(first[1])
         node = Node(name, hidden or (name == "dialog" and not re.search(r"\bopen\b", tag[3])), start)
         if len(open_) == DEEPEST and name not in VOID:
             open_.pop()
         place(open_, node)
-        if name in VOID:
+        if name in VOID or (drawn or name in DRAWN) and closes_itself(tag[3]):
             continue
         if name in RAW:
             close = re.compile(rf"</{name}(?=[\s/>])[^>]*(?:>|\Z)", re.I).search(html, at)
@@ -315,6 +350,8 @@ def render(root: Node, depth: int = 0) -> str:
             if child.name in BLOCKS:
                 page.feed(2 if child.name in SPACED and not (
                     child.name in ("ul", "ol") and page.indents) else 1)
+            elif child.name in APART:
+                page.space = bool(page.line)
             if child.name == "pre":
                 pre += 1
             elif child.name == "li":

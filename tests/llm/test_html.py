@@ -23,6 +23,13 @@ CASES = {
     "cells without a row": ("<table><tr><td>a</tr><td>b<td>c</table>", "a\nb  c"),
     "table in a table": ("<table><tr><td>a</tr><table><tr><td>b</table>c", "a\n\nb\n\nc"),
     "template in a table": ("<table><template><tr><td>t</template><tr><td>a</table>", "a"),
+    "formula": ("so <math><semantics><mrow><mi>x</mi><mo>&lt;</mo><mn>2</mn></mrow>"
+                "<annotation>x \\lt 2</annotation></semantics></math>, thus", "so x<2, thus"),
+    "drawing": ("<svg viewBox='0 0 9 9'><title>t</title><defs><text>d</text></defs><desc/><path d='M0'/>"
+                "<g><text x=1>Jan</text><text>F<tspan>eb</tspan></text></g><g display=none><text>h</text></g>"
+                "<text><![CDATA[a>b]]></text></svg>, end", "Jan Feb a>b, end"),
+    "unclosed drawing": ("<svg><defs><g><p>rest<desc>x</desc>", "restx"),
+    "page in a drawing": ("<svg><foreignObject><div>a<p>b</div></foreignObject><text>c</svg>d", "a\n\nb\n\ncd"),
     "preformatted": ("x<pre>a\n  b\n\nc</pre>y", "x\n\na\n  b\n\nc\n\ny"),
     "stray end tags": ("</p>a</div></b>b", "ab"),
     "unclosed": ("<div><b>a</div>b<p title='x", "a\nb"),
