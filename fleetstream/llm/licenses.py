@@ -144,7 +144,7 @@ def rules() -> list[Rule]:
     for form, priority, frame in FORMS:
         for label, keyword, name in LICENSES:
             tag = re.sub("[^0-9a-z]+", " ", label)
-            needs = " licenses" if form == "address" else " identifier" if form == "tag" else keyword
+            needs = " org license" if form == "address" else " identifier" if form == "tag" else keyword
             pattern = " " + frame.format(name=f"(?:{name})", tag=tag) + "(?= )"
             made.setdefault(pattern, Rule(label, form, priority, needs.encode(), re.compile(pattern.encode())))
     return list(made.values())

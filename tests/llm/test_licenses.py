@@ -1,4 +1,6 @@
 import re
+from itertools import product
+from re import _parser as regex
 
 from made_up import documents
 from fleetstream.llm.licenses import LICENSES, PHRASES, license_notices, rules
@@ -62,6 +64,37 @@ def test_keywords_gate_no_match():
             assert keyword in name
 
 
+def variants(parsed):
+    """Every text that a parsed pattern of letters, choices and optional parts matches."""
+    parts = []
+    for kind, value in parsed:
+        name = str(kind)
+        if name == "LITERAL":
+            parts.append([chr(value)])
+        elif name == "IN":
+            parts.append([chr(c) for k, v in value for c in ([v] if str(k) == "LITERAL" else range(v[0], v[1] + 1))])
+        elif name == "BRANCH":
+            parts.append([text for branch in value[1] for text in variants(branch)])
+        elif name == "SUBPATTERN":
+            parts.append(variants(value[-1]))
+        elif name == "MAX_REPEAT":
+            assert value[:2] == (0, 1)
+            parts.append(["", *variants(value[2])])
+        else:
+            assert name in ("ASSERT", "ASSERT_NOT")
+    return ["".join(choice) for choice in product(*parts)]
+
+
+def test_every_variant_of_a_signature_contains_its_keyword():
+    for rule in rules():
+        keyword = rule.keyword.decode()
+        assert all(keyword in text for text in variants(regex.parse(rule.pattern.pattern.decode()))), rule
+
+
+def test_addresses_in_the_singular(spark):
+    assert labels(spark, "https://opensource.org/license/mit", "https://spdx.org/licenses/ISC.html") == ["mit", "isc"]
+
+
 def test_a_very_long_text_full_of_notices(spark):
     row = license_notices(documents(spark, [(1, "MIT License. " * 100_000, None, None)])).first()
     assert (row.n_words, row.n_base, row.first_word, row.last_word) == (200_000, 100_000, 0, 199_998)
