@@ -1,9 +1,9 @@
 """Finding licence notices in texts with ordered signature rules.
 
-A licence has several signatures: its SPDX tag, its address, a grant ("licensed under the ...") and
-its bare name. A rule's regular expression runs only on texts that contain its keyword. Where
-detections overlap, one that lies inside another of the same or a higher priority is dropped, so the
-most telling signature of each place remains.
+A licence has several signatures: its SPDX tag, its address, a field ("license: ..."), sentences of
+its own text, a grant ("licensed under the ...") and its bare name. A rule's regular expression runs
+only on texts that contain its keyword. Where detections overlap, one that lies inside another of the
+same or a higher priority is dropped, so the most telling signature of each place remains.
 """
 
 from __future__ import annotations
@@ -67,24 +67,30 @@ LICENSES = [
     ("cddl-1.0", "common development", r"common development and distribution licen[sc]e"),
     ("cecill-2.1", "cecill", r"cecill(?: free software)?(?: licen[sc]e)?(?: 2 1)?"),
     ("cpl-1.0", "common public", r"common public licen[sc]e(?: version)?(?: 1 0)?"),
+    ("epl", "eclipse", r"eclipse public licen[sc]e"),
     ("epl-1.0", "eclipse", r"eclipse public licen[sc]e(?: version| v)? ?1(?: 0)?"),
     ("epl-2.0", "eclipse", r"eclipse public licen[sc]e(?: version| v)? ?2(?: 0)?"),
     ("eupl-1.2", "european union public", r"european union public licen[sc]e(?: 1 2)?"),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[sc]e(?: version 1 [1-3])?"),
-    ("gpl-1.0", "gpl", r"(?:gnu )?gpl ?v?1(?: 0)?"),
-    ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?v?2(?: 0)?"),
-    ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?v?3(?: 0)?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
+    ("gpl", "general public", r"(?:gnu )?general public licen[sc]e"),
+    ("gpl-1.0", "gpl", r"(?:gnu )?gpl ?(?:version |v)?1(?: 0)?"),
+    ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?(?:version |v)?2(?: 0)?"),
+    ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?(?:version |v)?3(?: 0)?"),
     ("gpl-2.0", "general public", r"(?:gnu )?general public licen[sc]e(?: version| v)? ?2(?: 0)?"),
     ("gpl-3.0", "general public", r"(?:gnu )?general public licen[sc]e(?: version| v)? ?3(?: 0)?"),
     ("isc", "isc", r"isc licen[sc]e"),
     ("json", "json", r"json licen[sc]e"),
-    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?v?2 1"),
-    ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl ?v?3(?: 0)?"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    ("lgpl-2.0", "lgpl", r"(?:gnu )?lgpl ?(?:version |v)?2(?: 0)?"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?(?:version |v)?2 1"),
+    ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl ?(?:version |v)?3(?: 0)?"),
     ("lgpl", "lesser general", r"(?:gnu )?lesser general public licen[sc]e(?: version (?:2 1|3))?"),
     ("lgpl-2.0", "library general", r"(?:gnu )?library general public licen[sc]e(?: version 2)?"),
     ("lppl-1.3c", "latex project", r"latex project public licen[sc]e(?: 1 3c?)?"),
     ("mit", "mit", r"mit (?:expat |x11 )?licen[sc]e"),
     ("mit-0", "mit", r"mit no attribution(?: licen[sc]e)?"),
+    ("mpl", "mozilla", r"mozilla public licen[sc]e"),
     ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e(?: version| v)? ?1 1"),
     ("mpl-2.0", "mozilla", r"mozilla public licen[sc]e(?: version| v)? ?2(?: 0)?"),
     ("ms-pl", "microsoft", r"microsoft public licen[sc]e"),
@@ -110,13 +116,73 @@ LICENSES = [
     ("zpl-2.1", "zope", r"zope public licen[sc]e(?: 2 1)?"),
 ]
 
+#: Label, keyword and regular expression of sentences that stand in the licences or their notices.
+SENTENCES = [
+    ("0bsd", "without fee",
+     r"permission to use copy modify and(?: or)? distribute this software for any "
+     r"purpose with or without fee is hereby granted"),
+    ("agpl-3.0", "affero",
+     r"affero general public licen[sc]e as published by the free software foundation"
+     r"(?: either)?(?: version 3)?"),
+    ("apache-2.0", "required by applicable law",
+     r"unless required by applicable law or agreed to in writing "
+     r"software distributed under the license is distributed on an as is basis"),
+    ("artistic-2.0", "standard version",
+     r"you are permitted to use the standard version and create and use "
+     r"modified versions for any purpose without restriction"),
+    ("bsd", "source and binary forms",
+     r"redistribution and use in source and binary forms with or without "
+     r"modification are permitted"),
+    ("bsd-3-clause", "contributors may be used",
+     r"nor the names of (?:its |the |other )?contributors may be used "
+     r"to endorse or promote products"),
+    ("bsd-4-clause", "advertising materials",
+     r"all advertising materials mentioning features or use of this "
+     r"software must display"),
+    ("bsl-1.0", "person or organization",
+     r"to any person or organization obtaining a copy of the software and "
+     r"accompanying documentation covered by this license"),
+    ("gpl-2.0", "free software foundation",
+     r"(?:gnu )?general public licen[sc]e as published by the free software "
+     r"foundation (?:either )?version 2"),
+    ("gpl-3.0", "free software foundation",
+     r"(?:gnu )?general public licen[sc]e as published by the free software "
+     r"foundation (?:either )?version 3"),
+    ("isc", "without fee",
+     r"permission to use copy modify and(?: or)? distribute this software for any purpose "
+     r"with or without fee is hereby granted provided that the above copyright notice"),
+    ("lgpl-2.0", "library general",
+     r"(?:gnu )?library general public licen[sc]e as published by the "
+     r"free software foundation (?:either )?version 2"),
+    ("lgpl-2.1", "lesser general",
+     r"(?:gnu )?lesser general public licen[sc]e as published by the free software "
+     r"foundation (?:either )?version 2 1"),
+    ("lgpl-3.0", "lesser general",
+     r"(?:gnu )?lesser general public licen[sc]e as published by the free software "
+     r"foundation (?:either )?version 3"),
+    ("mit", "to deal in the software", r"to deal in the software without restriction"),
+    ("ncsa", "to deal with the software", r"to deal with the software without restriction"),
+    ("ofl-1.1", "font software",
+     r"to use study copy merge embed modify redistribute and sell modified and "
+     r"unmodified copies of the font software"),
+    ("postgresql", "written agreement", r"for any purpose without fee and without a written agreement is hereby granted"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "you want to", r"do what the fuck you want to public licen[sc]e"),
+    ("zlib", "altered source versions", r"altered source versions must be plainly marked as such"),
+]
+
+#: Also names of software, which often follow the word licence without being its name.
+SOFTWARE = frozenset(["json", "openssl", "postgresql", "ruby", "vim", "w3c", "x11"])
+
 #: How a licence is referred to, most telling first: priority, and what surrounds its name or tag.
 GRANT = (r"(?:licen[sc]ed|released|distributed|available|published|provided) under "
          r"(?:the )?(?:terms (?:and conditions )?of )?(?:the |a |an )?{name}")
 FORMS = [("tag", 100, r"spdx licen[sc]e identifier {tag}"),
          ("address", 90, r"(?:opensource org licenses?|spdx org licenses) {tag}"),
+         ("field", 85, r"licen[sc]e {tag}(?! licen[sc]e)"),
          ("grant", 80, GRANT),
          ("name", 60, "{name}")]
+SENTENCE_PRIORITY = 85
 PHRASE_PRIORITY = 50
 
 
@@ -139,12 +205,17 @@ class Detection(NamedTuple):
 
 
 def rules() -> list[Rule]:
-    """All signature rules, most telling form first and in the order of the table within a form."""
+    """All signature rules, sentences first, then the other forms by how telling they are."""
     made = {}
+    for label, keyword, sentence in SENTENCES:
+        pattern = f" {sentence}(?= )".encode()
+        made[pattern] = Rule(label, "sentence", SENTENCE_PRIORITY, keyword.encode(), re.compile(pattern))
     for form, priority, frame in FORMS:
         for label, keyword, name in LICENSES:
             tag = re.sub("[^0-9a-z]+", " ", label)
-            needs = " org license" if form == "address" else " identifier" if form == "tag" else keyword
+            if form == "field" and label in SOFTWARE:
+                continue
+            needs = {"address": " org license", "tag": " identifier", "field": f"e {tag}"}.get(form, keyword)
             pattern = " " + frame.format(name=f"(?:{name})", tag=tag) + "(?= )"
             made.setdefault(pattern, Rule(label, form, priority, needs.encode(), re.compile(pattern.encode())))
     return list(made.values())

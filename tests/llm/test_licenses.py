@@ -49,6 +49,15 @@ def test_signatures(spark):
         "cc-by", "", "mpl-2.0"]
 
 
+def test_notices_without_a_version_fields_and_sentences(spark):
+    assert labels(
+        spark, "Licensed under the GPL.", "under the LGPL", "License: MIT", '{"license": "MIT", "main": "x"}',
+        "GPL version 2", "Permission is granted to deal in the Software without restriction, including",
+        "the GNU General Public License as published by the Free Software Foundation; either version 3 of",
+        "License: BSD-3-Clause", "MIT License. Ruby 3", "Mozilla Public License") == [
+        "gpl", "lgpl", "mit", "mit", "gpl-2.0", "mit", "gpl,gpl-3.0", "bsd-3-clause", "mit", "mpl"]
+
+
 def test_a_detection_inside_another_is_dropped(spark):
     docs = documents(spark, [(1, "Distributed under the terms of the MIT License. Apache License 2.0", None, None)])
     notices = license_notices(docs).first().notices
