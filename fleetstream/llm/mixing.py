@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetstream.llm.tables import checkpointed
+from fleetstream.llm.tables import checkpointed, stored
 from fleetstream.sources.tables import read_table
 
 MOST_REPEATS = 3
@@ -62,7 +62,7 @@ def with_targets(sources: DataFrame, most_repeats: float = MOST_REPEATS) -> Data
 
 
 def with_copies(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
-    """Adds ``source_size``, ``target`` and ``copies`` to ``sized`` (``source``, ``size``, ``key``).
+    """Adds ``source_size``, ``target`` and ``copies`` to ``sized`` (``source``, ``size``, ``key``, ``row``).
 
     Within a source every document expects ``target / source_size`` copies. Lined up by size, the
     expected copies are summed from a random offset, and a document is emitted once for each whole
@@ -85,7 +85,7 @@ def with_copies(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFram
     starts = (starts.join(targets.withColumnRenamed("source", "__of"),
                           F.col("__source").eqNullSafe(F.col("__of"))).drop("__of", "weight")
               .withColumnsRenamed({"__band": "__b", "__slot": "__s"}))
-    line = Window.partitionBy(*block).orderBy("size", F.xxhash64("key", F.lit(seed)), "key")
+    line = Window.partitionBy(*block).orderBy("size", F.xxhash64("key", F.lit(seed)), "key", "row")
     placed = sized.withColumn("__place", F.row_number().over(line) - 1).join(
         starts, F.col("source").eqNullSafe(F.col("__source"))
         & (F.col("__band") == F.col("__b")) & (F.col("__slot") == F.col("__s")))
@@ -97,6 +97,16 @@ def with_copies(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFram
             .drop("__band", "__slot", "__b", "__s", "__source", "__start", "__place"))
 
 
+def planned(docs: DataFrame, row: Column, weights: Sequence[float], most_repeats: float,
+            seed: int) -> DataFrame:
+    """The copies of each row of ``docs``, with ``row`` to tell apart those that share a ``doc_id``."""
+    sized = checkpointed(docs.select(F.col("doc_id").alias("key"), "source",
+                                     word_count(F.col("text")).alias("size"), row.alias("row")))
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = with_targets(cyclic_weights(sources, weights), most_repeats)
+    return with_copies(sized, checkpointed(targets), seed)
+
+
 def mixing_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
                 most_repeats: float = MOST_REPEATS, seed: int = 0) -> DataFrame:
     """How often the mix takes each document: ``doc_id, size, source_size, target, taken, copies``.
@@ -105,11 +115,7 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     as many words as the documents hold. A null text has size 0; a source without words has target
     0. Repeated rows are counted and placed like any others. The same rows give the same plan.
     """
-    sized = checkpointed(docs.select(F.col("doc_id").alias("key"), "source",
-                                     word_count(F.col("text")).alias("size")))
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = with_targets(cyclic_weights(sources, weights), most_repeats)
-    plan = with_copies(sized, checkpointed(targets), seed)
+    plan = planned(docs, F.lit(0), weights, most_repeats, seed)
     return plan.select(F.col("key").alias("doc_id"), "size", "source_size", "target",
                        (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
@@ -118,13 +124,13 @@ def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
           most_repeats: float = MOST_REPEATS, seed: int = 0) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as the plan takes it.
 
-    Rows that share a ``doc_id`` are taken together, as often as the one the plan takes most.
+    Rows are told apart by a stored number, so null and repeated ids don't change how often.
     """
-    plan = (mixing_plan(docs, weights, most_repeats, seed)
-            .groupBy(F.col("doc_id").alias("__id")).agg(F.max("copies").alias("__copies"))
-            .where("__copies > 0"))
-    rows = docs.select(F.struct("*").alias("__row"), F.col("doc_id").alias("__doc"))
-    return (rows.join(plan, F.col("__doc").eqNullSafe(F.col("__id")))
+    rows = stored(docs.select(F.struct("*").alias("__row"), F.monotonically_increasing_id().alias("__at")),
+                  "rows-to-mix")
+    plan = (planned(rows.select("__row.*", "__at"), F.col("__at"), weights, most_repeats, seed)
+            .where("copies > 0").select(F.col("row").alias("__id"), F.col("copies").alias("__copies")))
+    return (rows.join(plan, F.col("__at") == F.col("__id"))
             .select("__row", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
             .select("__row.*"))
 

@@ -58,6 +58,16 @@ def test_odd_rows_have_a_place_in_the_plan(odd_docs):
     check(odd_docs)
 
 
+def test_rows_without_an_id_are_mixed_by_their_own_source(spark):
+    docs = documents(spark, [(None if i % 2 else 7, "a b c", None, source)
+                             for source, n in (("a", 40), ("b", 200), ("c", 90)) for i in range(n)])
+    targets = {r.source: r.target for r in docs.select("source").distinct().crossJoin(
+        mixing_plan(docs).select("source_size", "target").distinct()).collect()
+        if r.source_size == {"a": 120, "b": 600, "c": 270}[r.source]}
+    taken = {r.source: 3 * r["count"] for r in mixed(docs).groupBy("source").count().collect()}
+    assert all(abs(taken[source] - target) <= 6 for source, target in targets.items()) and len(targets) == 3
+
+
 def test_a_small_source_stops_at_its_limit(spark):
     docs = documents(spark, [(i, "a b c", None, "small") for i in range(4)]
                      + [(100 + i, "a b c d", None, "tall") for i in range(200)])
