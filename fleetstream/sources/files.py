@@ -7,6 +7,8 @@ session directly, so they see the same files on every storage Spark can write to
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 # Spark's file streams skip files a week older than the newest one read; logs may be far older.
@@ -50,3 +52,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
+
+
+def write_bytes(spark: SparkSession, path: str, pieces: Iterable[bytes], piece_bytes: int = 1 << 23) -> None:
+    """Writes a new file at ``path``, of all ``pieces`` one after the other."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hadoop_path, False)
+    try:
+        for piece in pieces:
+            for start in range(0, len(piece), piece_bytes):
+                out.write(piece[start:start + piece_bytes])
+    finally:
+        out.close()
