@@ -48,6 +48,17 @@ PARSE_CASES = [
     (b'{"s":"a","t":"2024-01-01T08:00:00+07:00"}', ("a", None, None, _utc(2024, 1, 1, 1))),
     (b'{"s":"a","t":1704096000}', ("a", None, None, _utc(2024, 1, 1, 8))),
     (b'{"s":"a","t":"bad","i":1}', ("a", 1, None, None)),
+    (b'{"t":"2026-03-01T10:15"}', (None, None, None, _utc(2026, 3, 1, 10, 15))),
+    (b'{"t":"2026-03-01T10:15+0900","i":"x"}', (None, None, None, _utc(2026, 3, 1, 1, 15))),
+    (b'{"t":"2026-03-01T10:15:30.123456789"}', (None, None, None, _utc(2026, 3, 1, 10, 15, 30, 123456))),
+    (b'{"t":"2026-02-30T10:15","s":"a"}', ("a", None, None, None)),
+    (b'{"t":"10:15","s":"a"}', ("a", None, None, None)),
+    (b'{"t":1772323200.5}', (None, None, None, _utc(2026, 3, 1, 0, 0, 0, 500000))),
+    (b'{"s":1.50}', ("1.50", None, None, None)),
+    (b'{"s":"1.5","n":{"s":1.50},"d":"x"}', ("1.5", None, None, None)),
+    (b'{"s":1e5,"i":1,"i":"x"}', ("1e5", None, None, None)),
+    (b'{"i":1,"i":null,"d":1,"d":[2]}', (None, None, None, None)),
+    (b'{"t":1704096000,"t":"later","d":35.1234}', (None, None, 35.1234, None)),
     (b'{"s":"a\xff","i":1}', ("a�", 1, None, None)),
     (b'{"s":"a","i":null}', ("a", None, None, None)),
     (b'{"s":"a","n":{"deep":[1,2]},"i":4}', ("a", 4, None, None)),
