@@ -21,7 +21,8 @@ def incident_footage(observations: DataFrame, max_meters: float = 2000.0,
     Plan: time and the Earth's surface are cut into cells about as large as the limits. A frame
     lies in one cell and an incident is looked up in its own and the adjoining ones, so this is a
     join on equal cells, which adaptive execution can split where many frames lie in one place.
-    The incidents, few and narrow, are the side that is copied; snapshots are not.
+    Incidents and frames are matched by ids, times and positions alone. The snapshots, by far the widest
+    column, are only fetched for frames that match.
     """
     positioned = observations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     micros, window = F.unix_micros("timestamp"), int(max_seconds * 1_000_000)
@@ -41,7 +42,7 @@ def incident_footage(observations: DataFrame, max_meters: float = 2000.0,
                  .withColumn("cell", F.explode(grid.cells_near(
                      F.col("incidentLatitude"), F.col("incidentLongitude"), F.col("band")))))
     frames = (positioned.where(~is_blank("snapshot"))
-              .select("obsId", "deviceId", "cameraId", "snapshot", "timestamp", "latitude", "longitude")
+              .select("obsId", "deviceId", "cameraId", "timestamp", "latitude", "longitude")
               .distinct()
               .withColumn("frameMicros", micros)
               .withColumn("period", F.floor(F.col("frameMicros") / span))
@@ -51,12 +52,16 @@ def incident_footage(observations: DataFrame, max_meters: float = 2000.0,
     apart = F.col("frameMicros") - F.col("incidentMicros")
     meters = haversine_meters(F.col("incidentLatitude"), F.col("incidentLongitude"),
                               F.col("latitude"), F.col("longitude"), ROUND_EARTH_RADIUS_METERS)
-    return (incidents.join(frames, ["period", "band", "cell"])
-            .where(F.abs(apart) <= window)
-            .select("incidentObsId", F.col("obsId").alias("frameObsId"), "incidentType",
-                    "incidentTime", "deviceId", "cameraId", "snapshot",
-                    (apart / 1_000_000).alias("secondsAfter"), meters.alias("distanceMeters"))
-            .where(F.col("distanceMeters") <= max_meters))
+    matched = (incidents.join(frames, ["period", "band", "cell"])
+               .where(F.abs(apart) <= window)
+               .select("incidentObsId", F.col("obsId").alias("frameObsId"), "incidentType",
+                       "incidentTime", "deviceId", "cameraId",
+                       (apart / 1_000_000).alias("secondsAfter"), meters.alias("distanceMeters"))
+               .where(F.col("distanceMeters") <= max_meters))
+    snapshots = observations.select(F.col("obsId").alias("frameObsId"), "snapshot")
+    return (matched.join(snapshots, "frameObsId").dropDuplicates(["incidentObsId", "frameObsId"])
+            .select("incidentObsId", "frameObsId", "incidentType", "incidentTime", "deviceId", "cameraId",
+                    "snapshot", "secondsAfter", "distanceMeters"))
 
 
 class _Grid:

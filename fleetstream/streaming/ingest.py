@@ -141,17 +141,17 @@ def ingest_all(
 ) -> dict[str, StreamingQuery]:
     """Start one landing query per feed in the same session; returns them by feed name.
 
-    If one fails to start, the ones already started are stopped before the error propagates.
+    If one fails to start, the ones already started are stopped and :class:`FeedFailed` names it.
     """
     started: dict[str, StreamingQuery] = {}
     try:
         for name in feeds:
             started[name] = ingest(spark, transport, name, config, root, trigger,
                                    time_zone=time_zone, partition_by_date=partition_by_date)
-    except Exception:
+    except Exception as error:
         for query in started.values():
             query.stop()
-        raise
+        raise FeedFailed(name, error) from error
     return started
 
 

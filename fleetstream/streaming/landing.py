@@ -63,7 +63,11 @@ def check_landing(spark: SparkSession, data_path: str, checkpoint_path: str) ->
     A checkpoint records a batch's offsets before the sink writes it, so after a crash at any point
     it is level with the data folder or ahead.
     """
-    landed = newest_batch(spark, join_path(data_path, "_spark_metadata"))
+    check_progress(spark, newest_batch(spark, join_path(data_path, "_spark_metadata")), data_path, checkpoint_path)
+
+
+def check_progress(spark: SparkSession, landed: int, data_path: str, checkpoint_path: str) -> None:
+    """Raise :class:`LandingRefused` when the checkpoint has not started batch ``landed`` of the data."""
     started = newest_batch(spark, join_path(checkpoint_path, "offsets"))
     if landed > started:
         state = "is new or empty" if started < 0 else f"ends at batch {started}"

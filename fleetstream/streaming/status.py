@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetstream.operators.devices import with_device
-from fleetstream.sources.versions import read_newest, write_version
+from fleetstream.sources.versions import newest_version, read_newest, write_version
+from fleetstream.streaming.landing import check_progress
 
 STATUS_SCHEMA = T.StructType([
     T.StructField("deviceId", T.LongType()),
@@ -49,8 +50,13 @@ def keep_status(observations: DataFrame, devices: DataFrame, table: str, checkpo
 
     The stream's state is one row per vehicle. Each micro-batch writes the whole status as a new
     version, so a batch that is repeated after a crash changes nothing. Read it with
-    :func:`read_status`.
+    :func:`read_status`. A checkpoint that has not started the table's newest version is refused
+    (:class:`LandingRefused`), since its updates would count as old ones.
     """
+    newest = newest_version(observations.sparkSession, table)
+    if newest:
+        check_progress(observations.sparkSession, newest[0], table, checkpoint)
+
     def write(status: DataFrame, batch: int) -> None:
         write_version(with_device(status, devices).select(*STATUS_SCHEMA.names), table, batch)
 

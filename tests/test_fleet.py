@@ -12,7 +12,7 @@ from fleetstream.operators.incidents import incident_footage
 from fleetstream.operators.trips import recover_trips
 from fleetstream.plans import fleet
 from fleetstream.sources.versions import newest_version, read_newest, write_version
-from fleetstream.streaming.landing import AVAILABLE_NOW
+from fleetstream.streaming.landing import AVAILABLE_NOW, LandingRefused
 from fleetstream.streaming.status import keep_status, read_status
 
 START = datetime(2026, 3, 1, 10, 50, tzinfo=timezone.utc)
@@ -103,6 +103,16 @@ def test_status_goes_on_after_a_stop_and_ignores_late_readings(spark, scratch):
     assert later[2] == first[2]
 
 
+def test_a_new_checkpoint_over_an_old_status_table_is_refused(spark, small_tables, scratch):
+    devices = spark.read.parquet(f"{small_tables}/devices.parquet")
+    readings = spark.createDataFrame([reading(1, 0)], READING)
+    readings.write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(READING).parquet(f"{scratch}/in")
+    keep_status(stream, devices, f"{scratch}/status", f"{scratch}/first", AVAILABLE_NOW).awaitTermination()
+    with pytest.raises(LandingRefused):
+        keep_status(stream, devices, f"{scratch}/status", f"{scratch}/second", AVAILABLE_NOW)
+
+
 def test_readers_see_the_newest_complete_version(spark, scratch):
     table = f"{scratch}/numbers"
     one, two = spark.range(1), spark.range(2)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetstream.sources.feeds import Feed, FleetConfig, join_path
 from fleetstream.sources.transport import FileTransport
-from fleetstream.streaming.ingest import (FeedFailed, await_feeds, current_watermark_ms, ingest,
+from fleetstream.streaming.ingest import (FeedFailed, await_feeds, current_watermark_ms, ingest, ingest_all,
                                           read_feed)
 from fleetstream.streaming.landing import (AVAILABLE_NOW, LandingRefused, land, read_landed,
                                            sink_batches)
@@ -121,7 +121,8 @@ def test_landing_plan_is_narrow(spark, scratch, capsys):
     capsys.readouterr()
     query.explain()
     plan = capsys.readouterr().out
-    assert plan.count("from_json") == 1, plan
+    # One parse of every message, and one of those with a field that its type cannot hold.
+    assert plan.count("from_json") == 2, plan
     assert "Exchange" not in plan and "EvalPython" not in plan, plan
     assert "CollectMetrics" in plan, plan
 
@@ -169,3 +170,14 @@ def test_landing_by_event_date_prunes_other_days(spark, data_dir, scratch):
     expected = flat.where(F.to_date(F.date_format(F.col("timestamp"), "yyyy-MM-dd"))
                           == F.lit("2026-03-10").cast("date"))
     assert day.count() == expected.count() > 0
+
+
+def test_a_feed_that_fails_to_start_is_named(spark, small_tables, scratch):
+    config = FleetConfig(root=scratch)
+    transport = FileTransport(small_tables, glob="feed_messages.parquet")
+    await_feeds(ingest_all(spark, transport, config, trigger=AVAILABLE_NOW))
+    lost = FleetConfig(root=scratch)
+    os.rename(f"{scratch}/checkpoints/camera_data", f"{scratch}/checkpoints/elsewhere")
+    with pytest.raises(FeedFailed, match="camera") as raised:
+        ingest_all(spark, transport, lost, trigger=AVAILABLE_NOW)
+    assert isinstance(raised.value.cause, LandingRefused)

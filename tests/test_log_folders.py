@@ -106,7 +106,7 @@ def test_the_landing_command(spark, log_folder, small_tables):
             read_table(spark, small_tables, "feed_messages").groupBy("topic").count().collect()}
     assert {f.topic: t.count() for f, t in zip(FEEDS.values(), landing.landed_tables(spark, config).values())} == rows
     os.rename(f"{log_folder}/live/checkpoints", f"{log_folder}/gone")
-    with pytest.raises(LandingRefused):
+    with pytest.raises(SystemExit, match="vehicle"):
         land_command.main(arguments)
 
 
