@@ -27,7 +27,7 @@ def incident_footage(observations: DataFrame, max_meters: float = 2000.0,
     positioned = observations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     micros, window = F.unix_micros("timestamp"), int(max_seconds * 1_000_000)
     span = max(window, 1)
-    grid = _Grid(max_meters)
+    grid = Grid(max_meters)
 
     incidents = (positioned.where(~is_blank("incidentType"))
                  .select("obsId", "incidentType", "timestamp", "latitude", "longitude").distinct()
@@ -64,7 +64,7 @@ def incident_footage(observations: DataFrame, max_meters: float = 2000.0,
                     "snapshot", "secondsAfter", "distanceMeters"))
 
 
-class _Grid:
+class Grid:
     """Cells of at least ``meters`` in height and width, in bands of equal latitude.
 
     A band is cut into a whole number of cells, so the cells close around the date line; towards

@@ -5,13 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetstream.operators import areas, incidents, registry, trips
+from fleetstream.operators import areas, incidents, nearest, registry, trips
 from fleetstream.plans.workspace import new_run_folder
 from fleetstream.sources.feeds import join_path
 from fleetstream.sources.tables import read_table, read_table_stream
 from fleetstream.streaming.ingest import await_feeds
 from fleetstream.streaming.landing import AVAILABLE_NOW
 from fleetstream.streaming.status import keep_status, read_status
+from fleetstream.streaming.trips import keep_trips, read_trips
 
 
 def recover_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,6 +25,11 @@ def incident_footage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.incident_footage(read_table(spark, tables_dir, "observations"))
 
 
+def nearest_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every incident, the three other vehicles that were nearest at that moment."""
+    return nearest.nearest_vehicles(read_table(spark, tables_dir, "observations"))
+
+
 def hourly_area_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather, traffic speed and incidents by hour and area."""
     return areas.hourly_area_conditions(read_table(spark, tables_dir, "observations"))
@@ -46,6 +52,16 @@ def live_fleet_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_status(spark, table)
 
 
+def live_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings read as a stream into the trips that are over, with what was last known of each."""
+    run = new_run_folder(spark, "live_trips")
+    table = join_path(run, "trips")
+    query = keep_trips(read_table_stream(spark, tables_dir, "observations"), table,
+                       join_path(run, "checkpoint"), trigger=AVAILABLE_NOW)
+    await_feeds({"trips": query})
+    return read_trips(spark, table)
+
+
 # Reference SQL (DuckDB, over the input tables as views named after them): what the jobs
 # above return, for tests.
 
@@ -164,3 +180,38 @@ WITH latest AS (
 SELECT l.deviceId, d.controlPlate, lastSeen, speed, incidentType, positionTime, latitude, longitude
 FROM latest l LEFT JOIN placed p ON l.deviceId = p.deviceId LEFT JOIN devices d ON l.deviceId = d.deviceId
 """
+
+LIVE_TRIPS_SQL = """
+WITH o AS (
+    SELECT DISTINCT ON (obsId) *, CASE WHEN trim(incidentType) <> '' THEN incidentType END AS incident
+    FROM observations
+), gaps AS (
+    SELECT *, coalesce(epoch_us(timestamp) - epoch_us(lag(timestamp) OVER w) > 300000000, false) AS starts
+    FROM o WINDOW w AS (PARTITION BY deviceId ORDER BY timestamp, obsId)
+), t AS (
+    SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY deviceId ORDER BY timestamp, obsId) AS trip
+    FROM gaps
+)
+SELECT deviceId, min(timestamp) AS startTime, max(timestamp) AS endTime, count(*) AS readings,
+       arg_max(latitude, (timestamp, obsId)) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+       arg_max(longitude, (timestamp, obsId)) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+       count(incident) AS incidents, arg_max_null(incident, (timestamp, obsId)) AS lastIncident
+FROM t GROUP BY deviceId, trip
+HAVING epoch_us((SELECT max(timestamp) FROM observations)) - epoch_us(max(timestamp)) > 300000000
+"""
+
+NEAREST_VEHICLES_SQL = f"""
+WITH o AS (
+    SELECT DISTINCT ON (obsId) *, epoch_us(timestamp) AS micros FROM observations
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+), latest AS (
+    SELECT DISTINCT ON (i.obsId, d.deviceId) i.obsId, d.deviceId, d.timestamp,
+           {_METERS_SQL.format(lat1='i.latitude', lon1='i.longitude', lat2='d.latitude',
+                               lon2='d.longitude')} AS meters
+    FROM o i JOIN o d ON d.deviceId <> i.deviceId AND d.micros BETWEEN i.micros - 3600000000 AND i.micros
+    WHERE trim(i.incidentType) <> ''
+    ORDER BY i.obsId, d.deviceId, d.micros DESC, d.obsId DESC
+)
+SELECT obsId, row_number() OVER w AS rank, deviceId, timestamp, meters FROM latest
+WINDOW w AS (PARTITION BY obsId ORDER BY meters, deviceId) QUALIFY rank <= 3
+"""

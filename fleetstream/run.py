@@ -40,6 +40,7 @@ JOBS: dict[str, Job] = {
         messages.curate_feeds, messages.incident_alerts,
         fleet.live_fleet_status, fleet.recover_trips, fleet.incident_footage,
         fleet.hourly_area_conditions, fleet.registry_issues,
+        fleet.live_trips, fleet.nearest_vehicles, messages.live_incident_speed,
     )
 }
 

@@ -9,9 +9,11 @@ import pytest
 
 from compare import assert_same_rows, duckdb_rows, rows_of
 from fleetstream.operators.incidents import incident_footage
+from fleetstream.operators.nearest import nearest_vehicles
 from fleetstream.operators.trips import recover_trips
 from fleetstream.plans import fleet
 from fleetstream.sources.versions import newest_version, read_newest, write_version
+from fleetstream.streaming import trips as trips_stream
 from fleetstream.streaming.landing import AVAILABLE_NOW, LandingRefused
 from fleetstream.streaming.status import keep_status, read_status
 
@@ -33,6 +35,8 @@ def reading(obs_id, seconds, latitude=35.0, longitude=139.0, device=1, speed=10.
     (fleet.hourly_area_conditions, fleet.AREA_CONDITIONS_SQL),
     (fleet.registry_issues, fleet.REGISTRY_ISSUES_SQL),
     (fleet.live_fleet_status, fleet.FLEET_STATUS_SQL),
+    (fleet.live_trips, fleet.LIVE_TRIPS_SQL),
+    (fleet.nearest_vehicles, fleet.NEAREST_VEHICLES_SQL),
 ], ids=lambda v: getattr(v, "__name__", ""))
 def test_job_matches_its_sql(spark, data_dir, folder, job, sql):
     tables_dir = os.path.join(data_dir, folder)
@@ -81,6 +85,48 @@ def test_footage_equals_comparing_all_pairs(spark, latitude, longitude):
     assert {(r.incidentObsId, r.frameObsId) for r in found} == expected
 
 
+@pytest.mark.parametrize("latitude, longitude, spread", [
+    (0.0, 180.0, 0.05), (89.9, 0.0, 0.2), (10.0, 20.0, 170.0)])
+def test_nearest_vehicles_equal_comparing_all_devices(spark, latitude, longitude, spread):
+    draw = random.Random(11)
+    rows = [reading(i, draw.randrange(0, 9000), max(-90.0, min(90.0, latitude + draw.uniform(-spread, spread))),
+                    (longitude + draw.uniform(-spread, spread) + 180) % 360 - 180, device=draw.randrange(12),
+                    incident="Fire" if i % 4 == 0 else " ") for i in range(160)]
+    expected = {}
+    for at in rows:
+        latest = {}
+        for other in sorted(rows, key=lambda r: (r[2], r[0])):
+            if other[1] != at[1] and timedelta() <= at[2] - other[2]:
+                latest[other[1]] = other
+        near = sorted((_apart(at, r), r[1]) for r in latest.values() if at[2] - r[2] <= timedelta(hours=1))
+        if at[8] == "Fire":
+            expected |= {(at[0], rank): device for rank, (_, device) in enumerate(near[:3], 1)}
+    found = nearest_vehicles(spark.createDataFrame(rows + rows[:20], READING)).collect()
+    assert len(found) == len(expected) and {(r.incidentObsId, r.rank): r.deviceId for r in found} == expected
+
+
+def test_late_readings_correct_reported_trips(spark, scratch, monkeypatch):
+    monkeypatch.setattr(trips_stream, "MOST_PARTS", 2)
+    source, table = f"{scratch}/in", f"{scratch}/trips"
+
+    def arrive(*rows):
+        if rows:
+            spark.createDataFrame(rows, READING).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(READING).parquet(source)
+        trips_stream.keep_trips(stream, table, f"{scratch}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
+        return sorted((r.deviceId, (r.startTime.replace(tzinfo=timezone.utc) - START).seconds, r.readings,
+                       r.latitude, r.incidents, r.lastIncident) for r in trips_stream.read_trips(spark, table).collect())
+
+    # The hour ends after 600 seconds.
+    assert arrive(reading(1, 300), reading(2, 840, incident="Fire")) == [(1, 300, 1, 35.0, 0, None)]
+    ended = arrive(reading(3, 2000, device=2))
+    assert ended == [(1, 300, 1, 35.0, 0, None), (1, 840, 1, 35.0, 1, "Fire")]
+    assert arrive() == ended
+    assert arrive(reading(4, 580, 36.0), reading(2, 840, incident="Fire")) == [(1, 300, 3, 35.0, 1, "Fire")]
+    assert arrive(reading(5, 900, 36.0), reading(6, 950, None)) == [(1, 300, 5, 36.0, 1, None)]
+    assert arrive(reading(7, 9000, device=3))[-1] == (2, 2000, 1, 35.0, 0, None)
+
+
 def test_status_goes_on_after_a_stop_and_ignores_late_readings(spark, scratch):
     source, table, checkpoint = (f"{scratch}/{name}" for name in ("in", "status", "checkpoint"))
     devices = spark.createDataFrame(
