@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetstream.llm.tables import checkpointed
+from fleetstream.llm.tables import checkpointed, stored
 
 
 def _stars(links: DataFrame, upward: bool) -> DataFrame:
@@ -18,7 +18,8 @@ def _stars(links: DataFrame, upward: bool) -> DataFrame:
     if upward:
         ends = ends.unionByName(links.select(F.col("low").alias("node"), F.col("high").alias("other")))
     least = ends.groupBy("node").agg(F.min("other").alias("least"))
-    least = least.withColumn("least", F.least("node", "least"))
+    # Stored, so that Spark can split the links of a node with very many of them over several tasks.
+    least = stored(least.withColumn("least", F.least("node", "least")), "least-neighbours")
     if not upward:
         # The smaller neighbours of a node, and the node itself, all hang on the smallest.
         ends = ends.unionByName(least.select("node", F.col("node").alias("other")))
@@ -34,8 +35,8 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one orderable type, ``a`` and ``b``, in any direction and with
     repeats; links with a null end or from a node to itself say nothing. Alternates the two star
     operations until every component is a star around its smallest node; the number of passes grows
-    with the logarithm of a component's size, not with its length. A node with very many links is
-    split by Spark's skew handling, as its links only meet one row there.
+    with the logarithm of a component's size, not with its length. The links of a node with
+    very many of them are split by Spark's skew handling, as they only meet one row there.
     """
     links = checkpointed(links.where("a != b").select(
         F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).distinct())

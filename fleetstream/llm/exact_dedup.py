@@ -126,8 +126,9 @@ def exact_duplicates(docs: DataFrame, most_filter_bytes: int = MOST_FILTER_BYTES
 
     suspects = marked.where("possibly_repeated")
     order = F.struct(-F.col("length"), F.col("doc_id").isNull(), "doc_id", "row")
-    groups = (suspects.groupBy(F.col("digest").alias("of"))
-              .agg(F.count(F.lit(1)).alias("group_size"), F.min(order).alias("first")))
+    # Stored, so that Spark can split the copies of a very common text over several tasks.
+    groups = stored(suspects.groupBy(F.col("digest").alias("of"))
+                    .agg(F.count(F.lit(1)).alias("group_size"), F.min(order).alias("first")), "exact-groups")
     compared = suspects.join(groups, F.col("digest") == F.col("of")).select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
         (F.col("first.row") == F.col("row")).alias("kept"), "digest")

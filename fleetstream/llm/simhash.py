@@ -26,8 +26,6 @@ SHINGLE_WORDS = 3
 MOST_BITS = 2
 #: A fingerprint that expects more candidates than this finds its links by common neighbours.
 CROWDED = 100
-#: Counters per part for estimating candidates.
-COUNTERS = 1 << 18
 BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
 
 
@@ -97,9 +95,12 @@ def part_masks(groups: list[list[int]]) -> np.ndarray:
     return np.array([sum(1 << bit for bit in group) for group in groups], np.uint64)
 
 
-def _counter(values: np.ndarray) -> np.ndarray:
-    mixed = (values ^ (values >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(40)).astype(np.int64) % COUNTERS
+def part_values(values: np.ndarray, bits: list[int]) -> np.ndarray:
+    """The given bits of each value, moved together into a small number."""
+    found = np.zeros(len(values), np.int64)
+    for place, bit in enumerate(bits):
+        found |= ((values >> np.uint64(bit)) & np.uint64(1)).astype(np.int64) << place
+    return found
 
 
 def allocate(costs: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,19 +146,23 @@ def links(prints: DataFrame, most_bits: int = MOST_BITS, crowded: int = CROWDED)
     parts = most_bits + 1
     groups = correlated_parts(prints, parts)
     masks = part_masks(groups)
+    # Each value of a part has a counter of its own; in small tables, values that agree in enough bits share one.
+    enough = (8 * prints.count()).bit_length()
+    counted = [group[:enough] for group in groups]
+    first = np.cumsum([0, *(1 << len(bits) for bits in counted)])
 
     def counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch["fingerprint"].to_numpy().view(np.uint64)
-            cells = np.concatenate([i * COUNTERS + _counter(values & m) for i, m in enumerate(masks)])
+            cells = np.concatenate([at + part_values(values, bits) for at, bits in zip(first, counted)])
             cells, counts = np.unique(cells, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts)], names=["cell", "n"])
 
     rows = (prints.select("fingerprint").mapInArrow(counters, "cell long, n long")
             .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
-    sizes = np.zeros(parts * COUNTERS, np.int32)
+    sizes = np.zeros(first[-1], np.int32)
     sizes[rows["cell"].to_numpy()] = np.minimum(rows["n"].to_numpy(), 1 << 30)
-    sizes = prints.sparkSession.sparkContext.broadcast(sizes.reshape(parts, COUNTERS))
+    sizes = prints.sparkSession.sparkContext.broadcast(sizes)
     changes = [[flips(group, units - 1) for units in range(1, min(parts, 2) + 1)] for group in groups]
     near, far = most_bits // 2, -(-most_bits // 2)
     ball = flips(list(range(64)), far)
@@ -171,10 +176,11 @@ def links(prints: DataFrame, most_bits: int = MOST_BITS, crowded: int = CROWDED)
                 values = every[at:at + (1 << 13)]
                 costs = np.full((parts, parts + 1, len(values)), np.inf)
                 costs[:, 0] = 0
-                for part, mask in enumerate(masks):
+                for part, bits in enumerate(counted):
+                    own = part_values(values, bits)[:, None]
                     for units, change in enumerate(changes[part], 1):
-                        cells = _counter((values & mask)[:, None] ^ change)
-                        costs[part, units] = sizes.value[part][cells].sum(axis=1) + len(change) - 1
+                        cells = first[part] + (own ^ part_values(change, bits))
+                        costs[part, units] = sizes.value[cells].sum(axis=1) + len(change) - 1
                 chosen, cost = allocate(costs, parts)
                 dense = cost > crowded + parts
                 out = [(-1, values[dense], ball, inner)]
@@ -224,9 +230,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     grouped = prints.join(roots, "fingerprint")
     firsts = grouped.groupBy("root").agg(F.min("first").alias("component_first"))
     joint = grouped.join(firsts, "root").select(F.col("fingerprint").alias("print"), "component_first")
-    named = (prints.join(joint, F.col("fingerprint") == F.col("print"), "left")
-             .select(F.col("fingerprint").alias("print"),
-                     F.coalesce("component_first", "first").alias("component_id")))
+    # Stored, so that Spark can split the rows of a very common fingerprint over several tasks.
+    named = stored(prints.join(joint, F.col("fingerprint") == F.col("print"), "left")
+                   .select(F.col("fingerprint").alias("print"),
+                           F.coalesce("component_first", "first").alias("component_id")), "simhash-groups")
     return (signed.join(named, F.col("fingerprint") == F.col("print"))
             .select("doc_id", "fingerprint", "component_id"))
 
