@@ -20,7 +20,7 @@ from fleetstream.sources.tables import read_table
 
 #: Words that may differ, as a share of the item's words.
 ERROR_SHARE = 0.2
-#: Shorter items say too little to tell a copy from ordinary prose.
+#: Shorter items say too little to drop a document for; they are only reported.
 LEAST_WORDS = 5
 #: Words of the items that are searched for in one pass over the documents.
 BLOCK_WORDS = 1 << 21
@@ -133,12 +133,12 @@ def item_blocks(items: DataFrame, least_words: int) -> Iterator[pa.Table]:
 
 
 def benchmark_passages(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE,
-                       least_words: int = LEAST_WORDS) -> DataFrame:
+                       least_words: int = 1) -> DataFrame:
     """``doc_id, item_id, distance, item_words, first_word, last_word`` for every document and item
     it holds: the place with the fewest changed words.
 
-    Words are counted from 0. Null and empty texts hold nothing, and null, empty and too short items
-    are found nowhere. Repeated documents are each reported; repeated items once.
+    Words are counted from 0. Null and empty texts hold nothing, and null and empty items are found
+    nowhere. Items of under five words must stand there unchanged. Repeated documents are each reported; repeated items once.
     """
     doc_kind, item_kind = (df.schema[name].dataType.simpleString()
                            for df, name in ((docs, "doc_id"), (items, "item_id")))
@@ -169,7 +169,8 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, error_share: float = E
 
 def without_benchmarks(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE,
                        least_words: int = LEAST_WORDS) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item; columns and repeats stay as they are."""
+    """The rows of ``docs`` that hold no benchmark item of ``least_words`` words or more; columns and
+    repeats stay as they are."""
     for table in item_blocks(items, least_words):
         def clean(batches: Iterator[pa.RecordBatch],
                   table: pa.Table = table) -> Iterator[pa.RecordBatch]:

@@ -128,7 +128,7 @@ def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     """
     rows = stored(docs.select(F.struct("*").alias("__row"), F.monotonically_increasing_id().alias("__at")),
                   "rows-to-mix")
-    plan = (planned(rows.select("__row.*", "__at"), F.col("__at"), weights, most_repeats, seed)
+    plan = (planned(rows.select("__row.doc_id", "__row.source", "__row.text", "__at"), F.col("__at"), weights, most_repeats, seed)
             .where("copies > 0").select(F.col("row").alias("__id"), F.col("copies").alias("__copies")))
     return (rows.join(plan, F.col("__at") == F.col("__id"))
             .select("__row", F.explode(F.sequence(F.lit(1), F.col("__copies"))))

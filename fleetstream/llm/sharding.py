@@ -57,12 +57,11 @@ def with_shard(docs: DataFrame, shards: Sequence[str] = SHARDS, slots: int = TAB
         F.lit(",".join(map(str, shard_table(shards, slots)))), ",")).alias("__at", "__owner"))
     table = names.select("__at", F.get(F.array(*map(F.lit, shards)),
                                        F.col("__owner").cast("int")).alias("__shard"))
-    placed = docs.drop(slot_column, shard_column)
     key = F.when(F.col("doc_id").isNull(), F.xxhash64(*without_id)).otherwise(F.xxhash64("doc_id"))
-    return (placed.withColumn("__slot", F.pmod(key, F.lit(slots)).cast("int"))
-            .join(F.broadcast(table), F.col("__slot") == F.col("__at"))
-            .select(*(placed[c] for c in placed.columns), F.col("__slot").alias(slot_column),
-                    F.col("__shard").alias(shard_column)))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in (slot_column, shard_column)])
+                       .alias("__row"), F.pmod(key, F.lit(slots)).cast("int").alias("__slot"))
+    return (rows.join(F.broadcast(table), F.col("__slot") == F.col("__at"))
+            .select("__row.*", F.col("__slot").alias(slot_column), F.col("__shard").alias(shard_column)))
 
 
 def write_shards(docs: DataFrame, path: str, files_per_shard: int = 1, **options) -> None:

@@ -80,3 +80,10 @@ def test_odd_rows(odd_docs, no_docs, spark):
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count() - 5
     assert found(no_docs, odd_items) == found(odd_docs, odd_items.where("false")) == []
     assert without_benchmarks(odd_docs, odd_items.where("false")).count() == odd_docs.count()
+
+
+def test_short_items_are_reported_but_cost_no_document(spark):
+    docs = documents(spark, [(1, "We ask: what is DNA?", "en", "a"), (2, "what is a DNA", "en", "a")])
+    short = items(spark, "What is DNA")
+    assert found(docs, short) == [(1, "i0", 0, 3, 2, 4)]
+    assert without_benchmarks(docs, short).count() == 2
