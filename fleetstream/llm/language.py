@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,16 +19,17 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.llm.text import KeyTable, as_bytes, slices
+from fleetstream.llm.text import KeyTable, as_bytes, mixed, slices
 from fleetstream.sources.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
 UNKNOWN = "und"
 #: Labelled documents per language that the model learns from, on average at most.
 TRAINING_DOCUMENTS = 500
-#: Longest piece in bytes, so that a piece fits one machine word.
+#: Pieces of up to this many bytes fit one machine word; longer ones are looked up by a hash.
 PIECE_BYTES = 8
-#: Longer words are summed over in stretches of this many bytes.
+#: Longer words are summed over in stretches of this many bytes, each going on where the last one ended.
+#: The model learns from such stretches one by one.
 STRETCH_BYTES = 32
 #: Words whose scores a task remembers.
 REMEMBERED_WORDS = 200_000
@@ -44,23 +45,68 @@ LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0x80 el
 ASCII_LETTER = re.compile(b"[A-Za-z]")
 
 
-def vocabulary(path: str) -> np.ndarray:
-    """The pieces of up to eight bytes as packed words; a word's start is a space. All single bytes
-    are pieces too, so every text can be cut."""
+def long_keys(words: list[np.ndarray], length: int) -> np.ndarray:
+    """A hash of pieces of ``length`` bytes; ``words`` holds eight bytes each, the last ones first."""
+    key = np.full(len(words[0]), length, np.uint64)
+    for place, word in enumerate(words):
+        some = min(8, length - 8 * place)
+        key = mixed((key * np.uint64(0x9E3779B97F4A7C15)) ^ (word & np.uint64((1 << 8 * some) - 1)))
+    return key
+
+
+class Pieces:
+    """Distinct pieces, found wherever they end in a sequence of bytes."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self.texts = sorted(pieces, key=lambda piece: (len(piece) > PIECE_BYTES, piece))
+        long = [piece for piece in self.texts if len(piece) > PIECE_BYTES]
+        self.short_count = len(self.texts) - len(long)
+        self.short = KeyTable(np.array([int.from_bytes(piece, "big") for piece in self.texts[:self.short_count]],
+                                       np.uint64))
+        self.lengths = sorted({len(piece) for piece in long})
+        self.longest = max([PIECE_BYTES, *self.lengths])
+        words = [[int.from_bytes(piece[max(0, end - 8):end], "big") for end in range(len(piece), 0, -8)]
+                 for piece in long]
+        self.long = KeyTable(np.array([long_keys([np.array([word], np.uint64) for word in own], len(piece))[0]
+                                       for piece, own in zip(long, words)], np.uint64))
+        self.tails = KeyTable(np.unique(np.array([own[0] for own in words], np.uint64)))
+
+    def __len__(self) -> int:
+        return len(self.texts)
+
+    def find(self, data: np.ndarray) -> tuple[list[np.ndarray], list[tuple[int, np.ndarray, np.ndarray]]]:
+        """For each length up to ``PIECE_BYTES`` the piece that ends at each byte, -1 for none; for each
+        longer length the places where one ends, and which."""
+        packed, short, long = np.zeros(len(data), np.uint64), [], []
+        for length in range(PIECE_BYTES):
+            packed[length:] |= data[:max(0, len(data) - length)] << np.uint64(8 * length)
+            rows = self.short.find(packed)
+            rows[(packed >> np.uint64(8 * length)) == 0] = -1
+            short.append(rows)
+        ends = np.flatnonzero(self.tails.find(packed) >= 0) if self.lengths else np.zeros(0, np.int64)
+        for length in self.lengths:
+            ends = ends[ends >= length - 1]
+            rows = self.long.find(long_keys([packed[ends - back] for back in range(0, length, 8)], length))
+            long.append((length, ends[rows >= 0], rows[rows >= 0] + self.short_count))
+        return short, long
+
+
+def vocabulary(path: str) -> Pieces:
+    """The pieces of a vocabulary file; a word's start is a space. All single bytes are pieces too, so
+    every text can be cut."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {bytes([byte]) for byte in range(1, 256)}
     for i in range(model.get_piece_size()):
         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)):
             pieces.add(model.id_to_piece(i).replace("▁", " ").encode())
-    return np.array(sorted(int.from_bytes(piece, "big") for piece in pieces
-                           if 0 < len(piece) <= PIECE_BYTES), np.uint64)
+    return Pieces(piece for piece in pieces if piece)
 
 
 class LanguageModel(NamedTuple):
     """``chances[piece, language]``, with a last row of zeros for what is no piece."""
 
     languages: list
-    pieces: KeyTable
+    pieces: Pieces
     chances: np.ndarray
 
 
@@ -70,32 +116,43 @@ class Lattice:
     def __init__(self, stretches: list[bytes], model: LanguageModel):
         self.order = np.argsort([-len(s) for s in stretches], kind="stable")
         sizes = np.array([len(s) for s in stretches])
-        self.starts = (np.cumsum(sizes) - sizes)[self.order]
+        begins = np.cumsum(sizes) - sizes
+        self.starts = begins[self.order]
         self.sizes = sizes[self.order]
         self.chances = model.chances
         data = np.frombuffer(b"".join(stretches), np.uint8).astype(np.uint64)
-        packed, self.found = np.zeros(len(data), np.uint64), []
-        for length in range(PIECE_BYTES):
-            packed[length:] |= data[:len(data) - length] << np.uint64(8 * length)
-            rows = model.pieces.find(packed)
-            rows[(packed >> np.uint64(8 * length)) == 0] = -1
-            self.found.append(rows)
+        self.found, long = model.pieces.find(data)
+        rank = np.argsort(self.order)
+        #: Longer pieces by the place where they end: their length, the stretches and the pieces.
+        self.long: dict[int, list[tuple[int, np.ndarray, np.ndarray]]] = {}
+        for length, ends, rows in long:
+            stretch = np.searchsorted(begins, ends, "right") - 1
+            places = ends - begins[stretch]
+            for place in np.unique(places[places >= length - 1]).tolist():
+                here = places == place
+                self.long.setdefault(place, []).append((length, rank[stretch[here]], rows[here]))
 
     def active(self, place: int) -> int:
         """How many stretches, longest first, have a byte at ``place``."""
         return int(np.searchsorted(-self.sizes, -place))
 
-    def forward(self) -> np.ndarray:
-        """``sums[place, stretch, language]``: the probability of the bytes before ``place``."""
+    def forward(self, known: np.ndarray | None = None) -> np.ndarray:
+        """``sums[place, stretch, language]``: the probability of the bytes before ``place``.
+
+        ``known`` gives the first of them, where the stretches start with bytes already summed over.
+        """
         longest = int(self.sizes[0])
         sums = np.zeros((longest + 1, len(self.sizes), self.chances.shape[1]))
-        sums[0] = 1
-        for place in range(longest):
+        known = np.ones((1, *sums.shape[1:])) if known is None else known[:, self.order]
+        sums[:len(known)] = known
+        for place in range(len(known) - 1, longest):
             n = self.active(place)
             at = self.starts[:n] + place
             for length in range(1, min(PIECE_BYTES, place + 1) + 1):
                 rows = self.found[length - 1].take(at)
                 sums[place + 1, :n] += sums[place + 1 - length, :n] * self.chances.take(rows, 0, mode="wrap")
+            for length, some, rows in self.long.get(place, ()):
+                sums[place + 1, some] += sums[place + 1 - length, some] * self.chances[rows]
         return sums
 
     def totals(self, sums: np.ndarray) -> np.ndarray:
@@ -113,14 +170,16 @@ class Lattice:
         for place in reversed(range(int(self.sizes[0]))):
             n = self.active(place)
             at = self.starts[:n] + place
+            ending = list(self.long.get(place, ()))
             for length in range(1, min(PIECE_BYTES, place + 1) + 1):
                 rows = self.found[length - 1][at]
                 hit = np.flatnonzero(rows >= 0)
-                through = after[place + 1, hit] * self.chances[rows[hit]]
+                ending.append((length, hit, rows[hit]))
+            for length, hit, rows in ending:
+                through = after[place + 1, hit] * self.chances[rows]
                 for language in range(used.shape[1]):
                     used[:, language] += np.bincount(
-                        rows[hit], through[:, language] * sums[place + 1 - length, hit, language],
-                        len(used))
+                        rows, through[:, language] * sums[place + 1 - length, hit, language], len(used))
                 after[place + 1 - length, hit] += through
         return used
 
@@ -132,24 +191,49 @@ def stretches(word: bytes) -> list[bytes]:
 
 def word_scores(words: list[bytes], model: LanguageModel) -> np.ndarray:
     """``log P(word)`` for every word and language."""
-    parts = [stretches(word) for word in words]
-    flat = [part for some in parts for part in some]
+    scores = np.zeros((len(words), len(model.languages)))
     step = max(64, (1 << 15) // max(1, len(model.languages)))
-    scores = []
-    for i in range(0, len(flat), step):
-        lattice = Lattice(flat[i:i + step], model)
-        scores.append(np.log(lattice.totals(lattice.forward())))
-    begins = np.cumsum([0, *map(len, parts[:-1])])
-    return np.add.reduceat(np.concatenate(scores), begins)
-
-
-def learn(counts: dict[bytes, np.ndarray], languages: list, pieces: np.ndarray,
+    long = np.array([len(word) >= STRETCH_BYTES for word in words], bool)
+    for rows, score in ((np.flatnonzero(~long), _short_scores), (np.flatnonzero(long), _long_scores)):
+        for i in range(0, len(rows), step):
+            some = rows[i:i + step]
+            scores[some] = score([b" " + words[row] for row in some], model)
+    return scores
+
+
+def _short_scores(words: list[bytes], model: LanguageModel) -> np.ndarray:
+    lattice = Lattice(words, model)
+    return np.log(lattice.totals(lattice.forward()))
+
+
+def _long_scores(words: list[bytes], model: LanguageModel) -> np.ndarray:
+    """Sums over words stretch by stretch. Each stretch starts with the last bytes of the one before, as far
+    back as a piece can reach, and with their sums, scaled so that they never vanish."""
+    reach = model.pieces.longest
+    words = [bytes(reach) + word for word in words]
+    scores = np.zeros((len(words), len(model.languages)))
+    rows, at = np.arange(len(words)), 0
+    known = np.zeros((reach + 1, *scores.shape))
+    known[reach] = 1
+    while len(rows):
+        end = at + reach + STRETCH_BYTES
+        lattice = Lattice([words[row][at:end] for row in rows], model)
+        sums = lattice.forward(known)
+        totals = lattice.totals(sums)
+        scores[rows] += np.log(totals)
+        going = np.array([len(words[row]) > end for row in rows], bool)
+        rows, at = rows[going], at + STRETCH_BYTES
+        known = sums[-reach - 1:, np.argsort(lattice.order)[going]] / totals[going]
+    return scores
+
+
+def learn(counts: dict[bytes, np.ndarray], languages: list, pieces: Pieces,
           rounds: int = ROUNDS) -> LanguageModel:
     """Estimates the pieces' probabilities from ``counts[word][language]`` by expectation
     maximisation: each round cuts the words by the last round's probabilities."""
     chances = np.full((len(pieces) + 1, len(languages)), 1 / len(pieces))
     chances[-1] = 0
-    model = LanguageModel(languages, KeyTable(pieces), chances)
+    model = LanguageModel(languages, pieces, chances)
     parts = [(part, count) for word, count in counts.items() for part in stretches(word)]
     for _ in range(rounds if parts else 0):
         used = np.zeros_like(chances)
