@@ -116,8 +116,132 @@ LICENSES = [
     ("zpl-2.1", "zope", r"zope public licen[sc]e(?: 2 1)?"),
 ]
 
+#: Label, keyword and regular expression of addresses where licences stand.
+ADDRESSES = [
+    ("agpl-3.0", "gnu org", r"gnu org (?:licenses|copyleft) agpl(?: 3 0)?"),
+    ("apache-1.1", "apache org", r"apache org licenses license 1 1"),
+    ("apache-2.0", "apache org", r"apache org licenses(?: license 2 0)?"),
+    ("artistic-2.0", "perlfoundation", r"perlfoundation org artistic license 2 0"),
+    ("bsl-1.0", "boost org", r"boost org license 1 0"),
+    ("busl-1.1", "mariadb com", r"mariadb com bsl11"),
+    ("cc-by", "creativecommons", r"creativecommons org licenses by"),
+    ("cc-by-2.0", "creativecommons", r"creativecommons org licenses by 2 0"),
+    ("cc-by-3.0", "creativecommons", r"creativecommons org licenses by 3 0"),
+    ("cc-by-4.0", "creativecommons", r"creativecommons org licenses by 4 0"),
+    ("cc-by-nc", "creativecommons", r"creativecommons org licenses by nc(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", "creativecommons", r"creativecommons org licenses by nc nd(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "creativecommons", r"creativecommons org licenses by nc sa(?: [1-4] [05])?"),
+    ("cc-by-nd", "creativecommons", r"creativecommons org licenses by nd(?: [1-4] [05])?"),
+    ("cc-by-sa", "creativecommons", r"creativecommons org licenses by sa(?: [1-4] [05])?"),
+    ("cc0-1.0", "creativecommons", r"creativecommons org publicdomain zero(?: 1 0)?"),
+    ("elastic-2.0", "elastic co", r"elastic co licensing elastic license"),
+    ("epl-1.0", "eclipse org", r"eclipse org legal epl v10"),
+    ("epl-2.0", "eclipse org", r"eclipse org legal epl (?:v20|2 0)"),
+    ("eupl-1.2", "eupl", r"eupl(?: eu)? 1 2"),
+    ("gfdl", "gnu org", r"gnu org (?:licenses|copyleft) fdl(?: 1 [1-3])?"),
+    ("gpl", "gnu org", r"gnu org (?:licenses|copyleft) gpl"),
+    ("gpl-2.0", "gnu org", r"gnu org (?:licenses|copyleft) (?:old licenses )?gpl 2 0"),
+    ("gpl-3.0", "gnu org", r"gnu org (?:licenses|copyleft) gpl 3 0"),
+    ("json", "json org", r"json org license"),
+    ("lgpl", "gnu org", r"gnu org (?:licenses|copyleft) lgpl"),
+    ("lgpl-2.1", "gnu org", r"gnu org (?:licenses|copyleft) (?:old licenses )?lgpl 2 1"),
+    ("lgpl-3.0", "gnu org", r"gnu org (?:licenses|copyleft) lgpl 3 0"),
+    ("mpl-1.1", "mozilla org", r"mozilla org mpl mpl 1 1"),
+    ("mpl-2.0", "mozilla org", r"mozilla org (?:[a-z]{2} [a-z]{2} )?mpl 2 0"),
+    ("odbl-1.0", "opendatacommons", r"opendatacommons org licenses odbl"),
+    ("odc-by-1.0", "opendatacommons", r"opendatacommons org licenses by"),
+    ("ofl-1.1", "sil org", r"scripts sil org ofl"),
+    ("ofl-1.1", "openfontlicense", r"openfontlicense org"),
+    ("pddl-1.0", "opendatacommons", r"opendatacommons org licenses pddl"),
+    ("php-3.01", "php net", r"php net license(?: 3 01)?"),
+    ("postgresql", "postgresql org", r"postgresql org about licence"),
+    ("public-domain", "creativecommons", r"creativecommons org publicdomain mark(?: 1 0)?"),
+    ("psf-2.0", "python org", r"python org psf license"),
+    ("sspl-1.0", "mongodb com", r"mongodb com licensing server side public license"),
+    ("unlicense", "unlicense org", r"unlicense org"),
+    ("wtfpl", "wtfpl net", r"wtfpl net"),
+    ("zlib", "zlib net", r"zlib net zlib license"),
+]
+
+#: Label, keyword and regular expression of short forms, which name a licence without the word.
+SHORT_FORMS = [
+    ("0bsd", "0bsd", r"0bsd"),
+    ("0bsd", "clause", r"(?:bsd zero clause|zero clause bsd|bsd 0 clause|0 clause bsd)"),
+    ("agpl-3.0", "agpl", r"agpl ?v?3(?: 0)?(?: only| or later)?"),
+    ("apache", "under", r"under (?:the )?apache"),
+    ("apache-2.0", "apache", r"(?:under|licen[sc]e|licen[sc]ed|with) (?:the )?apache ?(?:v|version )?2(?: 0)?"),
+    ("apache-2.0", "asl", r"(?:under|licen[sc]e) (?:the )?asl ?(?:v|version )?2(?: 0)?"),
+    ("artistic-2.0", "artistic", r"under (?:the )?artistic ?(?:v|version )?2(?: 0)?"),
+    ("bsd", "bsd", r"(?:licen[sc]ed|released|distributed|available|published|provided) under (?:the |a )?bsd"),
+    ("bsd-2-clause", "clause", r"(?:bsd 2 clause|2 clause bsd|two clause bsd|bsd two clause)"),
+    ("bsd-3-clause", "clause", r"(?:bsd 3 clause|3 clause bsd|three clause bsd|bsd three clause)"),
+    ("bsd-4-clause", "clause", r"(?:bsd 4 clause|4 clause bsd|four clause bsd|bsd four clause)"),
+    ("bsl-1.0", "boost", r"under (?:the )?(?:boost|bsl 1 0)"),
+    ("busl-1.1", "busl", r"busl(?: 1 1)?"),
+    ("cc0-1.0", "cc zero", r"cc zero(?: 1 0)?"),
+    ("cecill-b", "cecill", r"cecill b"),
+    ("cecill-c", "cecill", r"cecill c"),
+    ("epl-1.0", "epl", r"epl ?(?:v|version )?1(?: 0)?"),
+    ("epl-2.0", "epl", r"epl ?(?:v|version )?2(?: 0)?"),
+    ("eupl-1.1", "eupl", r"eupl ?v?1 1"),
+    ("eupl-1.2", "eupl", r"eupl ?v?1 2"),
+    ("gfdl", "gfdl", r"gfdl(?: 1 [1-3])?"),
+    ("gpl-2.0", "gplv2", r"gplv2(?: only| or later)?"),
+    ("gpl-3.0", "gplv3", r"gplv3(?: only| or later)?"),
+    ("isc", "under", r"under (?:the )?isc"),
+    ("lgpl-2.1", "lgplv2", r"lgplv2 1(?: only| or later)?"),
+    ("lgpl-2.1", "lesser general", r"(?:gnu )?lesser general public licen[sc]e(?: version| v)? ?2 1"),
+    ("lgpl-3.0", "lgplv3", r"lgplv3(?: only| or later)?"),
+    ("lgpl-3.0", "lesser general", r"(?:gnu )?lesser general public licen[sc]e(?: version| v)? ?3(?: 0)?"),
+    ("mit", "mit", r"(?:licen[sc]ed|released|distributed|available|published|provided) under (?:the )?mit"),
+    ("mit", "expat", r"(?:under (?:the )?expat|expat licen[sc]e)"),
+    ("mpl", "mpl", r"under (?:the )?mpl"),
+    ("mpl-1.1", "mpl", r"(?:under (?:the )?)?mpl ?(?:v|version )?1 1"),
+    ("mpl-2.0", "mpl", r"(?:under (?:the )?)?mpl ?(?:v|version )?2(?: 0)?"),
+    ("odbl-1.0", "odbl", r"odbl(?: 1 0)?"),
+    ("ofl-1.1", "ofl", r"(?:sil ofl|ofl 1 1|under (?:the )?ofl)"),
+    ("psf-2.0", "psf", r"psf licen[sc]e"),
+    ("sspl-1.0", "sspl", r"sspl(?: ?v?1(?: 0)?)?"),
+    ("zlib", "under", r"under (?:the )?zlib"),
+]
+
 #: Label, keyword and regular expression of sentences that stand in the licences or their notices.
 SENTENCES = [
+    ("agpl-3.0", "a copy of the gnu", r"received a copy of the gnu affero general public licen[sc]e"),
+    ("apache-1.1", "apache software foundation",
+     r"this product includes software developed by the apache software foundation"),
+    ("apache-2.0", "in compliance with the license",
+     r"you may not use this file except in compliance with the license"),
+    ("apache-2.0", "no charge royalty free", r"perpetual worldwide non exclusive no charge royalty free irrevocable"),
+    ("bsd", "redistributions of source code", r"redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions in binary form",
+     r"redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd-3-clause", "neither the name", r"neither the names? of (?:\S+ ){1,12}?nor the names of"),
+    ("cc0-1.0", "neighboring rights", r"waived all copyright and related or neighboring rights"),
+    ("cddl-1.0", "common development", r"subject to the terms of the common development and distribution licen[sc]e"),
+    ("epl", "accompanying materials",
+     r"this program and the accompanying materials are made available under the terms of the eclipse public licen[sc]e"),
+    ("gfdl", "no invariant sections", r"with no invariant sections"),
+    ("gpl", "a copy of the gnu", r"received a copy of the gnu general public licen[sc]e"),
+    ("gpl", "this program is free software",
+     r"this program is free software you can redistribute it and or modify it under the terms of the gnu "
+     r"general public licen[sc]e"),
+    ("lgpl", "a copy of the gnu", r"received a copy of the gnu lesser general public licen[sc]e"),
+    ("lgpl", "this library is free software",
+     r"this library is free software you can redistribute it and or modify it under the terms of the gnu "
+     r"(?:lesser|library) general public licen[sc]e"),
+    ("mit", "substantial portions of the software",
+     r"shall be included in all copies or substantial portions of the software"),
+    ("mpl", "a copy of the mpl", r"if a copy of the mpl was not distributed with this file"),
+    ("mpl-2.0", "this source code form", r"this source code form is subject to the terms of the mozilla public licen[sc]e"),
+    ("ms-pl", "you bear the risk", r"the software is licensed as is you bear the risk of using it"),
+    ("openssl", "openssl project", r"this product includes software developed by the openssl project"),
+    ("php-3.01", "php software", r"this product includes php software freely available from"),
+    ("unlicense", "anyone is free to copy",
+     r"anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("wtfpl", "changing it is allowed", r"verbatim or modified copies of this licen[sc]e document and changing it is allowed"),
+    ("zlib", "must not be misrepresented", r"the origin of this software must not be misrepresented"),
+    ("zlib", "from any source distribution", r"this notice may not be removed or altered from any source distribution"),
     ("0bsd", "without fee",
      r"permission to use copy modify and(?: or)? distribute this software for any "
      r"purpose with or without fee is hereby granted"),
@@ -178,11 +302,15 @@ SOFTWARE = frozenset(["json", "openssl", "postgresql", "ruby", "vim", "w3c", "x1
 GRANT = (r"(?:licen[sc]ed|released|distributed|available|published|provided) under "
          r"(?:the )?(?:terms (?:and conditions )?of )?(?:the |a |an )?{name}")
 FORMS = [("tag", 100, r"spdx licen[sc]e identifier {tag}"),
+         # A further licence of an expression such as "mit or apache 2 0"; the group is where it stands.
+         ("further tag", 100, r"spdx licen[sc]e identifier (?:\S+ ){{1,12}}?(?:or|and|with) ({tag})"),
          ("address", 90, r"(?:opensource org licenses?|spdx org licenses) {tag}"),
          ("field", 85, r"licen[sc]e {tag}(?! licen[sc]e)"),
          ("grant", 80, GRANT),
          ("name", 60, "{name}")]
+ADDRESS_PRIORITY = 90
 SENTENCE_PRIORITY = 85
+SHORT_PRIORITY = 70
 PHRASE_PRIORITY = 50
 
 
@@ -207,15 +335,18 @@ class Detection(NamedTuple):
 def rules() -> list[Rule]:
     """All signature rules, sentences first, then the other forms by how telling they are."""
     made = {}
-    for label, keyword, sentence in SENTENCES:
-        pattern = f" {sentence}(?= )".encode()
-        made[pattern] = Rule(label, "sentence", SENTENCE_PRIORITY, keyword.encode(), re.compile(pattern))
+    for form, priority, signatures in (("sentence", SENTENCE_PRIORITY, SENTENCES),
+                                       ("address", ADDRESS_PRIORITY, ADDRESSES),
+                                       ("short", SHORT_PRIORITY, SHORT_FORMS)):
+        for label, keyword, signature in signatures:
+            pattern = f" {signature}(?= )".encode()
+            made[pattern] = Rule(label, form, priority, keyword.encode(), re.compile(pattern))
     for form, priority, frame in FORMS:
         for label, keyword, name in LICENSES:
             tag = re.sub("[^0-9a-z]+", " ", label)
             if form == "field" and label in SOFTWARE:
                 continue
-            needs = {"address": " org license", "tag": " identifier", "field": f"e {tag}"}.get(form, keyword)
+            needs = {"address": " org license", "tag": " identifier", "further tag": " identifier", "field": f"e {tag}"}.get(form, keyword)
             pattern = " " + frame.format(name=f"(?:{name})", tag=tag) + "(?= )"
             made.setdefault(pattern, Rule(label, form, priority, needs.encode(), re.compile(pattern.encode())))
     return list(made.values())
@@ -249,7 +380,7 @@ class Scanner:
         found = list(base)
         for keyword, its_rules in self.by_keyword.items():
             if keyword in spaced:
-                found += [Detection(rule.label, rule.form, rule.priority, *match.span())
+                found += [Detection(rule.label, rule.form, rule.priority, *match.span(match.lastindex or 0))
                           for rule in its_rules for match in rule.pattern.finditer(spaced)]
         return base, outermost(found)
 

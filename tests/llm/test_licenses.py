@@ -2,8 +2,11 @@ import re
 from itertools import product
 from re import _parser as regex
 
+import pytest
+
 from made_up import documents
-from fleetstream.llm.licenses import LICENSES, PHRASES, license_notices, rules
+from fleetstream.llm.licenses import LICENSES, PHRASES, Scanner, license_notices, rules
+from fleetstream.llm.text import WORDS_ONLY
 from fleetstream.sources.tables import read_table
 
 
@@ -45,7 +48,7 @@ def test_signatures(spark):
         "under CC BY-NC-SA 4.0.", "the GNU Lesser General Public License version 2.1 or later",
         "MIT License, mit license", "in the public domain", "cc by", "no licence at all",
         "https://opensource.org/licenses/MPL-2.0") == [
-        "bsd-3-clause", "apache,apache-2.0", "cc-by,cc-by-nc-sa", "lgpl", "mit", "public-domain",
+        "bsd-3-clause", "apache,apache-2.0", "cc-by,cc-by-nc-sa", "lgpl-2.1", "mit", "public-domain",
         "cc-by", "", "mpl-2.0"]
 
 
@@ -81,14 +84,16 @@ def variants(parsed):
         if name == "LITERAL":
             parts.append([chr(value)])
         elif name == "IN":
-            parts.append([chr(c) for k, v in value for c in ([v] if str(k) == "LITERAL" else range(v[0], v[1] + 1))])
+            parts.append([chr(c) for k, v in value for c in (
+                [v] if str(k) == "LITERAL" else range(v[0], v[1] + 1) if str(k) == "RANGE" else b"#")])
         elif name == "BRANCH":
             parts.append([text for branch in value[1] for text in variants(branch)])
         elif name == "SUBPATTERN":
             parts.append(variants(value[-1]))
-        elif name == "MAX_REPEAT":
-            assert value[:2] == (0, 1)
-            parts.append(["", *variants(value[2])])
+        elif name in ("MAX_REPEAT", "MIN_REPEAT"):
+            least, most, repeated = value
+            parts.append([text * least for text in variants(repeated)] if least else ["", *variants(repeated)])
+            assert least or most == 1
         else:
             assert name in ("ASSERT", "ASSERT_NOT")
     return ["".join(choice) for choice in product(*parts)]
@@ -100,6 +105,23 @@ def test_every_variant_of_a_signature_contains_its_keyword():
         assert all(keyword in text for text in variants(regex.parse(rule.pattern.pattern.decode()))), rule
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", "apache-2.0,mit"),
+    ("SPDX-License-Identifier: (GPL-2.0 WITH Classpath-exception-2.0) OR (MIT AND BSD-3-Clause)",
+     "bsd-3-clause,gpl-2.0,mit"),
+    ("Licensed under Apache 2.0", "apache-2.0"),
+    ("Released under MIT", "mit"),
+    ("Licensed under the MPL 2.0", "mpl-2.0"),
+    ("BSD-3-Clause", "bsd-3-clause"),
+    ("http://www.apache.org/licenses/LICENSE-2.0", "apache-2.0"),
+    ("https://creativecommons.org/licenses/by-sa/4.0/", "cc-by-sa"),
+    ("GNU Lesser General Public License version 2.1", "lgpl-2.1"),
+    ("Listed under the heading of things that last, with or without a fee", "")])
+def test_common_notices(text, labels):
+    base, found = Scanner().scan(b" %s " % b" ".join(text.encode().translate(WORDS_ONLY).split()))
+    assert ",".join(sorted({one.label for one in [*base, *found]})) == labels
+
+
 def test_addresses_in_the_singular(spark):
     assert labels(spark, "https://opensource.org/license/mit", "https://spdx.org/licenses/ISC.html") == ["mit", "isc"]
 
