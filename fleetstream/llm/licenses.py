@@ -176,7 +176,7 @@ SHORT_FORMS = [
     ("bsd-2-clause", "clause", r"(?:bsd 2 clause|2 clause bsd|two clause bsd|bsd two clause)"),
     ("bsd-3-clause", "clause", r"(?:bsd 3 clause|3 clause bsd|three clause bsd|bsd three clause)"),
     ("bsd-4-clause", "clause", r"(?:bsd 4 clause|4 clause bsd|four clause bsd|bsd four clause)"),
-    ("bsl-1.0", "boost", r"under (?:the )?(?:boost|bsl 1 0)"),
+    ("bsl-1.0", "boost", r"under (?:the )?boost"),
     ("busl-1.1", "busl", r"busl(?: 1 1)?"),
     ("cc0-1.0", "cc zero", r"cc zero(?: 1 0)?"),
     ("cecill-b", "cecill", r"cecill b"),
