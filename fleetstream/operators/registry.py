@@ -67,3 +67,28 @@ def _issues() -> Column:
         issue("year_missing", F.col("year").isNull(), no_text, no_text),
         issue("cameras_missing", F.col("cameraId").isNull() | (F.size("cameraId") == 0), no_text,
               no_text))
+
+
+def completed_registry(devices: DataFrame, reports: DataFrame) -> DataFrame:
+    """The registry with what the vehicles report about themselves, one row per device found in either.
+
+    ``reports`` are clean vehicle records. A value that the registry lacks (null or blank), or any value of
+    a device that it doesn't know, is the latest reported one that isn't blank (ties: the largest record id).
+    Each field is completed on its own, and ``filled`` names those that were. A registered value never
+    changes. Reports are reduced to one row per device before they are joined.
+    """
+    def missing(field: str) -> F.Column:
+        return F.col(field).isNull() if field == "year" else is_blank(field)
+
+    fields = ("controlPlate", "deviceType", "model", "year")
+    order = F.struct("timestamp", "id")
+    reported = reports.groupBy(F.col("deviceId").cast("long").alias("deviceId")).agg(
+        F.max("timestamp").alias("lastReported"),
+        *[F.max_by(f, F.when(~missing(f), order)).alias(f"reported_{f}") for f in fields])
+    known = devices.select("deviceId", *fields, F.lit(True).alias("registered"))
+    both = known.join(reported, "deviceId", "full")
+    completed = {f: missing(f) & F.col(f"reported_{f}").isNotNull() for f in fields}
+    values = [F.when(completed[f], F.col(f"reported_{f}")).when(~missing(f), F.col(f)).alias(f) for f in fields]
+    filled = F.array_compact(F.array(*[F.when(completed[f], F.lit(f)) for f in fields]))
+    return both.select("deviceId", *values, F.coalesce("registered", F.lit(False)).alias("registered"),
+                       filled.alias("filled"), "lastReported")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetstream.operators import areas, incidents, nearest, registry, trips
+from fleetstream.operators import areas, incidents, nearest, registry, trips, untangle, warnings
 from fleetstream.plans.workspace import new_run_folder
 from fleetstream.sources.feeds import join_path
 from fleetstream.sources.tables import read_table, read_table_stream
@@ -30,6 +30,22 @@ def nearest_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest.nearest_vehicles(read_table(spark, tables_dir, "observations"))
 
 
+def untangle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every positioned reading with its trip, also where trips run at once under one device id."""
+    return untangle.untangled_trips(read_table(spark, tables_dir, "observations"))
+
+
+def simplified_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest readings that draw each vehicle's track within 50 m."""
+    return untangle.simplified_tracks(read_table(spark, tables_dir, "observations"))
+
+
+def route_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents close to each planned trip's route in the hours before departure."""
+    return warnings.route_warnings(read_table(spark, tables_dir, "trips"),
+                                   read_table(spark, tables_dir, "observations"))
+
+
 def hourly_area_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather, traffic speed and incidents by hour and area."""
     return areas.hourly_area_conditions(read_table(spark, tables_dir, "observations"))
@@ -215,3 +231,22 @@ WITH o AS (
 SELECT obsId, row_number() OVER w AS rank, deviceId, timestamp, meters FROM latest
 WINDOW w AS (PARTITION BY obsId ORDER BY meters, deviceId) QUALIFY rank <= 3
 """
+
+ROUTE_WARNINGS_SQL = """
+WITH o AS (
+    SELECT DISTINCT ON (obsId) *, lower(trim(incidentType)) AS t, 111.195 * cos(radians(latitude)) AS east
+    FROM observations WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND trim(incidentType) <> ''
+), p AS (
+    SELECT tripId, upper(t[1]) || t[2:] AS incidentType, timestamp,
+           (startLatitude - latitude) * 111.195 AS y, (startLongitude - longitude) * east AS x,
+           (endLatitude - startLatitude) * 111.195 AS up, (endLongitude - startLongitude) * east AS r
+    FROM trips JOIN o ON timestamp <= startTime AND timestamp >= startTime - INTERVAL 12 HOUR
+    WHERE endLatitude IS NOT NULL AND endLongitude IS NOT NULL
+), a AS (
+    SELECT *, CASE WHEN up * up + r * r > 0
+                   THEN least(greatest(-(y * up + x * r) / (up * up + r * r), 0), 1) ELSE 0 END AS along
+    FROM p
+), d AS (SELECT *, sqrt(pow(y + along * up, 2) + pow(x + along * r, 2)) AS km FROM a)
+SELECT tripId, incidentType, count(*) AS incidents, max(timestamp) AS latest, min(km) * 1000 AS nearestMeters
+FROM d WHERE km <= 5 GROUP BY tripId, incidentType
+"""

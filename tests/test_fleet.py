@@ -5,6 +5,7 @@ import os
 import random
 from datetime import datetime, timedelta, timezone
 
+import duckdb
 import pytest
 
 from compare import assert_same_rows, duckdb_rows, rows_of
@@ -28,6 +29,37 @@ def reading(obs_id, seconds, latitude=35.0, longitude=139.0, device=1, speed=10.
             snapshot, incident)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_route_warnings_match_their_sql(spark, data_dir, folder):
+    tables_dir = os.path.join(data_dir, folder)
+    assert_same_rows(rows_of(fleet.route_warnings(spark, tables_dir)),
+                     duckdb_rows(tables_dir, fleet.ROUTE_WARNINGS_SQL, ["trips", "observations"]), rel=1e-6)
+
+
+@pytest.mark.parametrize("latitude, longitude", [(0.0, 0.0), (60.0, 20.0), (-88.0, 100.0)])
+def test_route_warnings_equal_trying_every_incident(spark, scratch, latitude, longitude):
+    draw = random.Random(5)
+
+    def place():
+        return latitude + draw.uniform(-0.2, 0.2), longitude + draw.uniform(-0.4, 0.4)
+
+    trips = [(i, START + timedelta(hours=draw.uniform(0, 30)), *place(), *place()) for i in range(40)]
+    trips += [(40, START, latitude, longitude, latitude, longitude), (41, START, latitude, longitude, latitude, longitude + 1),
+              (42, START, latitude, longitude, latitude + 1, longitude), (43, START, latitude, longitude, None, None)]
+    rows = [reading(i, draw.randrange(-40_000, 90_000), *place(), incident=draw.choice(["Fire", "fire ", "Police", " "]))
+            for i in range(150)]
+    spark.createDataFrame(trips, "tripId long, startTime timestamp, startLatitude double, startLongitude double, "
+                                 "endLatitude double, endLongitude double").write.parquet(f"{scratch}/trips.parquet")
+    spark.createDataFrame(rows, READING).coalesce(1).write.parquet(f"{scratch}/observations.parquet")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in ("trips", "observations"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{scratch}/{name}.parquet/*.parquet')")
+    expected = con.execute(fleet.ROUTE_WARNINGS_SQL).fetchall()
+    assert len(expected) > 10
+    assert_same_rows(rows_of(fleet.route_warnings(spark, scratch)), expected, rel=1e-6)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job, sql", [
     (fleet.recover_trips, fleet.RECOVERED_TRIPS_SQL),
