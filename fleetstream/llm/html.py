@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title noframes iframe noembed xmp".split())
 INVISIBLE = frozenset(
     "head script style title template noframes iframe noembed datalist object audio video canvas "
-    "select".split())
+    "rp".split())
 #: Drawings and formulas, their parts that browsers don't show, those that hold content of the page
 #: again, and elements of the page that end a drawing or formula left open.
 DRAWN = frozenset(["svg", "math"])
@@ -26,8 +27,10 @@ HOLDERS = frozenset("foreignobject desc title mi mo mn ms mtext annotation-xml".
 ENDS_DRAWN = frozenset(
     "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li "
     "listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
-#: Labels and cells that are drawn apart from the text before them.
-APART = frozenset(["text", "mtd"])
+#: Labels, cells and controls that are drawn apart from the text before them.
+APART = frozenset(["text", "mtd", "input", "select", "option"])
+#: Inputs that show their value as a label.
+BUTTONS = frozenset(["submit", "reset", "button"])
 #: Blocks that stand apart by an empty line, and blocks that only start on a line of their own.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr fieldset".split())
 BLOCKS = SPACED | frozenset(
@@ -46,6 +49,8 @@ CLOSES = {
     "tr": (frozenset(["tr", "td", "th", "caption"]), frozenset(["table", "template"])),
     **dict.fromkeys(["thead", "tbody", "tfoot"], (
         frozenset(["thead", "tbody", "tfoot", "tr", "td", "th", "caption"]), frozenset(["table", "template"]))),
+    "option": (frozenset(["option"]), frozenset(["select", "datalist"])),
+    "optgroup": (frozenset(["option", "optgroup"]), frozenset(["select", "datalist"])),
     "body": (frozenset(["head"]), frozenset()),
 }
 SECTIONS = frozenset(["thead", "tbody", "tfoot"])
@@ -66,18 +71,25 @@ TAG = re.compile(r"<(?:!--(?:>|->|.*?(?:--!?>|\Z))|[!?][^>]*(?:>|\Z)"
                  r"|(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)"
                  r"|/[^a-zA-Z][^>]*(?:>|\Z))", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
-HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b")
+HIDING = re.compile(r"(?:^|;)\s*display\s*:\s*none\b")
+VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)\b")
 SPACE = re.compile(r"[ \t\n\f\r]+")
 #: Numbered characters; no code point has more than seven digits.
 NUMBERED = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+SPAN = re.compile(r"\s*\+?([0-9]{1,9})")
 LIST_START = re.compile(r"\s*([-+]?[0-9]{1,9})")
 
 
 class Node:
-    __slots__ = ("name", "children", "hidden", "start")
+    """An element. ``hidden`` hides all of it; ``visible`` holds for its text, up to elements within that say
+    otherwise (None: as around it). ``chosen`` marks a selected option, or a list that shows all options."""
+
+    __slots__ = ("name", "children", "hidden", "start", "visible", "chosen", "columns", "rows")
 
     def __init__(self, name: str, hidden: bool = False, start: int = 1):
         self.name, self.hidden, self.start = name, hidden, start
+        self.visible: bool | None = None
+        self.chosen, self.columns, self.rows = False, 1, 1
         self.children: list[Node | str] = []
 
 
@@ -93,6 +105,12 @@ def attributes(text: str) -> dict[str, str]:
     return found
 
 
+def span(text: str | None, most: int) -> int:
+    """The columns or rows that a cell covers, at most as many as browsers allow."""
+    number = SPAN.match(text or "")
+    return max(1, min(int(number[1]), most)) if number else 1
+
+
 def innermost(open_: list[Node], names: frozenset[str], ends: frozenset[str]) -> int:
     """The place of the innermost open element of ``names``, 0 if there is none or one of ``ends``
     is open in it."""
@@ -124,6 +142,21 @@ def place(open_: list[Node], child: Node | str) -> None:
     open_[-1].children.append(child)
 
 
+def describe(node: Node, own: dict[str, str], drawn: bool) -> None:
+    """Notes what an element's attributes say of how it is shown."""
+    said = VISIBILITY.search(own["style"].lower()) if "style" in own else None
+    if said or drawn and "visibility" in own:
+        node.visible = (said[1] if said else own["visibility"]) == "visible"
+    if node.name == "option":
+        node.chosen = "selected" in own
+    elif node.name == "select":
+        node.chosen = "multiple" in own or span(own.get("size"), 2) > 1
+    elif node.name == "input" and own.get("type", "").lower() in BUTTONS and own.get("value"):
+        node.children.append(own["value"])
+    elif node.name in ("td", "th"):
+        node.columns, node.rows = span(own.get("colspan"), 1000), span(own.get("rowspan"), 65534)
+
+
 def build(html: str) -> Node:
     """The tree of a page: missing end tags are implied, stray end tags are ignored."""
     root = Node("#root")
@@ -188,15 +221,17 @@ def build(html: str) -> Node:
                     break
                 if open_[depth].name in closed:
                     del open_[depth:]
-        hidden, start = name in INVISIBLE or bool(drawn and name in UNDRAWN), 1
+        hidden, start, own = name in INVISIBLE or bool(drawn and name in UNDRAWN), 1, {}
         if tag[3] and not tag[3].isspace():
             own = attributes(tag[3])
             hidden |= "hidden" in own or (
                 "style" in own and bool(HIDING.search(own["style"].lower()))) or bool(
-                drawn and (own.get("display") == "none" or own.get("visibility") in ("hidden", "collapse")))
+                drawn and own.get("display") == "none")
             if name == "ol" and (first := LIST_START.match(own.get("start", ""))):
                 start = int(first[1])
         node = Node(name, hidden or (name == "dialog" and not re.search(r"\bopen\b", tag[3])), start)
+        if own:
+            describe(node, own, bool(drawn))
         if len(open_) == DEEPEST and name not in VOID:
             open_.pop()
         place(open_, node)
@@ -259,6 +294,28 @@ class Page:
         return "\n".join(line.rstrip() for line in self.lines)
 
 
+def inherit(parent: Node) -> None:
+    """Hands a row's or section's visibility on to what it holds."""
+    for child in parent.children:
+        if isinstance(child, Node) and child.visible is None:
+            child.visible = parent.visible
+
+
+def options(select: Node) -> list[Node]:
+    """What a list of options shows: all of them, or the last chosen one, else the first."""
+    found, waiting = [], [iter(select.children)]
+    while waiting:
+        child = next(waiting[-1], None)
+        if child is None:
+            waiting.pop()
+        elif isinstance(child, Node) and not child.hidden:
+            if child.name == "option":
+                found.append(child)
+            else:
+                waiting.append(iter(child.children))
+    return found if select.chosen else ([one for one in found if one.chosen] or found[:1])[-1:]
+
+
 def table_rows(table: Node) -> list[list[Node]]:
     """The cells of a table's own visible rows; those of nested tables belong to their cell.
 
@@ -278,8 +335,10 @@ def table_rows(table: Node) -> list[list[Node]]:
             cells = [c for c in child.children if (SPACE.sub("", c) if isinstance(c, str) else not c.hidden)]
             if not all(isinstance(c, Node) and c.name in ("td", "th") for c in cells):
                 return []
+            inherit(child)
             rows.append(cells)
         elif child.name in SECTIONS:
+            inherit(child)
             waiting.append(iter(child.children))
         elif child.name != "caption":
             return []
@@ -294,7 +353,7 @@ MOST_PLACES = 16
 DEEPEST_TABLE = 8
 
 
-def render(root: Node, depth: int = 0) -> str:
+def render(root: Node, depth: int = 0, visible: bool = True) -> str:
     """All visible text under ``root``.
 
     Blocks start on lines of their own, paragraphs and the like after an empty one. List items are
@@ -302,9 +361,10 @@ def render(root: Node, depth: int = 0) -> str:
     padded so that its columns line up.
     """
     page, pre = Page(), 0
-    stack: list[tuple[Iterator, Node, list[int]]] = [(iter(root.children), root, [root.start])]
+    visible = visible if root.visible is None else root.visible
+    stack: list[tuple[Iterator, Node, list[int], bool]] = [(iter(root.children), root, [root.start], visible)]
     while stack:
-        children, parent, count = stack[-1]
+        children, parent, count, visible = stack[-1]
         child = next(children, None)
         if child is None:
             stack.pop()
@@ -318,9 +378,11 @@ def render(root: Node, depth: int = 0) -> str:
             elif parent.name in ("li", "dd", "blockquote"):
                 page.indents.pop()
                 page.mark = ""
-            elif parent.name in ("td", "th"):
+            elif parent.name in ("td", "th", "input", "option"):
                 page.space = bool(page.line)
         elif isinstance(child, str):
+            if not visible:
+                continue
             if pre:
                 for i, line in enumerate(child.split("\n")):
                     if i:
@@ -339,10 +401,11 @@ def render(root: Node, depth: int = 0) -> str:
             page.feed(2)
             for node in child.children:
                 if isinstance(node, Node) and node.name == "caption" and not node.hidden:
-                    for line in render(node, depth + 1).split("\n"):
+                    for line in render(node, depth + 1, inner(child, visible)).split("\n"):
                         page.put(line)
                         page.feed(1)
-            for line in aligned([[render(cell, depth + 1) for cell in row] for row in rows]):
+            texts = [[render(cell, depth + 1, inner(child, visible)) for cell in row] for row in rows]
+            for line in aligned(texts, columns(rows)):
                 page.put(line)
                 page.feed(1)
             page.feed(2)
@@ -360,31 +423,63 @@ def render(root: Node, depth: int = 0) -> str:
                 page.indents.append("")
             elif child.name in ("dd", "blockquote"):
                 page.indents.append("  ")
-            stack.append((iter(child.children), child, [child.start]))
+            content = options(child) if child.name == "select" else child.children
+            stack.append((iter(content), child, [child.start], inner(child, visible)))
     return page.text()
 
 
-def aligned(rows: list[list[str]]) -> Iterator[str]:
+def inner(node: Node, visible: bool) -> bool:
+    """Whether text in ``node`` is visible, if text around it is or isn't."""
+    return visible if node.visible is None else node.visible
+
+
+def columns(rows: list[list[Node]]) -> list[list[tuple[int, bool]]]:
+    """For each cell its column, and whether it has only that one. Cells that reach down from rows above
+    keep their columns. Columns in which no cell starts are left out."""
+    found, taken = [], {}
+    for number, row in enumerate(rows):
+        own, column = [], 0
+        for cell in row:
+            while column in taken and taken[column][1] > number:
+                column = taken[column][0]
+            own.append((column, cell.columns == 1))
+            if cell.rows > 1:
+                taken[column] = (column + cell.columns, number + cell.rows)
+            column += cell.columns
+        found.append(own)
+    places = {column: i for i, column in enumerate(sorted({column for own in found for column, _ in own}))}
+    return [[(places[column], alone) for column, alone in own] for own in found]
+
+
+def aligned(rows: list[list[str]], places: list[list[tuple[int, bool]]]) -> Iterator[str]:
     """The lines of a table: two spaces between columns, cells of several lines side by side.
 
+    ``places`` has each cell's column, and whether it counts for the column's width.
+
     Tables that only lay out a page don't grow by blanks much beyond their text: a cell over
     ``WIDEST`` runs past its column, and in a row that would be nearly empty, as one of many cells
     has very many lines, the cells stand below each other.
     """
     cells = [[cell.split("\n") for cell in row] for row in rows]
-    widths: list[int] = []
-    for row in cells:
-        widths += [0] * (len(row) - len(widths))
-        for column, lines in enumerate(row):
-            widths[column] = max([widths[column], *(len(s) for s in lines if len(s) <= WIDEST)])
-    for row in cells:
+    widths = [0] * (1 + max((column for own in places for column, _ in own), default=-1))
+    for row, own in zip(cells, places):
+        for lines, (column, alone) in zip(row, own):
+            if alone:
+                widths[column] = max([widths[column], *(len(s) for s in lines if len(s) <= WIDEST)])
+    starts = [0, *accumulate(width + 2 for width in widths)]
+    for row, own in zip(cells, places):
         height = max(map(len, row), default=0)
         if height * len(row) > MOST_PLACES * sum(map(len, row)):
             yield from (line for lines in row if any(lines) for line in lines)
             continue
         for i in range(height):
-            yield "  ".join((lines[i] if i < len(lines) else "").ljust(width)
-                            for lines, width in zip(row, widths)).rstrip()
+            line, length = [], 0
+            for lines, (column, _) in zip(row, own):
+                if i < len(lines) and lines[i]:
+                    gap = max(starts[column] - length, 2 if length else 0)
+                    line.append(" " * gap + lines[i])
+                    length += gap + len(lines[i])
+            yield "".join(line)
 
 
 def visible_text(html: str) -> str:

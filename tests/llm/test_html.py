@@ -30,6 +30,21 @@ CASES = {
                 "<text><![CDATA[a>b]]></text></svg>, end", "Jan Feb a>b, end"),
     "unclosed drawing": ("<svg><defs><g><p>rest<desc>x</desc>", "restx"),
     "page in a drawing": ("<svg><foreignObject><div>a<p>b</div></foreignObject><text>c</svg>d", "a\n\nb\n\ncd"),
+    "visible in hidden": ('<div style="visibility:hidden">a<b style="visibility: visible">b</b>c<table><tr><td>d'
+                          '<td style="visibility:visible">e</table></div>f', "b\n\n  e\n\nf"),
+    "hidden row of a table": ('<table><tr style="visibility:hidden"><td>a<td style="visibility:visible">b'
+                              '<tr><td>c<td>d</table>', "   b\nc  d"),
+    "options": ("Size <select><option>S<option selected>M</option><option>L</select> or<select><optgroup label=g>"
+                "<option>one<option>two</select>, any of <select multiple><option>x<option>y</select>",
+                "Size M or one , any of x y"),
+    "buttons": ("<input value=typed><input type=Submit value='Go &gt;'><input type=hidden value=h>next", "Go > next"),
+    "ruby": ("<ruby>漢<rp>(</rp><rt>kan</rt><rp>)</rp></ruby>", "漢kan"),
+    "columns of a cell": ("<table><tr><th colspan=2>Long heading<th>C<tr><td>a<td>b<td>c</table>",
+                          "Long heading  C\na  b  c"),
+    "rows of a cell": ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f<td>g<td>h</table>",
+                       "a  b  c\n   d  e\nf  g  h"),
+    "odd spans": ("<table><tr><td colspan=-1 rowspan=x>a<td colspan=99999999999>b<tr><td rowspan=0>c<td>d</table>",
+                  "a  b\nc  d"),
     "preformatted": ("x<pre>a\n  b\n\nc</pre>y", "x\n\na\n  b\n\nc\n\ny"),
     "stray end tags": ("</p>a</div></b>b", "ab"),
     "unclosed": ("<div><b>a</div>b<p title='x", "a\nb"),
