@@ -66,7 +66,7 @@ def decode_json(text: Column | str, schema: T.StructType, time_zone: str = "UTC"
                      for f in schema if isinstance(f.dataType, T.StringType)]
         plain = reduce(lambda a, b: a & ~F.coalesce(b, F.lit(False)), fractions, record[_UNREAD].isNull())
         again = _bound(F.from_json(col, kinds, options), lambda kind: F.struct(
-            *[_of_kind(kind[f.name], f, time_zone, col).alias(f.name) for f in schema]))
+            *[json_value_as(kind[f.name], f, time_zone, col).alias(f.name) for f in schema]))
         return F.when(plain, F.struct(*[record[f.name].alias(f.name) for f in schema])).otherwise(again)
 
     return _bound(parsed, once)
@@ -77,7 +77,7 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _of_kind(value: Column, field: T.StructField, time_zone: str, text: Column) -> Column:
+def json_value_as(value: Column, field: T.StructField, time_zone: str, text: Column) -> Column:
     """A field's JSON value, null if the field's type can't hold a value of its kind."""
     kind, wanted = F.schema_of_variant(value), field.dataType
     number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")

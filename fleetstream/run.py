@@ -42,6 +42,7 @@ JOBS: dict[str, Job] = {
         fleet.hourly_area_conditions, fleet.registry_issues,
         fleet.live_trips, fleet.nearest_vehicles, messages.live_incident_speed,
         fleet.untangle_trips, fleet.simplified_tracks, fleet.route_warnings, messages.complete_registry,
+        messages.repair_quarantine,
     )
 }
 
