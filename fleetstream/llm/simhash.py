@@ -156,12 +156,12 @@ def links(prints: DataFrame, most_bits: int = MOST_BITS, crowded: int = CROWDED)
             values = batch["fingerprint"].to_numpy().view(np.uint64)
             cells = np.concatenate([at + part_values(values, bits) for at, bits in zip(first, counted)])
             cells, counts = np.unique(cells, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts)], names=["cell", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(counts)], names=["cell", "n"])
 
-    rows = (prints.select("fingerprint").mapInArrow(counters, "cell long, n long")
-            .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
+    rows = (prints.select("fingerprint").mapInArrow(counters, "cell int, n long")
+            .groupBy("cell").agg(F.least(F.sum("n"), F.lit(1 << 30)).cast("int").alias("n")).toArrow())
     sizes = np.zeros(first[-1], np.int32)
-    sizes[rows["cell"].to_numpy()] = np.minimum(rows["n"].to_numpy(), 1 << 30)
+    sizes[rows["cell"].to_numpy()] = rows["n"].to_numpy()
     sizes = prints.sparkSession.sparkContext.broadcast(sizes)
     changes = [[flips(group, units - 1) for units in range(1, min(parts, 2) + 1)] for group in groups]
     near, far = most_bits // 2, -(-most_bits // 2)
