@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetstream.sources.feeds import join_path
 from fleetstream.sources.files import list_names
+from fleetstream.sources.merged import read_merged
 
 AVAILABLE_NOW: Mapping[str, object] = {"availableNow": True}
 
@@ -109,4 +110,4 @@ def read_landed(spark: SparkSession, data_path: str, schema: T.StructType) -> Da
     """The committed rows of a landed folder; an empty table when nothing has landed yet."""
     if not sink_batches(spark, data_path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(data_path)
+    return read_merged(spark, data_path, schema)
