@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetstream.operators import areas, incidents, nearest, registry, trips, untangle, warnings
+from fleetstream.operators import areas, asof, corridors, incidents, nearest, registry, trips, untangle, warnings
 from fleetstream.plans.workspace import new_run_folder
 from fleetstream.sources.feeds import join_path
 from fleetstream.sources.tables import read_table, read_table_stream
@@ -46,6 +46,16 @@ def route_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    read_table(spark, tables_dir, "observations"))
 
 
+def position_before_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each incident with its vehicle's last position before it, however long ago."""
+    return asof.position_before_incident(read_table(spark, tables_dir, "observations"))
+
+
+def frequent_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of areas that many planned trips share."""
+    return corridors.frequent_routes(read_table(spark, tables_dir, "trips"))
+
+
 def hourly_area_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather, traffic speed and incidents by hour and area."""
     return areas.hourly_area_conditions(read_table(spark, tables_dir, "observations"))
@@ -250,3 +260,38 @@ WITH o AS (
 SELECT tripId, incidentType, count(*) AS incidents, max(timestamp) AS latest, min(km) * 1000 AS nearestMeters
 FROM d WHERE km <= 5 GROUP BY tripId, incidentType
 """
+
+POSITION_BEFORE_INCIDENT_SQL = """
+WITH o AS (SELECT DISTINCT ON (obsId) * FROM observations)
+SELECT i.obsId, i.deviceId, i.incidentType, i.timestamp, p.obsId, p.timestamp, p.latitude, p.longitude,
+       CASE WHEN p.speed >= 0 THEN p.speed END, (epoch_us(i.timestamp) - epoch_us(p.timestamp)) / 1000000
+FROM o i LEFT JOIN o p ON p.deviceId = i.deviceId AND p.timestamp < i.timestamp
+                      AND p.latitude IS NOT NULL AND p.longitude IS NOT NULL
+WHERE trim(i.incidentType) <> ''
+QUALIFY row_number() OVER (PARTITION BY i.obsId ORDER BY p.timestamp DESC NULLS LAST, p.obsId DESC) = 1
+"""
+
+FREQUENT_ROUTES_SQL = """
+WITH w AS (
+    SELECT *, unnest(range(1, steps + 1)) AS step FROM trips
+    WHERE steps >= 1 AND startLatitude IS NOT NULL AND startLongitude IS NOT NULL
+      AND endLatitude IS NOT NULL AND endLongitude IS NOT NULL
+), a AS (
+    SELECT tripId, step,
+           CAST(floor((startLatitude + step * ((endLatitude - startLatitude) / steps)) * 10) AS BIGINT) || '/' ||
+           CAST(floor((startLongitude + step * ((endLongitude - startLongitude) / steps)) * 10) AS BIGINT) AS area
+    FROM w
+), v AS (
+    SELECT * FROM a QUALIFY area IS DISTINCT FROM lag(area) OVER (PARTITION BY tripId ORDER BY step)
+), t AS (SELECT tripId, list(area ORDER BY step) AS visited FROM v GROUP BY tripId),
+s AS (SELECT *, unnest(range(1, len(visited) + 1)) AS first FROM t),
+r AS (SELECT tripId, visited, first, unnest(range(first + 1, len(visited) + 1)) AS last FROM s),
+f AS (
+    SELECT visited[first:last] AS route, count(DISTINCT tripId) AS trips FROM r GROUP BY route
+    HAVING trips >= greatest(2, 1e-3 * (SELECT count(*) FROM t))
+), inner_routes AS (
+    SELECT route[1:-2] AS route, trips FROM f UNION SELECT route[2:], trips FROM f
+)
+SELECT array_to_string(route, ' '), len(route), trips FROM f
+WHERE (route, trips) NOT IN (SELECT (route, trips) FROM inner_routes)
+"""
