@@ -41,6 +41,7 @@ JOBS: dict[str, Job] = {
         fleet.live_fleet_status, fleet.recover_trips, fleet.incident_footage,
         fleet.hourly_area_conditions, fleet.registry_issues,
         fleet.live_trips, fleet.nearest_vehicles, messages.live_incident_speed,
+        fleet.position_before_incident, fleet.frequent_routes,
         fleet.untangle_trips, fleet.simplified_tracks, fleet.route_warnings, messages.complete_registry,
         messages.repair_quarantine,
     )
