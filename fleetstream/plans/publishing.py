@@ -19,7 +19,7 @@ from fleetstream.plans.sqltext import FEED_VALUES_SQL
 from fleetstream.plans.workspace import new_run_folder
 from fleetstream.sources.feeds import FEEDS, FleetConfig, join_path
 from fleetstream.sources.tables import read_table, read_table_stream, spread
-from fleetstream.sources.transport import PUBLISHED_COLUMNS, FileTransport
+from fleetstream.sources.transport import PUBLISHED_COLUMNS, FileTransport, publishing_session
 from fleetstream.streaming.ingest import await_feeds, ingest_all
 from fleetstream.streaming.landing import AVAILABLE_NOW
 from fleetstream.streaming.publish import publish, publish_stream
@@ -27,9 +27,10 @@ from fleetstream.streaming.publish import publish, publish_stream
 
 def _messages(spark: SparkSession, tables_dir: str, config: FleetConfig,
               stream: bool = False) -> DataFrame:
-    observations = (read_table_stream(spark, tables_dir, "observations")
-                    if stream else spread(read_table(spark, tables_dir, "observations"), "obsId"))
-    devices = read_table(spark, tables_dir, "devices")
+    session = publishing_session(spark)
+    observations = (read_table_stream(session, tables_dir, "observations")
+                    if stream else spread(read_table(session, tables_dir, "observations"), "obsId"))
+    devices = read_table(session, tables_dir, "devices")
     return records.to_messages(observations, devices, config.topics)
 
 

@@ -70,3 +70,17 @@ def test_an_altered_row_is_reported_as_a_mismatch(spark):
                              (camera("a", "a", "b", None), 1)):
         rows = round_trip_report({"camera": 4}, landed_digests({"camera": landed}), built).collect()
         assert [tuple(r) for r in rows] == [("camera", 4, 4, expected)]
+
+
+def _written_without_a_sort(spark, messages):
+    from fleetstream.sources.feeds import FEEDS
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    return (int(messages.sparkSession.conf.get(key)) >= len(FEEDS)
+            and int(spark.conf.get(key)) == 0)
+
+
+def test_messages_go_to_their_topics_without_a_sort(spark, small_tables, monkeypatch):
+    sent = []
+    monkeypatch.setattr(publishing, "publish", lambda messages, *_: sent.append(messages) or {})
+    publishing.publish_observations_to(spark, small_tables, "publish_observations")
+    assert _written_without_a_sort(spark, sent[0])
