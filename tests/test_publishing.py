@@ -1,6 +1,8 @@
 import json
 import os
 
+import pytest
+
 from compare import assert_same_rows, duckdb_rows, rows_of
 from fleetstream.plans import publishing
 from fleetstream.sources.transport import publishing_session
@@ -87,6 +89,23 @@ def test_messages_go_to_their_topics_without_a_sort(spark, small_tables, monkeyp
     assert _written_without_a_sort(spark, sent[0])
 
 
+def test_streamed_messages_go_to_their_topics_without_a_sort(spark, small_tables, monkeypatch):
+    from fleetstream.plans import messages
+
+    sent = []
+
+    def stop_before_writing(rows, *_, **__):
+        sent.append(rows)
+        raise InterruptedError
+
+    for module, job in ((publishing, publishing.publish_observations_stream),
+                        (messages, messages.incident_alerts)):
+        monkeypatch.setattr(module, "publish_stream", stop_before_writing)
+        with pytest.raises(InterruptedError):
+            job(spark, small_tables)
+        assert _written_without_a_sort(spark, sent[-1])
+
+
 def test_a_publishing_session_keeps_the_settings_of_its_origin(spark):
     origin = spark.newSession()
     origin.conf.set("spark.sql.shuffle.partitions", "3")
