@@ -8,6 +8,7 @@ the run folder here; with a :class:`KafkaTransport` the same plan sends them to
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from fleetstream.streaming.ingest import await_feeds, ingest_all
 from fleetstream.streaming.landing import AVAILABLE_NOW
 from fleetstream.streaming.publish import publish, publish_stream
 
+# Landed and built records that one task matches, at most about; more records take more tasks.
+MATCHED_PER_TASK = 2_000_000
+
 
 def _messages(spark: SparkSession, tables_dir: str, config: FleetConfig,
               stream: bool = False) -> DataFrame:
@@ -71,7 +75,8 @@ def publish_observations_stream(spark: SparkSession, tables_dir: str) -> DataFra
 def _digested(feed: str, record: Column) -> Column:
     """The feed, and a digest of the record in the form in which the feed lands it."""
     fields = [record.getField(f.name).cast(f.dataType).alias(f.name) for f in FEEDS[feed].schema]
-    return F.struct(F.lit(feed).alias("feed"), F.sha2(encode_json(F.struct(*fields)), 256).alias("digest"))
+    digest = F.unhex(F.sha2(encode_json(F.struct(*fields)), 256))
+    return F.struct(F.lit(feed).alias("feed"), digest.alias("digest"))
 
 
 def built_digests(observations: DataFrame, devices: DataFrame) -> DataFrame:
@@ -94,10 +99,17 @@ def round_trip_report(published: dict[str, int], landed: DataFrame, built: DataF
     ``landed`` and ``built`` hold the records as ``feed, digest``. They are matched one to one in a
     single aggregation, so no record is shuffled: the landed rows in excess of the built ones with a
     digest are the mismatches.
+
+    Hardly any digest comes twice in what a task reads, so combining them before the shuffle would
+    save nothing and hold them all in memory. They are dealt out first instead, over a number of tasks
+    that follows the number of messages, and each task holds only its share.
     """
     rows = (landed.select("*", F.lit(1).alias("l"), F.lit(0).alias("b"))
             .unionByName(built.select("*", F.lit(0).alias("l"), F.lit(1).alias("b"))))
-    matched = (rows.groupBy("feed", "digest").agg(F.sum("l").alias("l"), F.sum("b").alias("b"))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism,
+                ceil(2 * sum(published.values()) / MATCHED_PER_TASK))
+    matched = (rows.repartition(tasks, "feed", "digest")
+               .groupBy("feed", "digest").agg(F.sum("l").alias("l"), F.sum("b").alias("b"))
                .groupBy("feed").agg(
                    F.sum("l").alias("landed"),
                    F.sum(F.greatest(F.col("l") - F.col("b"), F.lit(0))).alias("mismatched")))

@@ -1,5 +1,6 @@
 import json
 import os
+import re
 
 import pytest
 
@@ -75,6 +76,17 @@ def test_an_altered_row_is_reported_as_a_mismatch(spark):
         assert [tuple(r) for r in rows] == [("camera", 4, 4, expected)]
 
 
+def test_records_are_dealt_out_by_their_number_before_they_are_matched(spark, monkeypatch):
+    """Digests made up for the test."""
+    monkeypatch.setattr(publishing, "MATCHED_PER_TASK", 100)
+    digests = spark.range(2_000).selectExpr("'camera' AS feed", "unhex(sha2(string(id), 256)) AS digest")
+    report = publishing.round_trip_report({"camera": 2_000}, digests, digests)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    _, below = re.split(r"Exchange hashpartitioning\(feed#\d+, digest#\d+, 40\)", plan)
+    assert "Aggregate" not in below
+    assert [tuple(r) for r in report.collect()] == [("camera", 2_000, 2_000, 0)]
+
+
 def _written_without_a_sort(spark, messages):
     from fleetstream.sources.feeds import FEEDS
     key = "spark.sql.maxConcurrentOutputFileWriters"
