@@ -11,7 +11,7 @@ tables and streams alike.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,14 +120,16 @@ def records_by_feed(observations: DataFrame, devices: DataFrame,
 def to_messages(observations: DataFrame, devices: DataFrame,
                 topics: Mapping[str, str] | None = None,
                 max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
-                key_column: str | None = None) -> DataFrame:
+                key_column: str | None = None,
+                digest: Callable[[str, Column], Column] | None = None) -> DataFrame:
     """Five keyed JSON messages per observation, one per feed topic: ``topic, key, value``.
 
     The vehicle message also carries the rounded position. The key is the record id as UTF-8
     text, or with ``key_column`` (``"deviceId"``, say) that observation column's text, so that a
     broker keeps each device's messages in one partition and in order. All five come from one
     pass over the joined rows: the records are built side by side and turned into rows by
-    ``inline``, without a union that would scan the input five times.
+    ``inline``, without a union that would scan the input five times. ``digest`` adds a column of
+    that name, made from the name of a message's feed and its record.
     """
     topics = {name: (topics or {}).get(name, feed.topic) for name, feed in FEEDS.items()}
     joined, records = records_by_feed(observations, devices, max_broadcast_bytes)
@@ -140,6 +142,7 @@ def to_messages(observations: DataFrame, devices: DataFrame,
         F.lit(topics[name]).alias("topic"),
         key(name).alias("key"),
         encode_json(F.struct(*columns)).alias("value"),
+        *([digest(name, F.struct(*columns)).alias("digest")] if digest else []),
     ) for name, columns in records.items()]
     return joined.select(F.inline(F.array(*messages)))
 

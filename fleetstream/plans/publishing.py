@@ -7,10 +7,12 @@ the run folder here; with a :class:`KafkaTransport` the same plan sends them to
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from decimal import Decimal
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.functions.messages import encode_json
@@ -29,22 +31,27 @@ from fleetstream.streaming.publish import publish, publish_stream
 MATCHED_PER_TASK = 2_000_000
 
 
-def _messages(spark: SparkSession, tables_dir: str, config: FleetConfig,
-              stream: bool = False) -> DataFrame:
+def _messages(spark: SparkSession, tables_dir: str, config: FleetConfig, stream: bool = False,
+              digest: Callable[[str, Column], Column] | None = None) -> DataFrame:
     session = publishing_session(spark)
     observations = (read_table_stream(session, tables_dir, "observations")
                     if stream else spread(read_table(session, tables_dir, "observations"), "obsId"))
     devices = read_table(session, tables_dir, "devices")
-    return records.to_messages(observations, devices, config.topics)
+    return records.to_messages(observations, devices, config.topics, digest=digest)
 
 
-def publish_observations_to(spark: SparkSession, tables_dir: str, job: str
+def publish_observations_to(spark: SparkSession, tables_dir: str, job: str,
+                            built: Observation | None = None
                             ) -> tuple[FleetConfig, FileTransport, dict[str, int]]:
-    """Publish every observation as five messages into a new message folder."""
+    """Publish every observation as five messages into a new message folder. ``built`` takes the
+    checksum of the records that the messages are made from."""
     run = new_run_folder(spark, job)
     config = FleetConfig(topics=FleetConfig.from_env().topics, root=run)
     transport = FileTransport(join_path(run, "messages"))
-    counts = publish(_messages(spark, tables_dir, config), transport, config.topics.values())
+    messages = _messages(spark, tables_dir, config, digest=_digested if built else None)
+    if built:
+        messages = messages.observe(built, *_checksum("digest.feed", "digest.digest"))
+    counts = publish(messages, transport, config.topics.values())
     return config, transport, counts
 
 
@@ -79,6 +86,12 @@ def _digested(feed: str, record: Column) -> Column:
     return F.struct(F.lit(feed).alias("feed"), digest.alias("digest"))
 
 
+def _checksum(feed: str = "feed", digest: str = "digest") -> list[Column]:
+    """Sums over digested records, the same in any order; other records give other sums."""
+    return [F.sum(F.xxhash64(feed, F.substring(digest, start, 16)).cast("decimal(38,0)")).alias(name)
+            for name, start in (("left", 1), ("right", 17))]
+
+
 def built_digests(observations: DataFrame, devices: DataFrame) -> DataFrame:
     """``feed, digest`` of the five records of every observation, from one scan."""
     rows, by_feed = records.records_by_feed(observations, devices)
@@ -93,7 +106,8 @@ def landed_digests(landed: dict[str, DataFrame]) -> DataFrame:
         for feed, table in landed.items()])
 
 
-def round_trip_report(published: dict[str, int], landed: DataFrame, built: DataFrame) -> DataFrame:
+def round_trip_report(published: dict[str, int], landed: DataFrame, built: DataFrame,
+                      checksum: dict[str, Decimal | None] | None = None) -> DataFrame:
     """Per feed: messages published, rows landed, and landed rows without a built twin.
 
     ``landed`` and ``built`` hold the records as ``feed, digest``. They are matched one to one in a
@@ -103,7 +117,17 @@ def round_trip_report(published: dict[str, int], landed: DataFrame, built: DataF
     Hardly any digest comes twice in what a task reads, so combining them before the shuffle would
     save nothing and hold them all in memory. They are dealt out first instead, over a number of tasks
     that follows the number of messages, and each task holds only its share.
+
+    With ``checksum``, that of the built records, these are read and matched only if the landed
+    records have another one. If they have the same, none is left over.
     """
+    if checksum is not None:
+        sums = landed.groupBy("feed").agg(F.count(F.lit(1)).alias("landed"), *_checksum()).collect()
+        if all(sum(row[name] for row in sums) == (total or 0) for name, total in checksum.items()):
+            counts = {row.feed: row.landed for row in sums}
+            return landed.sparkSession.createDataFrame(
+                [(feed, sent, counts.get(feed, 0), 0) for feed, sent in published.items()],
+                "feed string, published bigint, landed bigint, mismatched bigint")
     rows = (landed.select("*", F.lit(1).alias("l"), F.lit(0).alias("b"))
             .unionByName(built.select("*", F.lit(0).alias("l"), F.lit(1).alias("b"))))
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism,
@@ -123,12 +147,13 @@ def round_trip_report(published: dict[str, int], landed: DataFrame, built: DataF
 def publish_then_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish observations, land the five topics, and check the landed records against the
     built ones; ``mismatched`` is 0 when the JSON round trip keeps every value."""
-    config, transport, counts = publish_observations_to(spark, tables_dir, "publish_then_ingest")
+    checksum = Observation("built")
+    config, transport, counts = publish_observations_to(spark, tables_dir, "publish_then_ingest", checksum)
     await_feeds(ingest_all(spark, transport, config, trigger=AVAILABLE_NOW))
     built = built_digests(spread(read_table(spark, tables_dir, "observations"), "obsId"),
                           read_table(spark, tables_dir, "devices"))
     published = {name: counts[config.topic(name)] for name in FEEDS}
-    return round_trip_report(published, landed_digests(landed_tables(spark, config)), built)
+    return round_trip_report(published, landed_digests(landed_tables(spark, config)), built, checksum.get)
 
 
 # Reference SQL (DuckDB, over the input tables as views named after them): what the jobs
