curate_new_messages: shuffle new messages once less per update

Symptom: To find the records that new messages repeat, each update shuffled the new messages twice more after removing their copies, once with all columns, and cached them a second time.
Evidence: Over 455,000 messages in three updates the job shuffled 198 MB and used 0.28 GB of disk, with 14 sort-merge joins, although hardly any record came again in a later update.
Fix: Only ids and positions are compared with the kept records. The few repeats found are cached instead of a second copy of the messages, so Spark can broadcast them to the joins that need them; if they are many, it shuffles as before. New ids are broadcast too where they are small enough, which leaves the kept ones where they are.
Effect: at 1 GB of input CPU 1165 -> 974 s, shuffle 2.95 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 4.96 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3127 -> 2661 s, shuffle 17.57 -> 11.51 GB, spill 0.00 -> 0.00 GB, read 43.10 -> 29.41 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1144 -> 1044 s, shuffle 2.95 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 4.96 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -36,7 +36,7 @@ def newest_parts(spark: SparkSession, table: str) -> tuple[int, list[str]]:
 def read_parts(spark: SparkSession, table: str, parts: Sequence[str], schema: T.StructType) -> DataFrame:
     """The rows of ``parts``, with the columns of ``schema``."""
     if not parts:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).limit(0)  # so that joins with it are left out of the plan
     data = join_path(table, "data")
     return (spark.read.schema(schema).option("basePath", data)
             .parquet(*[join_path(data, part) for part in parts]).select(*schema.names))

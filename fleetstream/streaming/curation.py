@@ -50,24 +50,25 @@ def add_messages(log: DataFrame, table: str, number: int, topics: Mapping[str, s
         return
     arrival = F.struct("brokerTime", "partition", "offset")
     fresh = curated(log, topics, time_zone, carry=("brokerTime",)).persist()
-    usable = fresh.where(F.col("feed") != QUARANTINE)
+    fresh.count()  # With the cache filled, the joins are planned for the real number of messages.
     records = [part for part in parts if f"/feed={QUARANTINE}/" not in part]
     kept = (read_parts(spark, table, records, _SCHEMA)
-            .select(*_RECORD, arrival.alias("kept"), F.col(EVENT_DATE).alias("keptDate"))
-            .join(usable.select(*_RECORD), _RECORD, "left_semi"))
-    better = (usable.join(kept, _RECORD, "left")
-              .where(F.col("kept").isNull() | (arrival < F.col("kept"))).persist())
-
-    days = better.select("feed", F.explode(F.array(EVENT_DATE, "keptDate")).alias("day")).distinct()
-    changed = {f"feed={row.feed}/{EVENT_DATE}={row.day}" for row in days.collect()}
+            .select(*_RECORD, arrival.alias("kept"), F.col(EVENT_DATE).alias("keptDate")))
+    repeated = (fresh.where(F.col("feed") != QUARANTINE).select("feed", *_RECORD, arrival.alias("arrival"))
+                .join(kept, _RECORD)
+                .select("feed", *_RECORD, "keptDate", (F.col("arrival") < F.col("kept")).alias("earlier")).persist())
+    replaced = repeated.where("earlier")
+    lost = replaced.select("feed", F.col("keptDate").alias("day")).distinct().collect()
+    added = fresh.join(repeated.where("not earlier"), ["feed", *_RECORD], "left_anti")
+    gained = added.select("feed", F.col(EVENT_DATE).alias("day")).distinct().collect()
+
+    changed = {f"feed={row.feed}/{EVENT_DATE}={row.day}" for row in [*lost, *gained]}
     touched = [part for part in records if part.split("/", 1)[1] in changed]
-    stay = read_parts(spark, table, touched, _SCHEMA).join(
-        better.where(F.col("kept").isNotNull()).select(*_RECORD), _RECORD, "left_anti")
-    rows = (stay.select(*_SCHEMA.names).unionByName(better.select(*_SCHEMA.names))
-            .unionByName(fresh.where(F.col("feed") == QUARANTINE)))
+    stay = read_parts(spark, table, touched, _SCHEMA).join(replaced, _RECORD, "left_anti")
+    rows = stay.select(*_SCHEMA.names).unionByName(added.select(*_SCHEMA.names))
     replace_parts(rows.hint("rebalance", "feed", EVENT_DATE), table, number, ("feed", EVENT_DATE),
                   sorted(set(parts) - set(touched)))
-    better.unpersist()
+    repeated.unpersist()
     fresh.unpersist()
 
 
