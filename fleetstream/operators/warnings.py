route_warnings: copy each route to fewer, larger cells

Symptom: To meet incidents nearby, every planned route was copied to about 100 cells of 5 km, with a margin of whole cells around it, and all copies were shuffled.
Evidence: 40,000 trips became 3.9 million rows. The job shuffled 69 MB, 58 MB of it route copies, and took 159 CPU seconds a GB; a task held up to 76 MB.
Fix: Cells are three times as large, and the margin is the exact reach instead of whole cells. Times are cut finer, so that cells don't gather more routes. Within 7 km of a pole, where cells were too narrow, incidents at other longitudes are no longer missed.
Effect: at 1 GB of input CPU 306 -> 256 s, shuffle 2.13 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 320 -> 222 MB; at 6 GB of input CPU 2451 -> 1810 s, shuffle 19.92 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 37 -> 50 s, peak JVM execution memory of a task 437 -> 512 MB; with hot keys, at 1 GB of input CPU 314 -> 258 s, shuffle 2.13 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 320 -> 222 MB.

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from fleetstream.functions.text import is_blank, stripped
 
 KM_PER_DEGREE = 111.195
+# Height of a cell in reaches: larger ones take fewer copies of a route, but bring in more incidents out of its reach.
+CELL_REACHES = 3
 
 
 def _width(band: Column, height: float) -> Column:
-    """Degrees of longitude that a cell of a band spans: at least the reach everywhere in the band."""
+    """Degrees of longitude that a cell of a band spans: at least as long as it is high everywhere in the band."""
     edge = F.least(F.greatest(F.abs(band), F.abs(band + 1)) * height, F.lit(90.0))
-    return F.lit(height) / F.greatest(F.cos(F.radians(edge)), F.lit(0.001))
+    return F.lit(height) / F.cos(F.radians(edge))
 
 
 def route_warnings(trips: DataFrame, observations: DataFrame, max_km: float = 5.0,
@@ -25,11 +27,14 @@ def route_warnings(trips: DataFrame, observations: DataFrame, max_km: float = 5.
     being as long as at the incident. Repeated readings count once, whatever the case and outer white space of
     their incident types. Trips without one of their ends have no route.
 
-    Routes are laid over bands of latitude, cut into cells about as large as the reach. A route lies in those
-    within its reach, an incident in one, so the two meet in a join on cells and times.
+    Routes are laid over bands of latitude, cut into cells about three times as large as the reach. A route lies
+    in those within its reach, an incident in one, so the two meet in a join on cells and times. Times are cut
+    into halves of ``max_hours``, which keeps the number of routes in a cell at a time small.
     """
-    height = max(max_km, 0.001) * 1.000001 / KM_PER_DEGREE
-    micros, span = int(max_hours * 3_600_000_000), max(int(max_hours * 3_600_000_000), 1)
+    reach = max(max_km, 0.001) * 1.000001 / KM_PER_DEGREE
+    height = CELL_REACHES * reach
+    micros = int(max_hours * 3_600_000_000)
+    span = max(micros // 2, 1)
     low, high = F.least("startLatitude", "endLatitude"), F.greatest("startLatitude", "endLatitude")
     slope = (F.col("endLongitude") - F.col("startLongitude")) / (F.col("endLatitude") - F.col("startLatitude"))
 
@@ -38,17 +43,19 @@ def route_warnings(trips: DataFrame, observations: DataFrame, max_km: float = 5.
         return F.col("startLongitude") + (inside - F.col("startLatitude")) * slope
 
     # The part of the route that an incident in the band can be close to.
-    ends = [F.when(low == high, F.col(end)).otherwise(longitude_at((F.col("band") + edge) * height))
-            for end, edge in (("startLongitude", -1), ("endLongitude", 2))]
+    ends = [F.when(low == high, F.col(end)).otherwise(longitude_at(edge))
+            for end, edge in (("startLongitude", F.col("band") * height - reach),
+                              ("endLongitude", (F.col("band") + 1) * height + reach))]
     width = _width(F.col("band"), height)
     routes = (trips.where("startLatitude is not null and startLongitude is not null and "
                           "endLatitude is not null and endLongitude is not null")
               .select("tripId", F.unix_micros("startTime").alias("departure"), "startLatitude", "startLongitude",
                       "endLatitude", "endLongitude")
               .withColumn("period", F.floor(F.col("departure") / span))
-              .withColumn("band", F.explode(F.sequence(F.floor(low / height) - 1, F.floor(high / height) + 1)))
-              .withColumn("cell", F.explode(F.sequence(F.floor(F.least(*ends) / width) - 1,
-                                                       F.floor(F.greatest(*ends) / width) + 1))))
+              .withColumn("band", F.explode(F.sequence(F.floor((low - reach) / height),
+                                                       F.floor((high + reach) / height))))
+              .withColumn("cell", F.explode(F.sequence(F.floor(F.least(*ends) / width - 1 / CELL_REACHES),
+                                                       F.floor(F.greatest(*ends) / width + 1 / CELL_REACHES)))))
     at = F.unix_micros("timestamp")
     kind = F.lower(stripped("incidentType"))
     incidents = (observations.where(~is_blank("incidentType"))

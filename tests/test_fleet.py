@@ -4,6 +4,7 @@ import math
 import os
 import random
 from datetime import datetime, timedelta, timezone
+from itertools import count, takewhile
 
 import duckdb
 import pytest
@@ -12,6 +13,7 @@ from compare import assert_same_rows, duckdb_rows, rows_of
 from fleetstream.operators.incidents import incident_footage
 from fleetstream.operators.nearest import nearest_vehicles
 from fleetstream.operators.trips import recover_trips
+from fleetstream.operators.warnings import route_warnings
 from fleetstream.plans import fleet
 from fleetstream.sources.versions import newest_version, read_newest, write_version
 from fleetstream.streaming import trips as trips_stream
@@ -60,6 +62,26 @@ def test_route_warnings_equal_trying_every_incident(spark, scratch, latitude, lo
     assert_same_rows(rows_of(fleet.route_warnings(spark, scratch)), expected, rel=1e-6)
 
 
+def test_a_route_is_copied_to_few_cells(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    # Trips made up for the test: one of 140 km, one by the pole, which an incident is close to at any longitude.
+    trips = session.createDataFrame(
+        [(1, START, 35.0, 139.0, 36.0, 140.0), (2, START, 89.99, 0.0, 89.995, 0.0), (3, None, 35.0, 139.0, 36.0, 140.0),
+         (4, START, None, 139.0, 36.0, 140.0)],
+        "tripId long, startTime timestamp, startLatitude double, startLongitude double, "
+        "endLatitude double, endLongitude double")
+    rows = [reading(1, -60, 35.5, 139.5, incident="Fire"), reading(1, -60, 35.5, 139.5, incident=" fire"),
+            reading(2, -43_200, 35.53, 139.5, incident="Fire"), reading(3, -43_201, 35.5, 139.5, incident="Fire"),
+            reading(4, 0, 89.99, 170.0, incident="Police"), reading(5, 0, None, 139.5, incident="Fire")]
+    found = route_warnings(trips, session.createDataFrame(rows, READING))
+    assert {(r.tripId, r.incidentType, r.incidents) for r in found.collect()} == {(1, "Fire", 2), (2, "Police", 1)}
+    plan = found._jdf.queryExecution().executedPlan()
+    nodes = takewhile(lambda node: node is not None, map(plan.p, count()))
+    copies = [n.metrics().apply("numOutputRows").value() for n in nodes if n.nodeName() == "Generate"]
+    assert 0 < max(copies) <= 100
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job, sql", [
     (fleet.recover_trips, fleet.RECOVERED_TRIPS_SQL),
